@@ -208,3 +208,10 @@ SELECT file_name, contains(file_name, 'Vendas') AS selected,
        max(CASE WHEN line_no = 1 THEN line END) AS header,
        CAST(count(CASE WHEN line_no > 1 AND line <> '' THEN 1 END) AS BIGINT) AS data_lines
 FROM sales_lines GROUP BY file_name"""
+
+SALES_STREAM_REPORT_SQL = SALES_ROWS_SQL + """
+SELECT 'quantity_by_product' AS report, product AS key, CAST(coalesce(sum(quantity), 0) AS DECIMAL(38,2)) AS value
+FROM typed WHERE product IS NOT NULL GROUP BY product
+UNION ALL
+SELECT 'revenue_by_store', store, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2))
+FROM typed WHERE store IS NOT NULL GROUP BY store"""
