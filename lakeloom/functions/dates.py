@@ -1,9 +1,10 @@
 """Date and timestamp parsing of mixed-format text, as native expressions.
 
-Every accepted form is matched as a whole with a regular expression first, so
-text with extra characters, outer spaces, two-digit years or fractions never
-parses by accident; the matched parts are then rebuilt as zero-padded ISO text and
-parsed, which rejects impossible days such as 31/02/2024.
+Each accepted form is first matched as a whole by one regular expression that
+also checks the clock (hours 0-23, minutes and seconds 0-59), so text with extra
+characters, outer spaces, two-digit years or fractions never parses by accident.
+The date part is then parsed with a fixed pattern, which rejects impossible days
+such as 31/02/2024; year 0 is rejected as well.
 """
 
 from __future__ import annotations
@@ -11,41 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day-first loader dates: Y-M-D or D/M/Y, optionally whitespace and a time of day
-# that must be valid but is dropped.
-_TIME = r"(?:\s+(\d{1,2}):(\d{1,2}):(\d{1,2}))?"
-YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$"
-DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$"
-
-# Month-first timestamp forms, tried in this order.
-TS_YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
-TS_MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
-
-
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group)
+_CLOCK = r"([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 
+# Day-first loader dates: Y-M-D or D/M/Y, optionally whitespace and a valid time (dropped).
+YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}(\s+" + _CLOCK + ")?$"
+DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}(\s+" + _CLOCK + ")?$"
 
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-
-
-def _valid_clock(hour: Column, minute: Column, second: Column) -> Column:
-    """True when there is no time, or the time is a real clock time."""
-    return (hour == "") | ((hour.cast("int") <= 23) & (minute.cast("int") <= 59) & (second.cast("int") <= 59))
+# Month-first timestamp forms, tried in this order.
+TS_YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([ T]" + _CLOCK + ")?$"
+TS_MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( " + _CLOCK + ")?$"
 
 
-def _date_from(text: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    matched = text.rlike(pattern)
-    year, month, day = _part(text, pattern, y), _part(text, pattern, m), _part(text, pattern, d)
-    hour, minute, second = _part(text, pattern, 4), _part(text, pattern, 5), _part(text, pattern, 6)
-    ok = matched & (year.cast("int") >= 1) & _valid_clock(hour, minute, second)
-    return F.when(ok, F.try_to_date(_iso_date(year, month, day), "yyyy-MM-dd"))
+def _date_part(text: Column, fmt: str, guard: str) -> Column:
+    parsed = F.try_to_date(F.regexp_extract(text, r"^(\S+)", 1), fmt)
+    return F.when(text.rlike(guard) & (F.year(parsed) >= 1), parsed)
 
 
 def parse_date_multi(text: Column) -> Column:
     """Date of day-first text (``2024-3-5``, ``05/03/2024``, either with a time), else null."""
-    return F.coalesce(_date_from(text, YMD_PATTERN, 1, 2, 3), _date_from(text, DMY_PATTERN, 3, 2, 1))
+    return F.coalesce(_date_part(text, "yyyy-M-d", YMD_PATTERN), _date_part(text, "d/M/yyyy", DMY_PATTERN))
 
 
 def date_or_text(text: Column) -> Column:
@@ -54,18 +39,14 @@ def date_or_text(text: Column) -> Column:
     return F.when(parsed.isNotNull(), F.date_format(parsed, "yyyy-MM-dd")).otherwise(text)
 
 
-def _timestamp_from(text: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    matched = text.rlike(pattern)
-    year, month, day = _part(text, pattern, y), _part(text, pattern, m), _part(text, pattern, d)
-    hour, minute, second = _part(text, pattern, 4), _part(text, pattern, 5), _part(text, pattern, 6)
-    clock = F.when(hour == "", F.lit("00:00:00")).otherwise(
-        F.concat_ws(":", F.lpad(hour, 2, "0"), F.lpad(minute, 2, "0"), F.lpad(second, 2, "0")))
-    ok = matched & (year.cast("int") >= 1) & _valid_clock(hour, minute, second)
-    iso = F.concat(_iso_date(year, month, day), F.lit(" "), clock)
-    return F.when(ok, F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss")))
+def _timestamp_from(text: Column, guard: str, date_fmt: str) -> Column:
+    with_time = F.try_to_timestamp(F.regexp_replace(text, "T", " "), F.lit(date_fmt + " H:m:s"))
+    date_only = F.try_to_timestamp(text, F.lit(date_fmt))
+    parsed = F.when(text.rlike("[ T]"), with_time).otherwise(date_only)
+    return F.when(text.rlike(guard) & (F.year(parsed) >= 1), parsed)
 
 
 def coerce_timestamp(text: Column) -> Column:
     """Timestamp of ISO-like or month-first text (``2024-3-5 1:2:3``, ``05/03/2024``), else null."""
-    return F.coalesce(_timestamp_from(text, TS_YMD_PATTERN, 1, 2, 3),
-                      _timestamp_from(text, TS_MDY_PATTERN, 3, 1, 2))
+    return F.coalesce(_timestamp_from(text, TS_YMD_PATTERN, "yyyy-M-d"),
+                      _timestamp_from(text, TS_MDY_PATTERN, "M/d/yyyy"))

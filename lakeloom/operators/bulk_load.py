@@ -6,9 +6,10 @@ The load works the way a careful batch loader does, as a Spark job:
    (:mod:`lakeloom.operators.chunks`); the chunked rows are written once to the
    shared folder so every later pass reads the same chunks;
 2. pass 1 sends every chunk to the database in its own transaction. Chunks are
-   grouped with ``groupBy(load, chunk).applyInPandas`` – a group is one chunk, so
-   it is small whatever the size of a load – and each group inserts its rows with
-   ``executemany`` and commits, or rolls back and reports the error;
+   hash-partitioned by ``(load, chunk)`` and sorted, so a chunk never spans tasks
+   and no task holds a whole load; each task walks its chunks with
+   ``mapInPandas``, inserting each with ``executemany`` and committing, or rolling
+   back and reporting the error;
 3. pass 2 retries, once and whole, exactly the chunks that failed pass 1;
 4. rows of chunks that failed twice are written, cleaned values and error text,
    as a CSV data set with a header per load; a load without rejects gets no file.
@@ -43,8 +44,9 @@ class DbTarget:
     """A SQL table reached through a DB-API connection factory.
 
     ``connect`` must be picklable (a module-level function or ``functools.partial``)
-    because it runs on the executors. ``paramstyle`` is ``qmark`` (``?``) for sqlite
-    and ODBC drivers.
+    because it runs on the executors; statements use ``?`` parameters (sqlite, ODBC).
+    ``max_writers`` caps how many tasks write at once (``None``: one per shuffle
+    partition); a single-writer database such as sqlite works best with 1.
     """
     connect: Callable[[], object]
     table: str
@@ -52,6 +54,7 @@ class DbTarget:
     ledger: str = "load_ledger"
     load_id: str = "default"
     errors: tuple[type, ...] = field(default=(Exception,))
+    max_writers: int | None = None
 
     def insert_sql(self) -> str:
         cols = ", ".join(self.columns)
@@ -59,6 +62,13 @@ class DbTarget:
         return f"INSERT INTO {self.table} ({cols}) VALUES ({marks})"
 
 
+def connect_sqlite(path: str) -> sqlite3.Connection:
+    """Open a sqlite target: write transactions start immediately, commits skip fsync (WAL)."""
+    conn = sqlite3.connect(path, timeout=120, isolation_level="IMMEDIATE")
+    conn.execute("PRAGMA synchronous=NORMAL")
+    return conn
+
+
 def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default") -> DbTarget:
     """A sqlite file target with the loader's table (COLUNA_1 date, COLUNA_2 text,
     COLUNA_3 bigint not null) and its ledger, created if missing.
@@ -77,9 +87,9 @@ def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default
         con.execute("CREATE TABLE IF NOT EXISTS load_ledger (load_id TEXT, file_name TEXT, chunk_no INTEGER, "
                     "rows INTEGER, PRIMARY KEY (load_id, file_name, chunk_no))")
     con.close()
-    return DbTarget(connect=functools.partial(sqlite3.connect, path, timeout=120, isolation_level="IMMEDIATE"),
+    return DbTarget(connect=functools.partial(connect_sqlite, path),
                     table=table, columns=("COLUNA_1", "COLUNA_2", "COLUNA_3"), load_id=load_id,
-                    errors=(sqlite3.Error,))
+                    errors=(sqlite3.Error,), max_writers=1)
 
 
 def _in_ledger(cursor, target: DbTarget, file_name: str, chunk_no: int) -> bool:
@@ -88,13 +98,39 @@ def _in_ledger(cursor, target: DbTarget, file_name: str, chunk_no: int) -> bool:
     return cursor.fetchone() is not None
 
 
-def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list[list]) -> dict:
-    """Insert one chunk in one transaction; never raises a database error."""
-    conn = None
+class Connection:
+    """One task's connection to the target, opened on first use and dropped after an error."""
+
+    def __init__(self, target: DbTarget):
+        self.target, self.conn = target, None
+
+    def get(self):
+        if self.conn is None:
+            self.conn = self.target.connect()
+        return self.conn
+
+    def drop(self) -> None:
+        if self.conn is not None:
+            try:
+                self.conn.close()
+            except self.target.errors:
+                pass
+        self.conn = None
+
+
+def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list[list],
+                   connection: Connection | None = None) -> dict:
+    """Insert one chunk in one transaction; never raises a database error.
+
+    A failed connect counts as a failed chunk. After any error the transaction is
+    rolled back and the connection dropped; the ledger is checked again in case
+    another attempt of the same task committed the chunk meanwhile.
+    """
+    connection = connection or Connection(target)
     result = {"file_name": file_name, "chunk_no": chunk_no, "rows": len(values),
               "committed": False, "already": False, "error": None}
     try:
-        conn = target.connect()
+        conn = connection.get()
         cur = conn.cursor()
         if _in_ledger(cur, target, file_name, chunk_no):
             result.update(committed=True, already=True)
@@ -106,38 +142,66 @@ def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list
             result["committed"] = True
     except target.errors as exc:
         result["error"] = (str(exc).splitlines() or [type(exc).__name__])[0]
-        if conn is not None:
+        if connection.conn is not None:
             try:
-                conn.rollback()
-                # Another attempt of the same task may have committed this chunk.
-                if _in_ledger(conn.cursor(), target, file_name, chunk_no):
+                connection.conn.rollback()
+                if _in_ledger(connection.conn.cursor(), target, file_name, chunk_no):
                     result.update(committed=True, already=True, error=None)
             except target.errors:
                 pass
-    finally:
-        if conn is not None:
-            try:
-                conn.close()
-            except target.errors:
-                pass
+        connection.drop()
     return result
 
 
-def _chunk_loader(target: DbTarget, value_columns: list[str], key: str, order: str):
-    def load(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        values = pdf[value_columns].astype(object).where(pdf[value_columns].notna(), None).values.tolist()
-        row = load_one_chunk(target, str(pdf[key].iloc[0]), int(pdf["chunk_no"].iloc[0]), values)
-        return pd.DataFrame([row])
+RESULT_COLUMNS = ["file_name", "chunk_no", "rows", "committed", "already", "error"]
+
+
+def _partition_loader(target: DbTarget, value_columns: list[str], key: str):
+    """Load the chunks of one sorted partition, in order; a chunk may span Arrow batches."""
+    def records(pdf: pd.DataFrame) -> list[tuple]:
+        columns = []
+        for name in value_columns:
+            series = pdf[name]
+            values = series.tolist()
+            if series.dtype.kind == "f":
+                values = [None if v != v else v for v in values]
+            columns.append(values)
+        return list(zip(*columns))
+
+    def load(batches):
+        connection = Connection(target)
+        current, rows = None, []
+        try:
+            for pdf in batches:
+                results = []
+                ids = zip(pdf[key].tolist(), pdf["chunk_no"].tolist())
+                for chunk_id, record in zip(ids, records(pdf)):
+                    if chunk_id != current:
+                        if current is not None:
+                            results.append(load_one_chunk(target, current[0], int(current[1]), rows, connection))
+                        current, rows = chunk_id, []
+                    rows.append(record)
+                if results:
+                    yield pd.DataFrame(results, columns=RESULT_COLUMNS)
+            if current is not None:
+                last = load_one_chunk(target, current[0], int(current[1]), rows, connection)
+                yield pd.DataFrame([last], columns=RESULT_COLUMNS)
+        finally:
+            connection.drop()
     return load
 
 
 def load_pass(chunked: DataFrame, target: DbTarget, value_columns: list[str],
               key: str = "file_name", order: str = "row_no") -> DataFrame:
-    """One load pass: one result row per chunk (lazy; write it before reading twice)."""
+    """One load pass: one result row per chunk (lazy; write it before reading twice).
+
+    Chunks are hash-partitioned over at most ``target.max_writers`` tasks and sorted,
+    so each task sends its chunks one after another over one connection.
+    """
     needed = chunked.select(key, "chunk_no", order, *value_columns)
-    return needed.groupBy(key, "chunk_no").applyInPandas(
-        _chunk_loader(target, value_columns, key, order), CHUNK_RESULT_SCHEMA)
+    writers = target.max_writers or int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = needed.repartition(writers, key, "chunk_no").sortWithinPartitions(key, "chunk_no", order)
+    return ordered.mapInPandas(_partition_loader(target, value_columns, key), CHUNK_RESULT_SCHEMA)
 
 
 @dataclass

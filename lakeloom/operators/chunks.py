@@ -20,15 +20,19 @@ DEFAULT_CHUNK_SIZE = 100
 DEFAULT_BLOCK = 1 << 16
 
 
-def chunk_of(position: Column, n: Column, size: int) -> tuple[Column, Column]:
-    """``(chunk_no, chunk_rows)`` of a 0-based position in a load of ``n`` rows."""
-    k = F.greatest(F.lit(1).cast("bigint"), F.floor(n / size).cast("bigint"))
-    q = F.floor(n / k).cast("bigint")
-    r = n - q * k
-    big = r * (q + 1)
-    chunk = F.when(position < big, F.floor(position / (q + 1))).otherwise(r + F.floor((position - big) / q))
-    rows = F.when(chunk < r, q + 1).otherwise(q)
-    return chunk.cast("int"), rows.cast("int")
+def chunk_of(position: str, n: str, size: int) -> tuple[Column, Column]:
+    """``(chunk_no, chunk_rows)`` for the 0-based ``position`` column in a load of ``n`` rows.
+
+    Integer arithmetic only (``div``), exact for any row count.
+    """
+    k = f"greatest(1L, {n} div {int(size)})"
+    q = f"({n} div {k})"
+    r = f"({n} - {q} * {k})"
+    big = f"({r} * ({q} + 1))"
+    chunk = (f"CASE WHEN {position} < {big} THEN {position} div ({q} + 1) "
+             f"ELSE {r} + ({position} - {big}) div {q} END")
+    rows = f"CASE WHEN ({chunk}) < {r} THEN {q} + 1 ELSE {q} END"
+    return F.expr(f"CAST({chunk} AS INT)"), F.expr(f"CAST({rows} AS INT)")
 
 
 def assign_chunks(rows: DataFrame, key: str = "file_name", order: str = "row_no",
@@ -37,7 +41,7 @@ def assign_chunks(rows: DataFrame, key: str = "file_name", order: str = "row_no"
 
     ``order`` must be unique within a load.
     """
-    blocked = rows.withColumn("_block", F.floor(F.col(order) / block))
+    blocked = rows.withColumn("_block", F.expr(f"{order} div {int(block)}"))
     counts = blocked.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_block_rows"))
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)
@@ -48,6 +52,6 @@ def assign_chunks(rows: DataFrame, key: str = "file_name", order: str = "row_no"
     in_block = Window.partitionBy(key, "_block").orderBy(order)
     numbered = blocked.join(offsets, [key, "_block"]).withColumn(
         "_pos", F.col("_offset") + F.row_number().over(in_block) - 1)
-    chunk, chunk_rows = chunk_of(F.col("_pos"), F.col("_n"), size)
+    chunk, chunk_rows = chunk_of("_pos", "_n", size)
     return numbered.withColumn("chunk_no", chunk).withColumn("chunk_rows", chunk_rows).drop(
         "_block", "_offset", "_n", "_pos")
