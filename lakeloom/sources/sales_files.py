@@ -8,7 +8,7 @@ Two inputs are supported:
 
 * a *lines table* – one row per physical line, ``(file_name, line_no, line)``, as
   produced when raw files are ingested line by line;
-* a *folder* of real CSV files, read with Spark's CSV reader.
+* a *folder* of real CSV files, read as text lines by Spark.
 
 Both end in the same aligned, all-text frame, and :func:`typed_sales_rows` turns
 it into numbers.
@@ -28,38 +28,25 @@ SALES_COLUMNS = {
     "Observacao": "observacao",
 }
 
-# Standard CSV: comma separated, double-quoted fields, a doubled quote inside quotes,
-# spaces kept, an empty unquoted field is null.
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
-
-
 def selected_by_name(name: Column, token: str) -> Column:
     """A file is read when its name contains ``token`` (case-sensitive substring)."""
     return name.contains(token)
 
 
-def _field_count_bound(headers: DataFrame) -> int:
-    """Upper bound on the number of fields of any header line.
+# One CSV field per match: a quoted field (doubled quotes inside) or a run of non-commas,
+# starting at the line start or right after a comma.
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
 
-    Counting commas over-counts quoted commas, which is harmless: the parser simply
-    gets a few spare columns. Runs one small aggregate over the header lines only.
-    """
-    row = headers.agg(F.max(F.size(F.split(F.col("line"), ",", -1))).alias("n")).first()
-    return max(int(row["n"] or 1), 1)
+
+def _unquote(field: Column) -> Column:
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _parse_fields(line: Column, width: int) -> Column:
-    """Parse one CSV line into an ``array<string>`` of ``width`` fields."""
-    schema = ", ".join(f"f{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+def parse_fields(line: Column) -> Column:
+    """Split one CSV line into its fields (``array<string>``), quotes removed."""
+    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def align_by_header(data: DataFrame, headers: DataFrame, columns: dict[str, str],
@@ -92,11 +79,9 @@ def sales_rows_from_lines(lines: DataFrame, token: str = "Vendas",
     columns = columns or SALES_COLUMNS
     chosen = lines.select("file_name", "line_no", "line").where(
         selected_by_name(F.col("file_name"), token))
-    header_lines = chosen.where(F.col("line_no") == 1)
-    width = _field_count_bound(header_lines)
-    headers = header_lines.select("file_name", _parse_fields(F.col("line"), width).alias("header"))
+    headers = chosen.where(F.col("line_no") == 1).select("file_name", parse_fields(F.col("line")).alias("header"))
     data = chosen.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "file_name", "line_no", _parse_fields(F.col("line"), width).alias("fields"))
+        "file_name", "line_no", parse_fields(F.col("line")).alias("fields"))
     return align_by_header(data, headers, columns, ["file_name", "line_no"])
 
 
@@ -141,7 +126,8 @@ def read_sales_folder(spark: SparkSession, folder: str, token: str = "Vendas",
                       columns: dict[str, str] | None = None) -> DataFrame:
     """Read every CSV file in ``folder`` whose name contains ``token``, aligned by header.
 
-    The folder is scanned once with every field as text. A file's first line is
+    The folder is scanned once as text lines (standard quoting; a quoted field
+    may not hold a line break). A file's first line is
     found as the first row of the split that starts at byte 0 of the file; data
     rows are then aligned to that header by name. Files whose name does not match
     are never opened (``pathGlobFilter``); hidden files (``_``/``.`` prefix) are
@@ -159,12 +145,10 @@ def read_sales_folder(spark: SparkSession, folder: str, token: str = "Vendas",
     width_probe = raw.where(F.col("block_start") == 0)
     first = width_probe.groupBy("file_path").agg(
         F.min_by("line", "row_id").alias("line"), F.min("row_id").alias("header_row"))
-    width = _field_count_bound(first)
     headers = first.select(F.col("file_path").alias("file_name"), "header_row",
-                           _parse_fields(F.col("line"), width).alias("header"))
+                           parse_fields(F.col("line")).alias("header"))
     data = raw.where(F.col("line") != "").select(
-        F.col("file_path").alias("file_name"), "row_id",
-        _parse_fields(F.col("line"), width).alias("fields"))
+        F.col("file_path").alias("file_name"), "row_id", parse_fields(F.col("line")).alias("fields"))
     joined = data.join(headers, "file_name").where(F.col("row_id") != F.col("header_row"))
     picked = []
     for header_name, out_name in columns.items():

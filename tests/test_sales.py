@@ -1,12 +1,17 @@
 """Sales exports: files chosen by name, aligned by header, reports with ties and nulls."""
 
+import csv
+import io
 import os
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeloom.operators import sales
-from lakeloom.sources.sales_files import read_sales_folder, sales_rows_from_lines, typed_sales_rows
+from lakeloom.sources.sales_files import (parse_fields, read_sales_folder, sales_rows_from_lines,
+                                          typed_sales_rows)
 
 NORTE = ["Produto,Loja,Quantidade Vendida,Preco Unitario", "Mesa,Norte,2,100.00", "Cadeira,Norte,4,25.50",
          ",Norte,1,10.00", "Abajur,Norte,,40.00"]
@@ -70,3 +75,18 @@ def test_best_sellers_tie_goes_to_smallest_key(spark):
     got = {r["question"]: (r["key"], r["value"]) for r in sales.best_sellers(rows).collect()}
     assert got["top_quantity_product"] == ("a", Decimal("5.00"))
     assert got["top_revenue_store"] == ("T", Decimal("81.00"))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.text(alphabet='ab ,"é\'', max_size=6), min_size=1, max_size=5), min_size=1, max_size=15))
+def test_field_split_round_trips_python_csv(spark, records):
+    lines = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["f"] for r in df.select("i", parse_fields(F.col("line")).alias("f")).collect()}
+    for i, fields in enumerate(records):
+        expected = next(csv.reader([lines[i]])) if lines[i] else [""]
+        assert got[i] == expected, lines[i]
