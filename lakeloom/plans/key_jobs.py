@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions import keys as K
+from lakeloom.operators.partitioning import spread
 from lakeloom.session import read_table
 
 KEY_COLUMNS = ["cpf", "nome", "nascimento"]
@@ -13,7 +14,7 @@ RENDERED_COLUMNS = ["id_cadastro", "nome", "ativo", "saldo", "nascimento", "atua
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cadastro")
+    return spread(read_table(spark, data_dir, "cadastro"))
 
 
 def concat_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from lakeloom.functions.dates import coerce_timestamp as coerce_ts
 from lakeloom.functions.dates import date_or_text, parse_date_multi as parse_date
 from lakeloom.operators.bulk_load import DbTarget, LoadResult, chunked_load, sqlite_target
 from lakeloom.operators.chunks import assign_chunks
+from lakeloom.operators.partitioning import spread
 from lakeloom.session import new_shared_path, read_table
 from lakeloom.sources.load_files import stringify, text_scan, typed_scan, without_tokens
 
@@ -21,7 +22,7 @@ LOAD_COLUMNS = ["coluna_1", "coluna_2", "coluna_3", "cpf"]
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "load_rows")
+    return spread(read_table(spark, data_dir, "load_rows"))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.operators.partitioning import spread
 from lakeloom.session import new_shared_path, read_table
 from lakeloom.sources import workbooks as X
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "workbooks")
+    return spread(read_table(spark, data_dir, "workbooks"))
 
 
 def xlsx_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:

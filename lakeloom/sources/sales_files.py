@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.operators.partitioning import spread
+
 # Header names used by the sales exports, and the output column each one fills.
 SALES_COLUMNS = {
     "Produto": "produto",
@@ -45,8 +47,12 @@ def _unquote(field: Column) -> Column:
 
 
 def parse_fields(line: Column) -> Column:
-    """Split one CSV line into its fields (``array<string>``), quotes removed."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
+    """Split one CSV line into its fields (``array<string>``), quotes removed.
+
+    Lines without a quote character take the plain ``split`` fast path.
+    """
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def align_by_header(data: DataFrame, headers: DataFrame, columns: dict[str, str],
@@ -77,8 +83,8 @@ def sales_rows_from_lines(lines: DataFrame, token: str = "Vendas",
     data line; repeated lines are kept.
     """
     columns = columns or SALES_COLUMNS
-    chosen = lines.select("file_name", "line_no", "line").where(
-        selected_by_name(F.col("file_name"), token))
+    chosen = spread(lines.select("file_name", "line_no", "line").where(
+        selected_by_name(F.col("file_name"), token)))
     headers = chosen.where(F.col("line_no") == 1).select("file_name", parse_fields(F.col("line")).alias("header"))
     data = chosen.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", parse_fields(F.col("line")).alias("fields"))
