@@ -112,3 +112,18 @@ def best_sellers(rows: DataFrame) -> DataFrame:
                            F.col(value).alias("value"))
         out = best if out is None else out.unionByName(best)
     return out
+
+
+def store_variants(rows: DataFrame) -> DataFrame:
+    """Exact store texts that share a trimmed, lower-case form with another text.
+
+    Aggregates per exact store first (one row per distinct text), then groups the
+    variants of each folded name; the per-name groups are as small as the number
+    of spellings.
+    """
+    per_store = rows.where(F.col("store").isNotNull()).groupBy("store").agg(
+        F.count(F.lit(1)).alias("lines"), _sum0("revenue").cast("decimal(38,2)").alias("revenue"))
+    keyed = per_store.withColumn("store_key", F.lower(F.trim(F.col("store"))))
+    shared = keyed.groupBy("store_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return keyed.join(shared, "store_key", "left_semi").select(
+        "store_key", F.col("store").alias("variant"), "lines", "revenue")

@@ -167,6 +167,22 @@ def load_reconciliation(spark: SparkSession, data_dir: str, target: DbTarget | N
     return reconcile(result)
 
 
+def load_reject_reasons(spark: SparkSession, data_dir: str, target: DbTarget | None = None) -> DataFrame:
+    """Per load file and database error: how many chunks and rows were rejected.
+
+    Tells the team what to fix in the source files (bad dates, missing ids)
+    before the next load, without opening the reject files.
+    """
+    result = run_text_load(spark, data_dir, target)
+    return reject_reasons(result)
+
+
+def reject_reasons(result: LoadResult) -> DataFrame:
+    """Rejected chunks and rows of a load, grouped by file and error text."""
+    return result.chunks.where(~F.col("committed")).groupBy("file_name", "error").agg(
+        F.count(F.lit(1)).alias("chunks"), F.sum("rows").cast("bigint").alias("rows"))
+
+
 def reconcile(result: LoadResult) -> DataFrame:
     """Per-load counts that prove nothing was lost or doubled."""
     rows = result.rows.groupBy("file_name").agg(

@@ -108,6 +108,30 @@ def product_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("product", surrogate_key_from_text(F.col("product")).alias("sk"), "first_file")
 
 
+def store_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores written in more than one way (letter case, surrounding spaces).
+
+    A data-quality report: every exact store text whose case-folded, trimmed form
+    is shared with another text, with its line count and revenue, so the team can
+    decide which spelling to keep before the store reports are trusted.
+    """
+    return sales.store_variants(_typed_rows(spark, data_dir))
+
+
+def sales_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines of selected files that repeat the line just before them.
+
+    Exports sometimes hold the same sale twice in a row; the reports count both,
+    and this list shows where it happens. Found with an equi-join of each line to
+    the previous line number of the same file (no per-file window).
+    """
+    lines = read_table(spark, data_dir, "sales_lines").where(F.col("file_name").contains("Vendas"))
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("file_name", "line_no", "line")
+    previous = data.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("prev"))
+    return data.join(previous, ["file_name", "line_no"]).where(F.col("line") == F.col("prev")).select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "line")
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------------
 
 # Sales rows: files named with 'Vendas', each line split into CSV fields (quoted
@@ -215,3 +239,17 @@ FROM typed WHERE product IS NOT NULL GROUP BY product
 UNION ALL
 SELECT 'revenue_by_store', store, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2))
 FROM typed WHERE store IS NOT NULL GROUP BY store"""
+
+STORE_NAME_VARIANTS_SQL = SALES_ROWS_SQL + """
+, s AS (SELECT store, count(*) AS lines, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue
+        FROM typed WHERE store IS NOT NULL GROUP BY store)
+, k AS (SELECT *, lower(trim(store, ' ')) AS store_key FROM s)
+SELECT store_key, store AS variant, lines, revenue FROM k
+WHERE store_key IN (SELECT store_key FROM k GROUP BY store_key HAVING count(*) > 1)"""
+
+SALES_REPEATED_LINES_SQL = """
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, line FROM (
+  SELECT *, lag(line) OVER (PARTITION BY file_name ORDER BY line_no) AS prev,
+            lag(line_no) OVER (PARTITION BY file_name ORDER BY line_no) AS prev_no
+  FROM sales_lines WHERE contains(file_name, 'Vendas') AND line_no > 1 AND line <> '')
+WHERE line = prev AND prev_no = line_no - 1"""

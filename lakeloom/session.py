@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library is designed for: adaptive execution (runtime
 # broadcast of small sides, skew-join splitting, partition coalescing), UTC session
-# time and Arrow transfer for the few Python steps.
+# time, Arrow transfer for the few Python steps, no speculative duplicate tasks
+# (they would repeat side effects) and no web UI.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

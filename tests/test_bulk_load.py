@@ -117,3 +117,15 @@ def test_rerun_inserts_nothing_twice(spark, scratch):
     again = run(spark, scratch + "/b", rows, target)
     assert target_rows(f"{scratch}/t.db") == 420
     assert again.rows.where("loaded").count() == 420
+
+
+def test_reject_reasons_add_up(spark, scratch):
+    from lakeloom.plans.load_jobs import reconcile, reject_reasons
+    target = sqlite_target(f"{scratch}/t.db")
+    rows = rows_frame(spark, 251, bad_last=True).unionByName(rows_frame(spark, 120, file_name="outro.csv"))
+    result = run(spark, scratch, rows, target)
+    reasons = reject_reasons(result).collect()
+    assert [(r["file_name"], r["chunks"], r["rows"]) for r in reasons] == [("carga.csv", 1, 125)]
+    assert "CHECK" in reasons[0]["error"] or "constraint" in reasons[0]["error"].lower()
+    totals = {r["file_name"]: (r["loaded_rows"], r["rejected_rows"]) for r in reconcile(result).collect()}
+    assert totals == {"carga.csv": (126, 125), "outro.csv": (120, 0)}

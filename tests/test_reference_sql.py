@@ -20,6 +20,8 @@ CASES = [
     (sales_jobs.best_sellers, sales_jobs.BEST_SELLERS_SQL),
     (sales_jobs.sales_folder_report, sales_jobs.SALES_FOLDER_REPORT_SQL),
     (sales_jobs.sales_file_inventory, sales_jobs.SALES_FILE_INVENTORY_SQL),
+    (sales_jobs.store_name_variants, sales_jobs.STORE_NAME_VARIANTS_SQL),
+    (sales_jobs.sales_repeated_lines, sales_jobs.SALES_REPEATED_LINES_SQL),
     (migration_jobs.ingest_type_map, migration_jobs.INGEST_TYPE_MAP_SQL),
     (migration_jobs.ingest_column_expr, migration_jobs.INGEST_COLUMN_EXPR_SQL),
     (migration_jobs.ingest_task_name, migration_jobs.INGEST_TASK_NAME_SQL),
