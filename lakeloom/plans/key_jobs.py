@@ -1,4 +1,4 @@
-"""Surrogate-key jobs over the customer register ``cadastro``."""
+"""Jobs over the customer register ``cadastro``: cleaning and surrogate keys."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions import keys as K
+from lakeloom.operators.cleaning import normalize_nulls as clean_nulls
 from lakeloom.operators.partitioning import spread
 from lakeloom.session import read_table
 
@@ -17,6 +18,11 @@ def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "cadastro"))
 
 
+def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register with NaN balances turned into nulls."""
+    return clean_nulls(_register(spark, data_dir))
+
+
 def concat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key input text of every person: six values rendered and joined without separator."""
     reg = _register(spark, data_dir)
@@ -78,7 +84,8 @@ ENCODED_HEX_SQL = (
     "coalesce(MAP {{" + _CP1252_MAP + "}}[c], unicode(c)))), '') END")
 
 
-def _guid(hexdigest: str) -> str:
+def guid_sql(hexdigest: str) -> str:
+    """DuckDB text of the GUID layout of a hex digest expression."""
     h = f"upper({hexdigest})"
     return (f"substr({h},7,2)||substr({h},5,2)||substr({h},3,2)||substr({h},1,2)||'-'||"
             f"substr({h},11,2)||substr({h},9,2)||'-'||substr({h},15,2)||substr({h},13,2)||'-'||"
@@ -96,7 +103,7 @@ FROM cadastro"""
 
 MD5_HEX_SQL = f"SELECT id_cadastro, CASE WHEN ({_NOME_HEX}) IS NOT NULL THEN {_NOME_MD5} END AS digest FROM cadastro"
 
-GUID_FORMAT_SQL = (f"SELECT id_cadastro, CASE WHEN ({_NOME_HEX}) IS NOT NULL THEN {_guid(_NOME_MD5)} END AS guid "
+GUID_FORMAT_SQL = (f"SELECT id_cadastro, CASE WHEN ({_NOME_HEX}) IS NOT NULL THEN {guid_sql(_NOME_MD5)} END AS guid "
                    "FROM cadastro")
 
 _KEY_TEXT = ("coalesce(cpf, 'None') || coalesce(nome, 'None') || "
@@ -105,9 +112,29 @@ _KEY_HEX = ENCODED_HEX_SQL.format(s="t")
 
 SURROGATE_KEY_SQL = f"""
 SELECT id_cadastro, CASE WHEN ({_KEY_HEX}) IS NULL THEN '{K.ENCODE_ERROR}'
-                         ELSE {_guid(f"md5(unhex({_KEY_HEX}))")} END AS sk
+                         ELSE {guid_sql(f"md5(unhex({_KEY_HEX}))")} END AS sk
 FROM (SELECT id_cadastro, {_KEY_TEXT} AS t FROM cadastro)"""
 
 REGISTER_DUPLICATES_BY_KEY_SQL = f"""
 SELECT sk, list(id_cadastro ORDER BY id_cadastro) AS ids, count(*) AS rows
 FROM ({SURROGATE_KEY_SQL}) WHERE NOT starts_with(sk, 'Error: ') GROUP BY sk HAVING count(*) >= 2"""
+
+# Values rendered as Python prints them; doubles use DuckDB's shortest round-trip text.
+CONCAT_VALUES_SQL = """
+SELECT id_cadastro,
+  CAST(id_cadastro AS VARCHAR) || coalesce(nome, 'None')
+  || CASE WHEN ativo IS NULL THEN 'None' WHEN ativo THEN 'True' ELSE 'False' END
+  || CASE WHEN saldo IS NULL THEN 'None' WHEN isnan(saldo) THEN 'nan' WHEN saldo = 'inf'::DOUBLE THEN 'inf'
+          WHEN saldo = '-inf'::DOUBLE THEN '-inf' ELSE CAST(saldo AS VARCHAR) END
+  || coalesce(strftime(nascimento, '%Y-%m-%d'), 'None')
+  || CASE WHEN atualizado_em IS NULL THEN 'None'
+          ELSE strftime(atualizado_em, '%Y-%m-%d %H:%M:%S')
+               || CASE WHEN epoch_us(atualizado_em) % 1000000 <> 0
+                       THEN '.' || lpad(CAST(epoch_us(atualizado_em) % 1000000 AS VARCHAR), 6, '0') ELSE '' END END
+  AS text
+FROM cadastro"""
+
+NORMALIZE_NULLS_SQL = """
+SELECT id_cadastro, cpf, nome, cidade, uf, ativo, CASE WHEN isnan(saldo) THEN NULL ELSE saldo END AS saldo,
+       limite, nascimento, atualizado_em
+FROM cadastro"""

@@ -310,3 +310,36 @@ SELECT c.file_name, count(*) AS input_rows, CAST(count(DISTINCT c.chunk_no) AS I
        count(*) FILTER (WHERE chunks.committed) AS loaded_rows, count(*) FILTER (WHERE NOT chunks.committed) AS rejected_rows,
        CAST(count(DISTINCT c.chunk_no) FILTER (WHERE NOT chunks.committed) AS INTEGER) AS rejected_chunks
 FROM c JOIN chunks USING (file_name, chunk_no) GROUP BY c.file_name"""
+
+# Month-first timestamps: ISO date with optional 'T'/space time, or M/D/Y with optional time.
+COERCE_TIMESTAMP_SQL = r"""
+WITH m AS (
+  SELECT *, regexp_extract(coluna_1, '^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{1,2}):(\d{1,2}))?$',
+                           ['y', 'm', 'd', 'hh', 'mi', 'ss']) AS a,
+            regexp_extract(coluna_1, '^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$',
+                           ['m', 'd', 'y', 'hh', 'mi', 'ss']) AS b
+  FROM load_rows
+), t AS (
+  SELECT *, CASE WHEN a.y <> '' AND TRY_CAST(a.y AS INT) >= 1 AND (a.hh = '' OR (TRY_CAST(a.hh AS INT) <= 23
+                      AND TRY_CAST(a.mi AS INT) <= 59 AND TRY_CAST(a.ss AS INT) <= 59))
+                 THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', TRY_CAST(a.y AS INT), TRY_CAST(a.m AS INT),
+                      TRY_CAST(a.d AS INT), coalesce(TRY_CAST(a.hh AS INT), 0), coalesce(TRY_CAST(a.mi AS INT), 0),
+                      coalesce(TRY_CAST(a.ss AS INT), 0)) AS TIMESTAMP) END AS ta,
+            CASE WHEN b.y <> '' AND TRY_CAST(b.y AS INT) >= 1 AND (b.hh = '' OR (TRY_CAST(b.hh AS INT) <= 23
+                      AND TRY_CAST(b.mi AS INT) <= 59 AND TRY_CAST(b.ss AS INT) <= 59))
+                 THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', TRY_CAST(b.y AS INT), TRY_CAST(b.m AS INT),
+                      TRY_CAST(b.d AS INT), coalesce(TRY_CAST(b.hh AS INT), 0), coalesce(TRY_CAST(b.mi AS INT), 0),
+                      coalesce(TRY_CAST(b.ss AS INT), 0)) AS TIMESTAMP) END AS tb
+  FROM m
+)
+SELECT file_name, row_no, coalesce(ta, tb) AS ts FROM t"""
+
+# The typed load fails a chunk only for a COLUNA_3 that is not a whole number.
+TYPED_CSV_LOAD_SQL = f"""
+WITH c AS (
+  SELECT l.file_name, l.row_no, ch.chunk_no,
+         (coluna_3 IS NULL OR coluna_3 IN ({NULL_TOKENS_SQL}) OR NOT regexp_full_match(coluna_3, '[+-]?[0-9]+')
+          OR TRY_CAST(coluna_3 AS BIGINT) IS NULL) AS bad
+  FROM load_rows l JOIN ({LOAD_CHUNK_ASSIGN_SQL}) ch USING (file_name, row_no)
+), chunks AS (SELECT file_name, chunk_no, NOT bool_or(bad) AS committed FROM c GROUP BY file_name, chunk_no)
+SELECT c.file_name, c.row_no, c.chunk_no, chunks.committed AS loaded FROM c JOIN chunks USING (file_name, chunk_no)"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import sales
-from lakeloom.functions.keys import surrogate_key_from_text
+from lakeloom.functions.keys import ENCODE_ERROR, surrogate_key_from_text
+from lakeloom.plans.key_jobs import ENCODED_HEX_SQL, guid_sql
 from lakeloom.session import read_table
 from lakeloom.sources.sales_files import (file_inventory, sales_rows_from_lines,
                                           typed_sales_rows)
@@ -134,6 +135,8 @@ def sales_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) -------------------------------------------------------
 
+_PRODUCT_HEX = ENCODED_HEX_SQL.format(s="product")
+
 # Sales rows: files named with 'Vendas', each line split into CSV fields (quoted
 # fields unquoted, doubled quotes undone), fields picked by the file's header names.
 SALES_ROWS_SQL = r"""
@@ -253,3 +256,8 @@ SELECT file_name, CAST(line_no AS INTEGER) AS line_no, line FROM (
             lag(line_no) OVER (PARTITION BY file_name ORDER BY line_no) AS prev_no
   FROM sales_lines WHERE contains(file_name, 'Vendas') AND line_no > 1 AND line <> '')
 WHERE line = prev AND prev_no = line_no - 1"""
+
+PRODUCT_DIMENSION_KEYS_SQL = SALES_ROWS_SQL + f"""
+, p AS (SELECT produto AS product, min(file_name) AS first_file FROM text_rows WHERE produto IS NOT NULL GROUP BY produto)
+SELECT product, CASE WHEN ({_PRODUCT_HEX}) IS NULL THEN '{ENCODE_ERROR}'
+                     ELSE {guid_sql(f"md5(unhex({_PRODUCT_HEX}))")} END AS sk, first_file FROM p"""

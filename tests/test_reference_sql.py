@@ -21,6 +21,7 @@ CASES = [
     (sales_jobs.sales_folder_report, sales_jobs.SALES_FOLDER_REPORT_SQL),
     (sales_jobs.sales_file_inventory, sales_jobs.SALES_FILE_INVENTORY_SQL),
     (sales_jobs.store_name_variants, sales_jobs.STORE_NAME_VARIANTS_SQL),
+    (sales_jobs.product_dimension_keys, sales_jobs.PRODUCT_DIMENSION_KEYS_SQL),
     (sales_jobs.sales_repeated_lines, sales_jobs.SALES_REPEATED_LINES_SQL),
     (migration_jobs.ingest_type_map, migration_jobs.INGEST_TYPE_MAP_SQL),
     (migration_jobs.ingest_column_expr, migration_jobs.INGEST_COLUMN_EXPR_SQL),
@@ -48,6 +49,13 @@ CASES = [
     (load_jobs.load_chunk_assign, load_jobs.LOAD_CHUNK_ASSIGN_SQL),
     (load_jobs.text_csv_load, load_jobs.TEXT_CSV_LOAD_SQL),
     (load_jobs.load_reconciliation, load_jobs.LOAD_RECONCILIATION_SQL),
+    (load_jobs.coerce_timestamp, load_jobs.COERCE_TIMESTAMP_SQL),
+    (load_jobs.typed_csv_load, load_jobs.TYPED_CSV_LOAD_SQL),
+    (load_jobs.load_table_append, load_jobs.LOAD_TABLE_APPEND_SQL),
+    (load_jobs.load_retry, load_jobs.LOAD_RETRY_SQL),
+    (load_jobs.union_failed_chunks, load_jobs.UNION_FAILED_CHUNKS_SQL),
+    (key_jobs.normalize_nulls, key_jobs.NORMALIZE_NULLS_SQL),
+    (key_jobs.concat_values, key_jobs.CONCAT_VALUES_SQL),
     (key_jobs.encode_legacy, key_jobs.ENCODE_LEGACY_SQL),
     (key_jobs.md5_hex, key_jobs.MD5_HEX_SQL),
     (key_jobs.guid_format, key_jobs.GUID_FORMAT_SQL),
