@@ -85,7 +85,8 @@ def sales_rows_from_lines(lines: DataFrame, token: str = "Vendas",
     columns = columns or SALES_COLUMNS
     chosen = spread(lines.select("file_name", "line_no", "line").where(
         selected_by_name(F.col("file_name"), token)))
-    headers = chosen.where(F.col("line_no") == 1).select("file_name", parse_fields(F.col("line")).alias("header"))
+    headers = chosen.where(F.col("line_no") == 1).select(
+        "file_name", parse_fields(F.col("line")).alias("header")).dropDuplicates(["file_name"])
     data = chosen.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", parse_fields(F.col("line")).alias("fields"))
     return align_by_header(data, headers, columns, ["file_name", "line_no"])

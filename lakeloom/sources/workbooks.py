@@ -170,13 +170,15 @@ class Workbook:
                 elem.clear()
                 if cells:
                     yield row_no, cells
-        except ET.ParseError as exc:
+        except SheetError:
+            raise
+        except Exception as exc:
             raise SheetError(_first_line(exc)) from exc
 
-    def sheet_size(self, part: str) -> tuple[int, int]:
+    def sheet_size(self, part: str, formulas: bool = True) -> tuple[int, int]:
         """``(last row, last column)`` of a sheet; raises :class:`SheetError` when unreadable."""
         last_row = last_col = 0
-        for row_no, cells in self.sheet_cells(part, formulas=True):
+        for row_no, cells in self.sheet_cells(part, formulas):
             last_row = max(last_row, row_no)
             last_col = max(last_col, max(cells))
         return last_row, last_col
@@ -198,7 +200,9 @@ def read_sheet_rows(path: str, content: bytes, formulas: bool = True,
         return
     for sheet_no, name, part in book.sheets[:1] if first_sheet_only else book.sheets:
         try:
-            last_row, width = book.sheet_size(part)
+            # A full first pass with the same settings: a sheet either fails here,
+            # before any of its rows is emitted, or is read whole.
+            last_row, width = book.sheet_size(part, formulas)
         except SheetError as exc:
             yield {"book": path, "sheet": name, "sheet_no": sheet_no, "row_no": None, "cells": None,
                    "error": str(exc)}
