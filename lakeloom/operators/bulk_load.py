@@ -214,7 +214,7 @@ class LoadResult:
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -252,6 +252,6 @@ def chunked_load(rows: DataFrame, target: DbTarget, value_columns: list[str], wo
     if not rejects.isEmpty():
         reject_dir = f"{work_path}/rejects"
         # One folder per load; chunks spread over tasks, every part file has a header.
-        (rejects.drop("error").repartition(key, "chunk_no").write.mode("overwrite")
+        (rejects.drop("error").repartition(key, "chunk_no").write.mode("errorifexists")
          .partitionBy(key).option("header", "true").option("escape", '"').csv(reject_dir))
     return LoadResult(chunks=chunks, rows=out_rows, rejects=rejects, reject_dir=reject_dir)

@@ -67,7 +67,7 @@ def live_transport(work_path: str, fetch: Callable[[str], dict] = http_get,
     def transport(urls: DataFrame) -> DataFrame:
         spread = urls.repartition(partitions, "url") if partitions else urls
         replies = spread.mapInPandas(fetch_batch, REPLY_SCHEMA)
-        replies.write.mode("overwrite").parquet(work_path)
+        replies.write.mode("errorifexists").parquet(work_path)
         return urls.sparkSession.read.parquet(work_path)
     return transport
 

@@ -53,7 +53,7 @@ def task_manifest_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbound_migration_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the task manifest and write it as a table (to ``out_dir`` or a fresh shared path)."""
     out_dir = out_dir or new_shared_path(spark, "inbound_manifest")
-    M.task_manifest(_catalog(spark, data_dir)).write.mode("overwrite").parquet(out_dir)
+    M.task_manifest(_catalog(spark, data_dir)).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
@@ -80,7 +80,7 @@ def ingest_cast_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_pedidos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed ``pedidos`` lakehouse table from its raw synced copy."""
     out_dir = out_dir or new_shared_path(spark, "pedidos")
-    _raw_pedidos(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    _raw_pedidos(spark, data_dir).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

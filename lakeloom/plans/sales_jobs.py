@@ -91,7 +91,7 @@ def sales_folder_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """The three reports in one table; written as a parquet table when ``out_dir`` is given."""
     report = sales.sales_report(_typed_rows(spark, data_dir))
     if out_dir:
-        report.write.mode("overwrite").partitionBy("report").parquet(out_dir)
+        report.write.mode("errorifexists").partitionBy("report").parquet(out_dir)
         return spark.read.parquet(out_dir).select("report", "key", "value", "position")
     return report
 

@@ -45,7 +45,7 @@ def write_csv_files(lines: DataFrame, out_dir: str) -> None:
     """
     (lines.select("csv_name", "line_no", "line")
      .repartitionByRange("csv_name", "line_no").sortWithinPartitions("csv_name", "line_no")
-     .select("csv_name", "line").write.mode("overwrite").partitionBy("csv_name")
+     .select("csv_name", "line").write.mode("errorifexists").partitionBy("csv_name")
      .option("lineSep", "\r\n").text(out_dir))
 
 
@@ -54,7 +54,7 @@ def xlsx_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or new_shared_path(spark, "xlsx_csv")
     lines = csv_lines(_files(spark, data_dir))
     staged = f"{out_dir}/_lines"
-    lines.write.mode("overwrite").parquet(staged)
+    lines.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
     write_csv_files(written, f"{out_dir}/csv")
     return written.select("csv_name", "line_no", "line")

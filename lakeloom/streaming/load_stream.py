@@ -11,12 +11,15 @@ replayed after a crash inserts nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.operators.bulk_load import DbTarget, chunked_load
+from lakeloom.streaming.sales_stream import one_run_per_batch
 
 LOAD_ROWS_SCHEMA = ("file_name string, row_no bigint, coluna_1 string, coluna_2 string, "
                     "coluna_3 string, cpf string")
@@ -29,13 +32,15 @@ def start_load_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
     """Start the loading stream; ``clean`` turns raw landed rows into the rows sent."""
     rows = spark.readStream.schema(LOAD_ROWS_SCHEMA).option("recursiveFileLookup", "true").parquet(landing_dir)
 
+    run = uuid.uuid4().hex
+
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        result = chunked_load(clean(batch), target, value_columns, f"{out_dir}/work/batch_id={batch_id}",
+        result = chunked_load(clean(batch), target, value_columns, f"{out_dir}/work/batch_id={batch_id}/run={run}",
                               reject_columns=reject_columns)
         outcome = result.rows.select("file_name", "row_no", "chunk_no", "loaded")
-        outcome.write.mode("overwrite").parquet(f"{out_dir}/outcome/batch_id={batch_id}")
+        outcome.write.parquet(f"{out_dir}/outcome/batch_id={batch_id}/run={run}")
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -43,6 +48,7 @@ def start_load_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
 
 
 def load_outcome(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-row outcome of every batch loaded so far."""
-    return spark.read.schema("file_name string, row_no bigint, chunk_no int, loaded boolean, batch_id bigint") \
-        .parquet(f"{out_dir}/outcome").drop("batch_id")
+    """Per-row outcome of every batch loaded so far (one run per batch)."""
+    outcome = spark.read.schema("file_name string, row_no bigint, chunk_no int, loaded boolean, batch_id bigint, "
+                                "run string").parquet(f"{out_dir}/outcome")
+    return one_run_per_batch(outcome).drop("batch_id", "run")
