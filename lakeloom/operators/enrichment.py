@@ -18,6 +18,7 @@ that many requests share.
 from __future__ import annotations
 
 import urllib.error
+from concurrent.futures import ThreadPoolExecutor
 import urllib.request
 from typing import Callable
 
@@ -57,12 +58,17 @@ def http_get(url: str, timeout: float = 30.0) -> dict:
 
 
 def live_transport(work_path: str, fetch: Callable[[str], dict] = http_get,
-                   partitions: int | None = None) -> Callable[[DataFrame], DataFrame]:
-    """Fetch URLs on the executors, ``partitions`` tasks in parallel, writing replies once."""
+                   partitions: int | None = None, threads: int = 8) -> Callable[[DataFrame], DataFrame]:
+    """Fetch URLs on the executors, writing the replies once.
+
+    ``partitions`` tasks run in parallel and each keeps ``threads`` requests in
+    flight (the calls wait on the network, not the CPU).
+    """
     def fetch_batch(batches):
-        for pdf in batches:
-            yield pd.DataFrame([fetch(u) for u in pdf["url"]], columns=["url", "status", "body", "error"]) \
-                .astype({"status": "Int32"})
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for pdf in batches:
+                replies = list(pool.map(fetch, pdf["url"]))
+                yield pd.DataFrame(replies, columns=["url", "status", "body", "error"]).astype({"status": "Int32"})
 
     def transport(urls: DataFrame) -> DataFrame:
         spread = urls.repartition(partitions, "url") if partitions else urls
