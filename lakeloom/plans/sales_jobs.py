@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators import sales
 from lakeloom.functions.keys import ENCODE_ERROR, surrogate_key_from_text
 from lakeloom.plans.key_jobs import ENCODED_HEX_SQL, guid_sql
-from lakeloom.session import read_table
+from lakeloom.session import new_shared_path, read_table
 from lakeloom.sources.sales_files import (file_inventory, sales_rows_from_lines,
                                           typed_sales_rows)
 
@@ -88,12 +88,11 @@ def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_folder_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The three reports in one table; written as a parquet table when ``out_dir`` is given."""
-    report = sales.sales_report(_typed_rows(spark, data_dir))
-    if out_dir:
-        report.write.mode("errorifexists").partitionBy("report").parquet(out_dir)
-        return spark.read.parquet(out_dir).select("report", "key", "value", "position")
-    return report
+    """The three reports, written as one table partitioned by report (``out_dir`` or a
+    fresh folder in the shared storage), and returned as read back from it."""
+    out_dir = out_dir or new_shared_path(spark, "sales_report")
+    sales.sales_report(_typed_rows(spark, data_dir)).write.mode("errorifexists").partitionBy("report").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("report", "key", "value", "position")
 
 
 def sales_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

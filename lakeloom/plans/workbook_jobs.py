@@ -49,14 +49,23 @@ def write_csv_files(lines: DataFrame, out_dir: str) -> None:
      .option("lineSep", "\r\n").text(out_dir))
 
 
+def failures(files: DataFrame) -> DataFrame:
+    """Sheets and books that could not be read, with their error."""
+    return X.sheet_inventory(files).where(~F.col("ok")).select("path", "sheet", "sheet_no", "error")
+
+
 def xlsx_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every readable sheet as '<book>-<sheet>.csv' and return the written lines."""
+    """Write every readable sheet as '<book>-<sheet>.csv' and return the written lines.
+
+    Sheets and books that cannot be read are reported in ``<out_dir>/failures``.
+    """
     out_dir = out_dir or new_shared_path(spark, "xlsx_csv")
-    lines = csv_lines(_files(spark, data_dir))
-    staged = f"{out_dir}/_lines"
-    lines.write.mode("errorifexists").parquet(staged)
+    files = _files(spark, data_dir)
+    staged = f"{out_dir}/lines"
+    csv_lines(files).write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
     write_csv_files(written, f"{out_dir}/csv")
+    failures(files).write.mode("errorifexists").parquet(f"{out_dir}/failures")
     return written.select("csv_name", "line_no", "line")
 
 
