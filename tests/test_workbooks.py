@@ -44,6 +44,7 @@ EDGE = (f'<worksheet {NS}><sheetData>'
 def files(spark):
     good = make_book({"Dados, brutos": EDGE, "Resumo": f'<worksheet {NS}><sheetData/></worksheet>'},
                      ["nome", "valor", "obs", 'a,"b"'])
+    # The broken sheet XML and the non-zip file are deliberately corrupted, made up for the test.
     bad_sheet = make_book({"ok": EDGE, "quebrada": "<worksheet><sheetData><row>"}, ["nome", "valor", "obs", "x"])
     return spark.createDataFrame([("/in/edge.xlsx", good), ("/in/bad_sheet.xlsx", bad_sheet),
                                   ("/in/corrupt.xlsx", b"not a zip file")], "path string, content binary")
