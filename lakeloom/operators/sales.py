@@ -24,6 +24,20 @@ def group_sum(rows: DataFrame, key: str, measures: list[str]) -> DataFrame:
         *[_sum0(m).alias(m) for m in measures])
 
 
+def product_and_store_totals(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Units and revenue per product and per store from one pass over the rows.
+
+    A single grouping-sets aggregation (``(product)`` and ``(store)``) reads and
+    parses the rows once; the two results are its two halves, null keys removed.
+    """
+    totals = rows.groupingSets([["product"], ["store"]], "product", "store").agg(
+        F.grouping_id().alias("_set"), _sum0("quantity").alias("quantity"), _sum0("revenue").alias("revenue"))
+    products = totals.where((F.col("_set") == 1) & F.col("product").isNotNull()).select(
+        "product", "quantity", "revenue")
+    stores = totals.where((F.col("_set") == 2) & F.col("store").isNotNull()).select("store", "quantity", "revenue")
+    return products, stores
+
+
 def store_totals(rows: DataFrame) -> DataFrame:
     """Per store: summed quantity, unit price (as the source sums it) and revenue."""
     sums = group_sum(rows, "store", ["quantity", "unit_price", "revenue"])
@@ -74,11 +88,11 @@ def revenue_by_product_and_store(rows: DataFrame) -> DataFrame:
 def sales_report(rows: DataFrame) -> DataFrame:
     """The three reports stacked as ``(report, key, value, position)``.
 
-    The rows are aggregated once per key kind: products carry both sums, so the
-    quantity and revenue rankings share one aggregation.
+    Product and store sums come from one grouping-sets pass; the small result is
+    cached while the three rankings are numbered.
     """
-    products = group_sum(rows, "product", ["quantity", "revenue"]).cache()
-    stores = group_sum(rows, "store", ["revenue"])
+    products, stores = product_and_store_totals(rows)
+    products, stores = products.cache(), stores.cache()
     qty = with_position(
         products.select(F.lit("quantity_by_product").alias("report"), F.col("product").alias("key"),
                         F.col("quantity").cast("decimal(38,2)").alias("value")),
@@ -91,15 +105,13 @@ def sales_report(rows: DataFrame) -> DataFrame:
         stores.select(F.lit("revenue_by_store").alias("report"), F.col("store").alias("key"),
                       F.col("revenue").cast("decimal(38,2)").alias("value")),
         [F.col("key").asc()])
-    products.unpersist()
     return qty.unionByName(rev).unionByName(by_store)
 
 
 def best_sellers(rows: DataFrame) -> DataFrame:
     """Answer the three sales questions, one row each: top product by units and by
-    revenue, and top store by revenue."""
-    products = group_sum(rows, "product", ["quantity", "revenue"])
-    stores = group_sum(rows, "store", ["revenue"])
+    revenue, and top store by revenue (one pass over the rows)."""
+    products, stores = product_and_store_totals(rows)
     answers = [
         ("top_quantity_product", products, "product", "quantity"),
         ("top_revenue_product", products, "product", "revenue"),
