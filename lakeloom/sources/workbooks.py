@@ -308,3 +308,20 @@ def table_from_first_sheet(files: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("column_no"),
         F.get(F.col("header"), F.col("pos")).alias("column_name"),
         "value", "error")
+
+
+def first_sheet_table(files: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """First sheets of workbooks sharing a layout, as one typed wide table.
+
+    ``columns`` maps header names to Spark types; each data row's cells are picked
+    by the position of that name in its own sheet's header (so books may order the
+    columns differently) and cast with ``try_cast``; a missing column is null.
+    Adds ``path`` and ``row_no``. Unreadable books contribute no rows.
+    """
+    rows = sheet_rows(files, formulas=False, first_sheet_only=True).where(F.col("error").isNull())
+    header = rows.where(F.col("row_no") == 1).select(F.col("book").alias("h_book"), F.col("cells").alias("header"))
+    data = rows.where(F.col("row_no") > 1)
+    joined = data.join(header, data.book == header.h_book)
+    picked = [F.get(F.col("cells"), (F.array_position(F.col("header"), F.lit(name)) - 1).cast("int"))
+              .try_cast(dtype).alias(name) for name, dtype in columns.items()]
+    return joined.select(F.col("book").alias("path"), "row_no", *picked)

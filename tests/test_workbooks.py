@@ -87,3 +87,24 @@ def test_csv_lines(files):
     assert lines[("edge-Dados, brutos.csv", 3)] == '0,False,2024-07-01,"a,""b"""'
     assert lines[("edge-Dados, brutos.csv", 4)] == '=1+1,"a\nb",,'
     assert not any(name.startswith("bad_sheet-quebrada") for name, _ in lines)
+
+
+def test_catalogue_read_from_a_workbook_feeds_the_select_lists(spark):
+    from lakeloom.operators.migration import select_lists
+    sheet = (f'<worksheet {NS}><sheetData>'
+             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c>'
+             '<c r="D1" t="s"><v>3</v></c></row>'
+             '<row r="2"><c r="A2" t="s"><v>4</v></c><c r="B2" t="s"><v>5</v></c><c r="C2" t="s"><v>6</v></c>'
+             '<c r="D2"><v>1</v></c></row>'
+             '<row r="3"><c r="A3" t="s"><v>4</v></c><c r="B3" t="s"><v>7</v></c><c r="C3" t="s"><v>8</v></c>'
+             '<c r="D3"><v>2</v></c></row>'
+             '</sheetData></worksheet>')
+    book = make_book({"catalogo": sheet, "outra": EDGE},
+                     ["table_name", "column_name", "column_type", "ordinal", "FILE_RAW_PEDIDOS", "ID", "bigint",
+                      "NOME", "nvarchar"])
+    files = spark.createDataFrame([("/in/catalog.xlsx", book)], "path string, content binary")
+    catalog = X.first_sheet_table(files, {"table_name": "string", "column_name": "string",
+                                          "column_type": "string", "ordinal": "int"})
+    assert catalog.count() == 2
+    lists = {r["table_name"]: r["select_list"] for r in select_lists(catalog).collect()}
+    assert lists == {"FILE_RAW_PEDIDOS": "ID, cast(NOME as string) as NOME"}
