@@ -7,6 +7,8 @@ create a sqlite file in the shared folder, which stands in for the SQL Server ta
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,6 @@ def default_target(spark: SparkSession, label: str) -> DbTarget:
     if "://" in path and not path.startswith("file:"):
         raise ValueError("pass a DbTarget: the shared folder is not a local file system")
     local = path.removeprefix("file:")
-    import os
     os.makedirs(local, exist_ok=True)
     return sqlite_target(f"{local}/target.db")
 
