@@ -36,13 +36,3 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         seen += n
     shift = F.element_at(F.create_map(*base), F.col("_part"))
     return tagged.withColumn(name, (F.col("_row") + shift).cast("int")).drop("_part", "_row")
-
-
-def top_by(df: DataFrame, key: str, value: str) -> DataFrame:
-    """The key with the largest value, ties to the smallest key; one row, or none if empty.
-
-    A global aggregate: every task keeps only its own best row before the merge.
-    """
-    best = F.min_by(F.struct(F.col(key), F.col(value)), F.struct((-F.col(value)).alias("v"), F.col(key)))
-    return df.agg(best.alias("best")).where(F.col("best").isNotNull()).select(
-        F.col("best").getField(key).alias(key), F.col("best").getField(value).alias(value))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.ranking import top_by, with_position
+from lakeloom.operators.ranking import with_position
 
 
 def _sum0(c: str) -> Column:
@@ -24,17 +24,31 @@ def group_sum(rows: DataFrame, key: str, measures: list[str]) -> DataFrame:
         *[_sum0(m).alias(m) for m in measures])
 
 
-def product_and_store_totals(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+PRODUCT_SET, STORE_SET = 1, 2
+
+
+def key_totals(rows: DataFrame) -> DataFrame:
     """Units and revenue per product and per store from one pass over the rows.
 
-    A single grouping-sets aggregation (``(product)`` and ``(store)``) reads and
-    parses the rows once; the two results are its two halves, null keys removed.
+    A single grouping-sets aggregation over ``(product)`` and ``(store)``; ``_set``
+    tells the halves apart (``PRODUCT_SET`` / ``STORE_SET``).
     """
-    totals = rows.groupingSets([["product"], ["store"]], "product", "store").agg(
+    return rows.groupingSets([["product"], ["store"]], "product", "store").agg(
         F.grouping_id().alias("_set"), _sum0("quantity").alias("quantity"), _sum0("revenue").alias("revenue"))
-    products = totals.where((F.col("_set") == 1) & F.col("product").isNotNull()).select(
-        "product", "quantity", "revenue")
-    stores = totals.where((F.col("_set") == 2) & F.col("store").isNotNull()).select("store", "quantity", "revenue")
+
+
+def is_product(totals_set: Column, product: Column) -> Column:
+    return (totals_set == PRODUCT_SET) & product.isNotNull()
+
+
+def is_store(totals_set: Column, store: Column) -> Column:
+    return (totals_set == STORE_SET) & store.isNotNull()
+
+
+def split_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The product half and the store half of :func:`key_totals`, null keys removed."""
+    products = totals.where(is_product(F.col("_set"), F.col("product"))).select("product", "quantity", "revenue")
+    stores = totals.where(is_store(F.col("_set"), F.col("store"))).select("store", "quantity", "revenue")
     return products, stores
 
 
@@ -88,11 +102,11 @@ def revenue_by_product_and_store(rows: DataFrame) -> DataFrame:
 def sales_report(rows: DataFrame) -> DataFrame:
     """The three reports stacked as ``(report, key, value, position)``.
 
-    Product and store sums come from one grouping-sets pass; the small result is
-    cached while the three rankings are numbered.
+    Product and store sums come from one grouping-sets pass, cached (one row per
+    key) while the three rankings are numbered.
     """
-    products, stores = product_and_store_totals(rows)
-    products, stores = products.cache(), stores.cache()
+    totals = key_totals(rows).cache()
+    products, stores = split_totals(totals)
     qty = with_position(
         products.select(F.lit("quantity_by_product").alias("report"), F.col("product").alias("key"),
                         F.col("quantity").cast("decimal(38,2)").alias("value")),
@@ -110,20 +124,27 @@ def sales_report(rows: DataFrame) -> DataFrame:
 
 def best_sellers(rows: DataFrame) -> DataFrame:
     """Answer the three sales questions, one row each: top product by units and by
-    revenue, and top store by revenue (one pass over the rows)."""
-    products, stores = product_and_store_totals(rows)
-    answers = [
-        ("top_quantity_product", products, "product", "quantity"),
-        ("top_revenue_product", products, "product", "revenue"),
-        ("top_revenue_store", stores, "store", "revenue"),
-    ]
-    out = None
-    for question, table, key, value in answers:
-        best = top_by(table.select(key, F.col(value).cast("decimal(38,2)").alias(value)), key, value)
-        best = best.select(F.lit(question).alias("question"), F.col(key).alias("key"),
-                           F.col(value).alias("value"))
-        out = best if out is None else out.unionByName(best)
-    return out
+    revenue, and top store by revenue.
+
+    One pass: the grouping-sets totals feed a single global aggregate holding the
+    three winners (largest value, ties to the smallest key); every task keeps only
+    its own best candidates before the final merge.
+    """
+    totals = key_totals(rows)
+    product = is_product(F.col("_set"), F.col("product"))
+    store = is_store(F.col("_set"), F.col("store"))
+
+    def best(question: str, keep: Column, key: str, value: str) -> Column:
+        answer = F.struct(F.lit(question).alias("question"), F.col(key).alias("key"),
+                          F.col(value).cast("decimal(38,2)").alias("value"))
+        order = F.when(keep, F.struct((-F.col(value)).alias("v"), F.col(key).alias("k")))
+        return F.min_by(F.when(keep, answer), order)
+
+    winners = totals.agg(F.array(best("top_quantity_product", product, "product", "quantity"),
+                                 best("top_revenue_product", product, "product", "revenue"),
+                                 best("top_revenue_store", store, "store", "revenue")).alias("a"))
+    return winners.select(F.explode("a").alias("w")).where(F.col("w").isNotNull()).select(
+        "w.question", "w.key", "w.value")
 
 
 def store_variants(rows: DataFrame) -> DataFrame:

@@ -83,11 +83,13 @@ def sales_rows_from_lines(lines: DataFrame, token: str = "Vendas",
     data line; repeated lines are kept.
     """
     columns = columns or SALES_COLUMNS
-    chosen = spread(lines.select("file_name", "line_no", "line").where(
-        selected_by_name(F.col("file_name"), token)))
-    headers = chosen.where(F.col("line_no") == 1).select(
-        "file_name", parse_fields(F.col("line")).alias("header")).dropDuplicates(["file_name"])
-    data = chosen.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
+    chosen = lines.select("file_name", "line_no", "line").where(selected_by_name(F.col("file_name"), token))
+    # One header per file (repeated copies of line 1 collapse): a small table read
+    # straight from the scan.
+    headers = chosen.where(F.col("line_no") == 1).select("file_name", "line").distinct() \
+        .select("file_name", parse_fields(F.col("line")).alias("header"))
+    # Data lines are the bulk: spread a single-split input over the cores before parsing.
+    data = spread(chosen.where((F.col("line_no") > 1) & (F.col("line") != ""))).select(
         "file_name", "line_no", parse_fields(F.col("line")).alias("fields"))
     return align_by_header(data, headers, columns, ["file_name", "line_no"])
 
