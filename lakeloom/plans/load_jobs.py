@@ -344,3 +344,11 @@ WITH c AS (
   FROM load_rows l JOIN ({LOAD_CHUNK_ASSIGN_SQL}) ch USING (file_name, row_no)
 ), chunks AS (SELECT file_name, chunk_no, NOT bool_or(bad) AS committed FROM c GROUP BY file_name, chunk_no)
 SELECT c.file_name, c.row_no, c.chunk_no, chunks.committed AS loaded FROM c JOIN chunks USING (file_name, chunk_no)"""
+
+# Rows of the chunks rejected by the text load, with cleaned values (the database
+# error text is left out: it is whatever the database says).
+LOAD_DEAD_LETTER_ROWS_SQL = TEXT_LOAD_SQL + """
+SELECT c.file_name, c.row_no, c.chunk_no,
+       CASE WHEN coalesce(da, db) IS NOT NULL THEN strftime(coalesce(da, db), '%Y-%m-%d') ELSE coluna_1 END AS coluna_1,
+       coluna_2, coluna_3, cpf
+FROM c JOIN chunks USING (file_name, chunk_no) WHERE NOT chunks.committed"""

@@ -108,3 +108,18 @@ def test_catalogue_read_from_a_workbook_feeds_the_select_lists(spark):
     assert catalog.count() == 2
     lists = {r["table_name"]: r["select_list"] for r in select_lists(catalog).collect()}
     assert lists == {"FILE_RAW_PEDIDOS": "ID, cast(NOME as string) as NOME"}
+
+
+def test_csv_lines_round_trip_to_sheet_rows(spark, data_root):
+    import csv as csv_module
+    files = spark.read.parquet(f"{data_root}/sf0.01/workbooks.parquet")
+    rows = {(r["book"], r["sheet"], r["row_no"]): r["cells"] for r in X.sheet_rows(files).collect()
+            if r["error"] is None}
+    books = {r["book"]: r["book"].rsplit("/", 1)[-1].rsplit(".", 1)[0] for r in X.sheet_rows(files).collect()}
+    lines = csv_lines(files).collect()
+    assert len(lines) == len(rows)
+    for r in lines:
+        cells = rows[(r["path"], r["sheet"], r["line_no"])]
+        assert r["csv_name"] == f"{books[r['path']]}-{r['sheet']}.csv"
+        parsed = next(csv_module.reader([r["line"]])) if r["line"] else [""]
+        assert parsed == [c if c is not None else "" for c in cells]
