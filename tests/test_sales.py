@@ -90,3 +90,12 @@ def test_field_split_round_trips_python_csv(spark, records):
     for i, fields in enumerate(records):
         expected = next(csv.reader([lines[i]])) if lines[i] else [""]
         assert got[i] == expected, lines[i]
+
+
+def test_text_csv_folder_keeps_untrimmed_text(spark, scratch):
+    from lakeloom.sources.load_files import read_text_csv
+    with open(os.path.join(scratch, "carga.csv"), "w", encoding="utf-8") as fh:
+        fh.write('coluna_1,coluna_2,coluna_3,cpf\n2024-01-01, NULL ,1,00123\nNA,"x,y",,nan\n')
+    rows = sorted(read_text_csv(spark, scratch).collect(), key=lambda r: r["coluna_3"] or "")
+    assert [tuple(r) for r in rows] == [("carga.csv", None, "x,y", None, None),
+                                        ("carga.csv", "2024-01-01", " NULL ", "1", "00123")]
