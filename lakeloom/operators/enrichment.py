@@ -57,17 +57,34 @@ def http_get(url: str, timeout: float = 30.0) -> dict:
         return {"url": url, "status": None, "body": None, "error": f"{type(exc).__name__}: {exc}"}
 
 
+def retrying(fetch: Callable[[str], dict], retries: int) -> Callable[[str], dict]:
+    """Fetch again, up to ``retries`` times, after no reply or a 5xx status; keep the last reply."""
+    def call(url: str) -> dict:
+        reply = fetch(url)
+        for _ in range(retries):
+            status = reply.get("status")
+            if status is not None and status < 500:
+                break
+            reply = fetch(url)
+        return reply
+    return call
+
+
 def live_transport(work_path: str, fetch: Callable[[str], dict] = http_get,
-                   partitions: int | None = None, threads: int = 8) -> Callable[[DataFrame], DataFrame]:
+                   partitions: int | None = None, threads: int = 8,
+                   retries: int = 1) -> Callable[[DataFrame], DataFrame]:
     """Fetch URLs on the executors, writing the replies once.
 
     ``partitions`` tasks run in parallel and each keeps ``threads`` requests in
-    flight (the calls wait on the network, not the CPU).
+    flight (the calls wait on the network, not the CPU). A URL that gets no reply
+    or a server error is tried again up to ``retries`` times.
     """
+    attempt = retrying(fetch, retries)
+
     def fetch_batch(batches):
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
-                replies = list(pool.map(fetch, pdf["url"]))
+                replies = list(pool.map(attempt, pdf["url"]))
                 yield pd.DataFrame(replies, columns=["url", "status", "body", "error"]).astype({"status": "Int32"})
 
     def transport(urls: DataFrame) -> DataFrame:

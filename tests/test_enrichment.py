@@ -35,7 +35,7 @@ def test_each_url_fetched_once(spark, scratch):
     log_dir = os.path.join(scratch, "log")
     os.makedirs(log_dir)
     out = {r["request_id"]: r for r in
-           enrich(requests, live_transport(f"{scratch}/replies", fake_fetch_factory(log_dir), 3)).collect()}
+           enrich(requests, live_transport(f"{scratch}/replies", fake_fetch_factory(log_dir), 3, retries=0)).collect()}
     assert out[1]["url"] == "https://letras.example.test/v1/Kiss/I%20Was%20Made%20for%20Lovin%E2%80%99%20You"
     assert out[1]["body"] == out[2]["body"] == '{"lyrics": "la la"}'
     assert out[3]["url"].endswith("/a%2Fb/missing") and out[3]["status"] == 404
@@ -52,3 +52,19 @@ def test_recorded_replies_use_latest_attempt(spark):
     out = {r["request_id"]: (r["status"], r["body"], r["error"])
            for r in enrich(requests, recorded_transport(recorded)).collect()}
     assert out == {1: (200, "ok", None), 2: (None, None, "timeout"), 3: (None, None, None)}
+
+
+def test_failed_fetch_is_tried_again(spark, scratch):
+    from lakeloom.operators.enrichment import retrying
+    calls = []
+
+    def flaky(url):
+        # Made-up replies: the first call fails with a server error, the second works.
+        calls.append(url)
+        if len(calls) == 1:
+            return {"url": url, "status": 503, "body": "Service Unavailable", "error": None}
+        return {"url": url, "status": 200, "body": "ok", "error": None}
+
+    assert retrying(flaky, 1)("u")["status"] == 200 and len(calls) == 2
+    calls.clear()
+    assert retrying(flaky, 0)("u")["status"] == 503 and len(calls) == 1
