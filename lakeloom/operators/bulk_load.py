@@ -241,7 +241,8 @@ def chunked_load(rows: DataFrame, target: DbTarget, value_columns: list[str], wo
         F.col("b.chunk_no").isNotNull().alias("retried"),
         F.col("b.committed").alias("retry_committed"),
         (F.col("a.committed") | F.coalesce(F.col("b.committed"), F.lit(False))).alias("committed"),
-        F.when(~F.col("a.committed"), F.coalesce(F.col("b.error"), F.col("a.error"))).alias("error"),
+        F.when(~F.col("a.committed") & ~F.coalesce(F.col("b.committed"), F.lit(False)),
+               F.coalesce(F.col("b.error"), F.col("a.error"))).alias("error"),
     )
     chunks = _materialise(chunks, f"{work_path}/chunks")
     with_status = chunked.join(chunks.select(key, "chunk_no", "committed", "error"), [key, "chunk_no"])

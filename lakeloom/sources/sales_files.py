@@ -30,6 +30,7 @@ SALES_COLUMNS = {
     "Observacao": "observacao",
 }
 
+
 def selected_by_name(name: Column, token: str) -> Column:
     """A file is read when its name contains ``token`` (case-sensitive substring)."""
     return name.contains(token)
