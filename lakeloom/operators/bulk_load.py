@@ -81,7 +81,8 @@ def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default
     with con:
         con.execute(
             f"CREATE TABLE IF NOT EXISTS {table} ("
-            "COLUNA_1 TEXT CHECK (COLUNA_1 IS NULL OR coalesce(date(COLUNA_1) = COLUNA_1, 0)), "
+            "COLUNA_1 TEXT CHECK (COLUNA_1 IS NULL OR coalesce(COLUNA_1 >= '0001-01-01' "
+            "AND date(julianday(COLUNA_1)) = COLUNA_1, 0)), "
             "COLUNA_2 TEXT, "
             "COLUNA_3 INTEGER NOT NULL CHECK (typeof(COLUNA_3) = 'integer'))")
         con.execute("CREATE TABLE IF NOT EXISTS load_ledger (load_id TEXT, file_name TEXT, chunk_no INTEGER, "

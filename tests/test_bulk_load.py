@@ -10,7 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from lakeloom.operators.bulk_load import DbTarget, chunked_load, sqlite_target
+from lakeloom.operators.bulk_load import DbTarget, chunked_load, load_one_chunk, sqlite_target
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -129,3 +129,11 @@ def test_reject_reasons_add_up(spark, scratch):
     assert "CHECK" in reasons[0]["error"] or "constraint" in reasons[0]["error"].lower()
     totals = {r["file_name"]: (r["loaded_rows"], r["rejected_rows"]) for r in reconcile(result).collect()}
     assert totals == {"carga.csv": (126, 125), "outro.csv": (120, 0)}
+
+
+def test_target_rejects_impossible_dates(scratch):
+    target = sqlite_target(f"{scratch}/t.db")
+    for text, ok in [("2024-02-29", True), ("2025-02-29", False), ("2024-02-30", False), ("0000-01-01", False),
+                     ("2024-13-01", False), ("05/03/2024", False), (None, True)]:
+        result = load_one_chunk(target, "f", hash(text) % 1000, [(text, "x", "1")])
+        assert result["committed"] is ok, text
