@@ -1,0 +1 @@
+"""Column expressions: dates, surrogate keys, URLs and JSON fields."""

@@ -1,0 +1 @@
+"""Readers: sales exports, load files, workbooks and lakehouse schema listings."""
