@@ -65,6 +65,40 @@ def _col_index(ref: str) -> int:
     return n
 
 
+_REF = re.compile(r'("[^"]*")|(?<![A-Za-z_])(\$?)([A-Z]{1,3})(\$?)(\d+)(?![\w(])')
+
+
+def _col_letters(n: int) -> str:
+    letters = ""
+    while n:
+        n, rem = divmod(n - 1, 26)
+        letters = chr(65 + rem) + letters
+    return letters
+
+
+def shift_formula(formula: str, rows: int, cols: int) -> str:
+    """Move the relative A1 references of a formula by ``rows`` and ``cols``.
+
+    Used for cells that share another cell's formula: the shared text is written
+    once, at its anchor cell, and each other cell reads it moved by its offset.
+    ``$``-anchored parts and quoted text stay as they are.
+    """
+    def move(m: re.Match) -> str:
+        if m.group(1):
+            return m.group(1)
+        col_abs, col, row_abs, row = m.group(2), m.group(3), m.group(4), m.group(5)
+        new_col = col if col_abs else _col_letters(_col_index(col) + cols)
+        new_row = row if row_abs else str(int(row) + rows)
+        return f"{col_abs}{new_col}{row_abs}{new_row}"
+    return _REF.sub(move, formula)
+
+
+def _split_ref(ref: str) -> tuple[int, int]:
+    letters = "".join(ch for ch in ref if ch.isalpha())
+    digits = "".join(ch for ch in ref if ch.isdigit())
+    return int(digits or 0), _col_index(letters)
+
+
 def _serial_to_date(text: str, date1904: bool) -> str:
     value = float(text)
     if date1904:
@@ -124,10 +158,18 @@ class Workbook:
                     dates.add(idx)
         return dates
 
-    def cell_text(self, cell: ET.Element, formulas: bool) -> str | None:
+    def cell_text(self, cell: ET.Element, formulas: bool, shared: dict | None = None) -> str | None:
         kind = cell.get("t", "n")
         formula = cell.find(f"{_MAIN}f")
         if formulas and formula is not None:
+            if formula.get("t") == "shared" and shared is not None:
+                key, ref = formula.get("si"), cell.get("r", "")
+                if formula.text:
+                    shared[key] = (formula.text, _split_ref(ref))
+                elif key in shared:
+                    text, (row0, col0) = shared[key]
+                    row, col = _split_ref(ref)
+                    return "=" + shift_formula(text, row - row0, col - col0)
             return "=" + (formula.text or "")
         value = cell.find(f"{_MAIN}v")
         raw = value.text if value is not None else None
@@ -157,6 +199,7 @@ class Workbook:
         except KeyError as exc:
             raise SheetError(f"missing sheet part {part}") from exc
         row_no = 0
+        shared: dict = {}
         try:
             for _, elem in ET.iterparse(data, events=("end",)):
                 if elem.tag != f"{_MAIN}row":
@@ -166,7 +209,7 @@ class Workbook:
                 for cell in elem.findall(f"{_MAIN}c"):
                     ref = cell.get("r")
                     col = _col_index(ref) if ref else col + 1
-                    cells[col] = self.cell_text(cell, formulas)
+                    cells[col] = self.cell_text(cell, formulas, shared)
                 elem.clear()
                 if cells:
                     yield row_no, cells

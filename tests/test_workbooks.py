@@ -123,3 +123,20 @@ def test_csv_lines_round_trip_to_sheet_rows(spark, data_root):
         assert r["csv_name"] == f"{books[r['path']]}-{r['sheet']}.csv"
         parsed = next(csv_module.reader([r["line"]])) if r["line"] else [""]
         assert parsed == [c if c is not None else "" for c in cells]
+
+
+def test_shared_formulas_are_written_for_every_cell(spark):
+    sheet = (f'<worksheet {NS}><sheetData>'
+             '<row r="1"><c r="A1"><v>1</v></c><c r="B1"><f t="shared" ref="B1:B3" si="0">A1*2+$A$1</f><v>3</v></c></row>'
+             '<row r="2"><c r="A2"><v>2</v></c><c r="B2"><f t="shared" si="0"/><v>5</v></c></row>'
+             '<row r="3"><c r="A3"><v>3</v></c><c r="B3"><f t="shared" si="0"/><v>7</v></c></row>'
+             '</sheetData></worksheet>')
+    files = spark.createDataFrame([("/in/shared.xlsx", make_book({"s": sheet}, []))], "path string, content binary")
+    rows = {r["row_no"]: r["cells"] for r in X.sheet_rows(files).collect()}
+    assert [rows[i][1] for i in (1, 2, 3)] == ["=A1*2+$A$1", "=A2*2+$A$1", "=A3*2+$A$1"]
+    cached = {r["row_no"]: r["cells"] for r in X.sheet_rows(files, formulas=False).collect()}
+    assert [cached[i][1] for i in (1, 2, 3)] == ["3", "5", "7"]
+
+
+def test_shift_formula_keeps_functions_names_and_text():
+    assert X.shift_formula('LOG10(A1)+ABCD1&"B2"+SHEET1!C3', 1, 1) == 'LOG10(B2)+ABCD1&"B2"+SHEET1!D4'
