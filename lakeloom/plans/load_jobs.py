@@ -168,6 +168,22 @@ def load_reconciliation(spark: SparkSession, data_dir: str, target: DbTarget | N
     return reconcile(result)
 
 
+def load_row_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load file: how its rows are numbered, with missing and repeated row numbers.
+
+    Chunks follow the row numbers, so a file with gaps or repeats is worth a look
+    before it is loaded. One partial/final aggregate per file.
+    """
+    rows = read_table(spark, data_dir, "load_rows")
+    per_file = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"),
+        F.countDistinct("row_no").alias("distinct_rows"))
+    return per_file.select(
+        "file_name", "rows", "first_row", "last_row",
+        (F.col("last_row") - F.col("first_row") + 1 - F.col("distinct_rows")).alias("missing_rows"),
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
+
+
 def load_reject_reasons(spark: SparkSession, data_dir: str, target: DbTarget | None = None) -> DataFrame:
     """Per load file and database error: how many chunks and rows were rejected.
 
@@ -352,3 +368,9 @@ SELECT c.file_name, c.row_no, c.chunk_no,
        CASE WHEN coalesce(da, db) IS NOT NULL THEN strftime(coalesce(da, db), '%Y-%m-%d') ELSE coluna_1 END AS coluna_1,
        coluna_2, coluna_3, cpf
 FROM c JOIN chunks USING (file_name, chunk_no) WHERE NOT chunks.committed"""
+
+LOAD_ROW_NUMBERING_SQL = """
+SELECT file_name, count(*) AS rows, min(row_no) AS first_row, max(row_no) AS last_row,
+       max(row_no) - min(row_no) + 1 - count(DISTINCT row_no) AS missing_rows,
+       count(*) - count(DISTINCT row_no) AS repeated_rows
+FROM load_rows GROUP BY file_name"""

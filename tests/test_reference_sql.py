@@ -50,6 +50,7 @@ CASES = [
     (load_jobs.text_csv_load, load_jobs.TEXT_CSV_LOAD_SQL),
     (load_jobs.load_reconciliation, load_jobs.LOAD_RECONCILIATION_SQL),
     (load_jobs.coerce_timestamp, load_jobs.COERCE_TIMESTAMP_SQL),
+    (load_jobs.load_row_numbering, load_jobs.LOAD_ROW_NUMBERING_SQL),
     (load_jobs.typed_csv_load, load_jobs.TYPED_CSV_LOAD_SQL),
     (load_jobs.load_table_append, load_jobs.LOAD_TABLE_APPEND_SQL),
     (load_jobs.load_retry, load_jobs.LOAD_RETRY_SQL),
