@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import decontaminate, language, packing, pii
+from lakeloom.llm import (chat, decontaminate, html_text, language, packing, pii, similar_sets,
+                          url_filter)
 from lakeloom.session import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -50,3 +51,27 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents laid out in training sequences."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal texts that each document belongs to."""
+    return similar_sets.similar_components(read_table(spark, data_dir, "documents"))
+
+
+URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address may be crawled."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def perspective_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from the view of each of its speakers."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
