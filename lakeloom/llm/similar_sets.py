@@ -31,6 +31,7 @@ PERCENT = 75  # two sets are similar from this share of their union on
 SMALL_SET, PARTITION_SHARE = 128, 0.45
 COMMON = 32  # a signature of more sets than this is common
 BUCKET_BYTES = 24 << 20
+BLOCK_SETS = 4096  # sets with a common signature that are compared at once
 FILTER_BITS = 1 << 26
 
 ENTRY = np.dtype([("key", "<i8"), ("count", "<u4"), ("need", "<u4"), ("band", "<u4")])
@@ -140,11 +141,16 @@ def _packed_signatures(documents: DataFrame, buckets: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(pack, "bucket int, entries binary, signatures binary")
 
 
+GROUPS = ("signature long, band int, common boolean, members array<long>, "
+          "need array<long>, shared array<long>, shared_common array<long>, met array<long>")
+
+
 def _shared_signatures(bucket: pa.Table) -> pa.Table:
     """The sets that share a signature, from one bucket.
 
-    Rare signatures give one row for each different list of sets. Common ones give rows
-    of up to 1,000 sets with their ``need`` and ``band``.
+    Rare signatures give one row for each different list of sets, common ones rows of up to
+    1,000 sets. Further rows, without a signature, tell how many of its signatures each set
+    shares with any other, how many of those are common, and how many sets it meets in all.
     """
     entries = np.concatenate([np.frombuffer(value, dtype=ENTRY) for value in bucket["entries"].to_pylist()])
     signs = np.concatenate([np.frombuffer(value, dtype=np.uint64) for value in bucket["signatures"].to_pylist()])
@@ -159,22 +165,35 @@ def _shared_signatures(bucket: pa.Table) -> pa.Table:
     once = np.concatenate([[True], (signs[1:] != signs[:-1]) | (keys[1:] != keys[:-1])])[:len(signs)]
     signs, keys, owner = signs[once], keys[once], owner[once]
     cuts = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1], [True]])) if len(signs) else np.zeros(1, int)
+    sizes = np.repeat(np.diff(cuts), np.diff(cuts))
+    bands = entries["band"][owner].astype(np.int64)
     rows, known = [], set()
     for start, end in zip(cuts[:-1], cuts[1:]):
-        if 2 <= end - start <= COMMON:
+        if end - start == 1:
+            continue
+        sign, band, common = int(signs[start].astype(np.int64)), int(bands[start]), bool(end - start > COMMON)
+        if not common:
             members = keys[start:end].tobytes()
-            if members not in known:
-                known.add(members)
-                rows.append((int(signs[start].astype(np.int64)), keys[start:end], None, None))
-        elif end - start > COMMON:
-            for at in range(start, end, 1000):
-                part = slice(at, min(at + 1000, end))
-                rows.append((int(signs[start].astype(np.int64)), keys[part], entries["need"][owner[part]].astype(np.int64),
-                             entries["band"][owner[part]].astype(np.int64)))
-    columns = list(zip(*rows)) or [[]] * 4
+            if (band, members) in known:
+                continue
+            known.add((band, members))
+        rows.extend((sign, band, common, keys[at:min(at + 1000, end)], None, None, None, None) for at in range(start, end, 1000))
+    order = np.lexsort((keys, bands))
+    order = order[sizes[order] > 1]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(bands[order]) != 0)])) if len(order) else order
+    many = np.concatenate([[0], np.cumsum(sizes[order] > COMMON)])
+    met = np.concatenate([[0], np.cumsum(sizes[order])])
+    for at in range(0, len(first), 1000):
+        for band in np.unique(bands[order[first[at:at + 1000]]]):
+            part = first[at:at + 1000][bands[order[first[at:at + 1000]]] == band]
+            ends = np.append(first, len(order))[np.searchsorted(first, part) + 1]
+            rows.append((None, int(band), None, keys[order[part]], entries["need"][owner[order[part]]].astype(np.int64),
+                         ends - part, many[ends] - many[part], met[ends] - met[part]))
+    columns = list(zip(*rows)) or [[]] * 8
     lists = pa.list_(pa.int64())
-    return pa.table([pa.array(columns[0], pa.int64()), *(pa.array(column, lists) for column in columns[1:])],
-                    names=["signature", "members", "need", "band"])
+    kinds = (pa.int64(), pa.int32(), pa.bool_(), *[lists] * 5)
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds)],
+                    names=["signature", "band", "common", "members", "need", "shared", "shared_common", "met"])
 
 
 def _key_filter(keys: DataFrame) -> np.ndarray:
@@ -230,6 +249,54 @@ def _linked(pairs: DataFrame, elements: DataFrame) -> DataFrame:
             .where(F.pandas_udf(_similar, "boolean")("a_set", "b_set")).select("a", "b"))
 
 
+def _sketch(elements: pd.Series, bands: pd.Series) -> pd.Series:
+    """Parities of a set's elements by hash, 4 bits for each element that the band allows.
+
+    Two sets differ in at least as many elements as their sketches differ in bits.
+    """
+    def parities(own: bytes, band: int) -> bytes:
+        bits = np.bincount((np.frombuffer(own, np.uint64) & np.uint64(max(64, 4 * band) - 1)).astype(np.int64),
+                           minlength=max(64, 4 * band))
+        return np.packbits(bits & 1).tobytes()
+
+    return pd.Series([parities(own, band) for own, band in zip(elements, bands)], dtype=object)
+
+
+def _close_in_block(block: pa.Table) -> pa.Table:
+    """Pairs of one block that aren't joined yet and whose sketches allow them to be similar."""
+    sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), dtype=np.uint64).reshape(block.num_rows, -1)
+    member, component, size, side = (block[name].to_numpy() for name in ("member", "component", "n_elements", "side"))
+    firsts, seconds = [], []
+    for row in np.flatnonzero(side < 2):
+        facing = side == 2 if side[row] == 1 else member > member[row]
+        others = np.flatnonzero(facing & (component != component[row]))
+        differing = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
+        near = others[(100 + PERCENT) * differing <= (100 - PERCENT) * (size[others] + size[row])]
+        firsts.append(np.minimum(member[near], member[row]))
+        seconds.append(np.maximum(member[near], member[row]))
+    return pa.table([pa.array(np.concatenate(side or [np.zeros(0, np.int64)]), pa.int64())
+                     for side in (firsts, seconds)], names=["a", "b"])
+
+
+def _close_pairs(apart: DataFrame, elements: DataFrame) -> DataFrame:
+    """Pairs that share a common signature and may be similar, judged by their sketches.
+
+    The sets of one signature are compared in blocks of bounded size, each a task's work.
+    """
+    sketch = F.pandas_udf(_sketch, "binary")
+    sketches = apart.select(F.col("member").alias("key"), "band").distinct().join(elements, "key").select(
+        F.col("key").alias("member"), "band", sketch("elements", "band").alias("sketch"),
+        (F.octet_length("elements") / 8).cast("long").alias("n_elements"))
+    tiles = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("member"), tiles).cast("int")
+    placed = apart.select("signature", "band", "member", "component", tiles.alias("tiles"), own.alias("tile"))
+    spread = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")).select(
+        "signature", "band", "member", "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+        F.when(F.col("tile") == F.col("other"), F.lit(0)).when(F.col("tile") < F.col("other"), 1).otherwise(2).alias("side"))
+    return spread.join(sketches, ["member", "band"]).groupBy("signature", "low", "high").applyInArrow(
+        _close_in_block, "a long, b long").distinct()
+
+
 def _pairs(first: Column, second: Column) -> Column:
     return F.struct(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
 
@@ -254,36 +321,47 @@ def similar_components(documents: DataFrame) -> DataFrame:
     digests = stored(_digests(documents), "set-digests")
     total = digests.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, -(-total * 8 // BUCKET_BYTES))
-    groups = stored(_packed_signatures(documents, buckets).groupBy("bucket").applyInArrow(
-        _shared_signatures, "signature long, members array<long>, need array<long>, band array<long>"), "shared-signatures")
-
-    rare = groups.where(F.col("need").isNull()).select("members").distinct()
-    rare = stored(rare.select(F.xxhash64("members").alias("signature"), F.explode("members").alias("member")), "rare")
-    # Sets left with too few rare signatures to meet every partner: only they follow common ones.
-    common = groups.where(F.col("need").isNotNull()).select("signature", F.explode(
-        F.arrays_zip("members", "need", "band")).alias("own")).select("signature", "own.*").withColumnRenamed("members", "member")
-    dependent = common.groupBy("member", "band", "need").count().where("count >= need").select("member", "band")
-    common = stored(common.join(dependent, ["member", "band"], "left_semi").select("signature", "member"), "common")
-    meetings = rare.unionByName(common)
-
-    # First each set against the smallest one that it meets: this joins most groups.
-    leaders = meetings.groupBy("signature").agg(F.min("member").alias("leader"), F.count("*").alias("met")).where("met > 1")
+    groups = stored(_packed_signatures(documents, buckets).groupBy("bucket").applyInArrow(_shared_signatures, GROUPS),
+                    "shared-signatures")
+
+    # A set shares ``need`` signatures with each partner, so one that shares fewer with all
+    # others together has none. One whose rare signatures could all differ from a partner's
+    # follows the common ones too.
+    tallies = groups.where("signature is null").select("band", F.explode(F.arrays_zip(
+        F.col("members").alias("member"), "need", "shared", "shared_common", "met")).alias("own")).select("band", "own.*")
+    hopeful = stored(tallies.groupBy("member", "band").agg(
+        F.first("need").alias("need"), F.sum("shared").alias("shared"), F.sum("shared_common").alias("shared_common"),
+        F.sum("met").alias("met")).where("shared >= need").select("member", "band", "met", (F.col("shared_common") >= F.col("need")).alias("dependent")),
+        "hopeful")
+    rare = groups.where("not common").select("band", "members").distinct().select(
+        F.xxhash64("band", "members").alias("signature"), "band", F.lit(False).alias("common"), F.explode("members").alias("member"))
+    common = groups.where("common").select("signature", "band", "common", F.explode("members").alias("member"))
+    meetings = stored(rare.join(hopeful, ["member", "band"]).unionByName(
+        common.join(hopeful.where("dependent"), ["member", "band"])).select(
+            "signature", "band", "common", "member", "met"), "meetings")
+
+    # First each set against the one in its company that meets most others: the text that
+    # a group of near copies was made from. This joins most groups.
+    leaders = meetings.groupBy("signature").agg(F.max(F.struct("met", "member")).alias("leader"), F.count("*").alias("size"))
+    leaders = leaders.where("size > 1").select("signature", F.col("leader.member").alias("leader"))
     pairs = stored(meetings.join(leaders, "signature").where("member != leader").select(
         _pairs(F.col("member"), F.col("leader")).alias("pair")).distinct().select("pair.*"), "leader-pairs")
-    named = meetings.select(F.col("member").alias("key")).distinct()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     elements = stored(_elements(documents, named), "elements")
     links = stored(_linked(pairs, elements), "links")
     components = connected_components(links)
 
     # Then all that meet but are not joined yet.
     placed = meetings.join(components.withColumnRenamed("node", "member"), "member", "left").select(
-        "signature", "member", F.coalesce("component", "member").alias("component"))
-    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("signature")
-    open_meetings = stored(placed.join(split, "signature", "left_semi"), "open-meetings")
-    other = open_meetings.select("signature", F.col("member").alias("b"), F.col("component").alias("b_component"))
-    rest = open_meetings.withColumnRenamed("member", "a").join(other, "signature").where(
-        "a < b and component != b_component").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+        "signature", "band", "common", "member", F.coalesce("component", "member").alias("component"))
+    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.count("*").alias("size")).where("low < high").select("signature", "size")
+    apart = stored(placed.join(split, "signature"), "open-meetings")
+    few = apart.where("not common")
+    other = few.select("signature", F.col("member").alias("b"), F.col("component").alias("b_component"))
+    rest = few.withColumnRenamed("member", "a").join(other, "signature").where(
+        "a < b and component != b_component").select("a", "b")
+    rest = rest.unionByName(_close_pairs(apart.where("common"), elements)).distinct().join(pairs, ["a", "b"], "left_anti")
     more = _linked(rest, elements)
     components = connected_components(links.unionByName(more))
 
