@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import (chat, decontaminate, html_text, language, packing, pii, similar_sets,
+from lakeloom.llm import (chat, decontaminate, html_text, language, neighbours, packing, pii, similar_sets,
                           url_filter)
 from lakeloom.session import read_table
 
@@ -75,3 +75,9 @@ def perspective_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth one, searched among all."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))

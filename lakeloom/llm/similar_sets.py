@@ -30,7 +30,7 @@ PERCENT = 75  # two sets are similar from this share of their union on
 # PARTITION_SHARE partitions per element of their largest set.
 SMALL_SET, PARTITION_SHARE = 128, 0.45
 COMMON = 32  # a signature of more sets than this is common
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES, LEAST_BUCKETS = 24 << 20, 64
 BLOCK_SETS = 4096  # sets with a common signature that are compared at once
 FILTER_BITS = 1 << 26
 
@@ -320,7 +320,7 @@ def similar_components(documents: DataFrame) -> DataFrame:
 
     digests = stored(_digests(documents), "set-digests")
     total = digests.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(spark.sparkContext.defaultParallelism, -(-total * 8 // BUCKET_BYTES))
+    buckets = max(LEAST_BUCKETS, -(-total * 8 // BUCKET_BYTES))
     groups = stored(_packed_signatures(documents, buckets).groupBy("bucket").applyInArrow(_shared_signatures, GROUPS),
                     "shared-signatures")
 
