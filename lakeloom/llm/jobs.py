@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import (chat, decontaminate, html_text, language, neighbours, packing, pii, similar_sets,
-                          url_filter)
+from lakeloom.llm import (chat, decontaminate, html_text, language, neighbours, packing, pii, repeats,
+                          similar_sets, url_filter)
 from lakeloom.session import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -81,3 +81,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth one, searched among all."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier in the corpus."""
+    return repeats.repeat_report(read_table(spark, data_dir, "documents"))

@@ -37,7 +37,7 @@ ALNUM_WORDS[65:91] = True  # A-Z are lower-cased first
 SPACED_WORDS = word_bytes(bytes([0x20, *range(0x09, 0x0E)]))
 
 
-def _powers(factor: int, size: int) -> np.ndarray:
+def powers_of(factor: int, size: int) -> np.ndarray:
     """The first ``size`` powers of ``factor`` modulo 2**64."""
     steps = np.full(size, factor, dtype=np.uint64)
     steps[0] = 1
@@ -103,7 +103,7 @@ def words_of(texts: list[bytes | None], table: np.ndarray) -> Words:
         begin, end = edges[::2], edges[1::2]
         if len(powers) <= len(piece):
             size = max(min(len(data), SLICE_BYTES), len(piece)) + 1
-            powers, inverses = _powers(_BASE, size), _powers(_INVERSE, size)
+            powers, inverses = powers_of(_BASE, size), powers_of(_INVERSE, size)
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[piece] * powers[:len(piece)], out=sums[1:])
         hashes.append(mix((sums[end] - sums[begin]) * inverses[begin]
