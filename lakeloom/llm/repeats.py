@@ -23,8 +23,8 @@ from lakeloom.session import new_shared_path
 MATCH_BYTES, ANCHOR_BYTES = 100, 40
 SLICE_WINDOWS = 1 << 18
 BATCH_BYTES = 2 << 20
-ANCHOR_BUCKET, TEXT_BUCKET = 1 << 20, 6 << 20  # anchors, and bytes of text, in a bucket
-LEAST_BUCKETS = 32
+ANCHOR_BUCKET, TEXT_BUCKET = 1 << 19, 3 << 20  # anchors, and bytes of text, in a bucket
+LEAST_BUCKETS = 64
 
 _RNG = np.random.default_rng(20240917)
 _BASE = int(_RNG.integers(1 << 62)) * 2 + 1
@@ -211,19 +211,32 @@ def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     return pa.table([pa.array(docs[cuts[:-1]], pa.int64()), pa.array(reached, pa.list_(pa.int64()))], names=["doc_id", "spans"])
 
 
+def _string_hashes(raw: bytes, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of all 100-byte strings inside the pieces, piece by piece."""
+    hasher, found = Hasher(), [np.zeros(0, np.uint64)]
+    parts = (np.cumsum(lengths) // SLICE_WINDOWS).astype(np.int64)
+    cuts = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]])) if len(parts) else [0]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        own, sizes = lengths[first:last], lengths[first:last] - MATCH_BYTES + 1
+        data = b"".join(raw[offset:offset + length] for offset, length in zip(offsets[first:last].tolist(), own.tolist()))
+        skipped = np.repeat(np.arange(last - first) * (MATCH_BYTES - 1), sizes)
+        found.append(hasher.at(np.frombuffer(data, np.uint8), np.arange(len(skipped)) + skipped, MATCH_BYTES))
+    return np.concatenate(found)
+
+
 def _repeated_spans(bucket: pa.Table) -> pa.Table:
     """Bytes covered by strings that start earlier elsewhere, from one bucket of text."""
     places = np.concatenate([np.frombuffer(value, dtype=PLACE) for value in bucket["places"].to_pylist()])
     if bucket["bucket"][0].as_py() < 0:
         return _merged(places["doc"], places["start"], places["start"] + places["length"])
-    data = np.frombuffer(b"".join(bucket["texts"].to_pylist()), dtype=np.uint8)
+    raw = b"".join(bucket["texts"].to_pylist())
     offsets = np.concatenate([[0], np.cumsum(places["length"])])[:-1]
     order = np.lexsort((places["start"], places["doc"]))
     places, offsets = places[order], offsets[order]
     sizes = places["length"] - MATCH_BYTES + 1
     owner = np.repeat(np.arange(len(places)), sizes)
     shift = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    hashes = Hasher().at(data, offsets[owner] + shift, MATCH_BYTES)
+    hashes = _string_hashes(raw, offsets, places["length"])
     docs, starts = places["doc"][owner], places["start"][owner] + shift
     order = np.argsort(hashes, kind="stable")  # equal strings stay in order of their starts
     group = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _RNG = np.random.default_rng(20240611)
 _BASE = int(_RNG.integers(1 << 62, dtype=np.int64)) * 2 + 1
@@ -143,13 +144,12 @@ def small_batches(batch: pa.RecordBatch, text: str = "text",
                   limit: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut a batch so that each part holds about ``limit`` bytes of text, or one document."""
     column = batch.column(batch.schema.get_field_index(text)).cast(pa.binary())
-    texts = column.to_pylist()
     start, size = 0, 0
-    for row, value in enumerate(texts):
-        length = len(value or b"")
+    for row, length in enumerate(pc.binary_length(column).to_pylist()):
+        length = length or 0
         if row > start and size + length > limit:
-            yield batch.slice(start, row - start), texts[start:row]
+            yield batch.slice(start, row - start), column.slice(start, row - start).to_pylist()
             start, size = row, 0
         size += length
-    if start < len(texts):
-        yield batch.slice(start), texts[start:]
+    if start < len(column):
+        yield batch.slice(start), column.slice(start).to_pylist()
