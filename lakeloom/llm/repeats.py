@@ -90,8 +90,9 @@ def anchored_runs(text: bytes, hasher: Hasher, count_anchors: bool = False) -> t
     return tuple(np.concatenate(column) for column in zip(*runs))
 
 
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+def _bucket_of(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each anchor; their hashes are small, being the least of many, so they are mixed again."""
+    return ((textwords.mix(anchors) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def _settled(number: int, buckets: int) -> int:
@@ -125,6 +126,8 @@ def _anchors_by_bucket(documents: DataFrame, buckets: int) -> DataFrame:
                 docs = np.where(many, np.int64(NO_DOCUMENT), docs)[first]
                 known, anchors = many[first], anchors[first]
                 place = _bucket_of(anchors, buckets)
+                order = np.argsort(place, kind="stable")
+                place, docs, anchors, known = place[order], docs[order], anchors[order], known[order]
                 cuts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]])) if len(place) else [0]
                 for start, end in zip(cuts[:-1], cuts[1:]):
                     # A known anchor stands there twice, so that it counts as repeated.
