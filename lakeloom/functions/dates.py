@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 _CLOCK = r"([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 
 # Day-first loader dates: Y-M-D or D/M/Y, optionally whitespace and a valid time (dropped).
-YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}(\s+" + _CLOCK + ")?$"
-DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}(\s+" + _CLOCK + ")?$"
+YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}(\s+" + _CLOCK + r")?\z"
+DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}(\s+" + _CLOCK + r")?\z"
 
 # Month-first timestamp forms, tried in this order.
-TS_YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([ T]" + _CLOCK + ")?$"
-TS_MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( " + _CLOCK + ")?$"
+TS_YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([ T]" + _CLOCK + r")?\z"
+TS_MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( " + _CLOCK + r")?\z"
 
 
 def _date_part(text: Column, fmt: str, guard: str) -> Column:

@@ -31,8 +31,8 @@ CP1252_SIGNS = "".join(
 CP1252_SIGN_BYTES = "".join(
     chr(b) for b in range(0x80, 0xA0) if b not in (0x81, 0x8D, 0x8F, 0x90, 0x9D))
 
-LATIN1_PATTERN = r"^[\x{0000}-\x{00FF}]*$"
-CP1252_PATTERN = r"^[\x{0000}-\x{007F}\x{00A0}-\x{00FF}" + CP1252_SIGNS + r"]*$"
+LATIN1_PATTERN = r"^[\x{0000}-\x{00FF}]*\z"
+CP1252_PATTERN = r"^[\x{0000}-\x{007F}\x{00A0}-\x{00FF}" + CP1252_SIGNS + r"]*\z"
 GUID_PATTERN = r"^(..)(..)(..)(..)(..)(..)(..)(..)(.{4})(.{12})$"
 GUID_LAYOUT = "$4$3$2$1-$6$5-$8$7-$9-$10"
 ENCODE_ERROR = "Error: text has characters outside Latin-1 and Windows-1252"

@@ -16,8 +16,8 @@ The load works the way a careful batch loader does, as a Spark job:
 
 Every pass is written to the shared folder before the next one reads it, so no
 database call is repeated by a recomputation. A *ledger* table in the target
-records each committed chunk inside the same transaction as its rows; a chunk
-found in the ledger is reported as committed and not inserted again. That makes
+records each committed chunk, with a digest of its rows, inside the same transaction
+as the rows; a chunk found in the ledger with the same rows is reported as committed and not inserted again. That makes
 task retries, lost executors and restarts of a stopped job safe: the target holds
 the rows of each committed chunk exactly once.
 """
@@ -25,6 +25,8 @@ the rows of each committed chunk exactly once.
 from __future__ import annotations
 
 import functools
+import hashlib
+import re
 import sqlite3
 from dataclasses import dataclass, field
 from typing import Callable
@@ -55,6 +57,7 @@ class DbTarget:
     load_id: str = "default"
     errors: tuple[type, ...] = field(default=(Exception,))
     max_writers: int | None = None
+    whole_numbers: tuple[str, ...] = ()  # columns whose texts must be plain whole numbers
 
     def insert_sql(self) -> str:
         cols = ", ".join(self.columns)
@@ -86,16 +89,30 @@ def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default
             "COLUNA_2 TEXT, "
             "COLUNA_3 INTEGER NOT NULL CHECK (typeof(COLUNA_3) = 'integer'))")
         con.execute("CREATE TABLE IF NOT EXISTS load_ledger (load_id TEXT, file_name TEXT, chunk_no INTEGER, "
-                    "rows INTEGER, PRIMARY KEY (load_id, file_name, chunk_no))")
+                    "rows INTEGER, digest TEXT, PRIMARY KEY (load_id, file_name, chunk_no, digest))")
     con.close()
     return DbTarget(connect=functools.partial(connect_sqlite, path),
                     table=table, columns=("COLUNA_1", "COLUNA_2", "COLUNA_3"), load_id=load_id,
-                    errors=(sqlite3.Error,), max_writers=1)
+                    errors=(sqlite3.Error,), max_writers=1, whole_numbers=("COLUNA_3",))
 
 
-def _in_ledger(cursor, target: DbTarget, file_name: str, chunk_no: int) -> bool:
-    cursor.execute(f"SELECT 1 FROM {target.ledger} WHERE load_id = ? AND file_name = ? AND chunk_no = ?",
-                   (target.load_id, file_name, chunk_no))
+def chunk_digest(values: list) -> str:
+    """A digest of a chunk's rows, whatever their order; new rows under an old name differ."""
+    rows = sorted(repr(tuple(row)) for row in values)
+    return hashlib.sha256("\n".join(rows).encode("utf-8", "backslashreplace")).hexdigest()
+
+
+def _check_whole_numbers(target: DbTarget, values: list) -> None:
+    """Databases turn texts such as ``12.0`` or `` 12 `` into numbers; the load does not."""
+    for name in target.whole_numbers:
+        place = target.columns.index(name)
+        if any(isinstance(row[place], str) and not re.fullmatch(r"[+-]?[0-9]+", row[place]) for row in values):
+            raise target.errors[0](f"{name} holds text that is not a whole number")
+
+
+def _in_ledger(cursor, target: DbTarget, file_name: str, chunk_no: int, digest: str) -> bool:
+    cursor.execute(f"SELECT 1 FROM {target.ledger} WHERE load_id = ? AND file_name = ? AND chunk_no = ? "
+                   "AND digest = ?", (target.load_id, file_name, chunk_no, digest))
     return cursor.fetchone() is not None
 
 
@@ -130,15 +147,18 @@ def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list
     connection = connection or Connection(target)
     result = {"file_name": file_name, "chunk_no": chunk_no, "rows": len(values),
               "committed": False, "already": False, "error": None}
+    digest = chunk_digest(values)
     try:
         conn = connection.get()
         cur = conn.cursor()
-        if _in_ledger(cur, target, file_name, chunk_no):
+        if _in_ledger(cur, target, file_name, chunk_no, digest):
             result.update(committed=True, already=True)
         else:
             cur.executemany(target.insert_sql(), values)
-            cur.execute(f"INSERT INTO {target.ledger} (load_id, file_name, chunk_no, rows) VALUES (?, ?, ?, ?)",
-                        (target.load_id, file_name, chunk_no, len(values)))
+            _check_whole_numbers(target, values)
+            cur.execute(f"INSERT INTO {target.ledger} (load_id, file_name, chunk_no, rows, digest) "
+                        "VALUES (?, ?, ?, ?, ?)",
+                        (target.load_id, file_name, chunk_no, len(values), digest))
             conn.commit()
             result["committed"] = True
     except target.errors as exc:
@@ -146,7 +166,7 @@ def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list
         if connection.conn is not None:
             try:
                 connection.conn.rollback()
-                if _in_ledger(connection.conn.cursor(), target, file_name, chunk_no):
+                if _in_ledger(connection.conn.cursor(), target, file_name, chunk_no, digest):
                     result.update(committed=True, already=True, error=None)
             except target.errors:
                 pass
@@ -255,5 +275,6 @@ def chunked_load(rows: DataFrame, target: DbTarget, value_columns: list[str], wo
         reject_dir = f"{work_path}/rejects"
         # One folder per load; chunks spread over tasks, every part file has a header.
         (rejects.drop("error").repartition(key, "chunk_no").write.mode("errorifexists")
-         .partitionBy(key).option("header", "true").option("escape", '"').csv(reject_dir))
+         .partitionBy(key).option("header", "true").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(reject_dir))
     return LoadResult(chunks=chunks, rows=out_rows, rejects=rejects, reject_dir=reject_dir)

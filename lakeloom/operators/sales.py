@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.ranking import with_position
+from lakeloom.session import shared_dir
 
 
 def _sum0(c: str) -> Column:
@@ -102,10 +103,11 @@ def revenue_by_product_and_store(rows: DataFrame) -> DataFrame:
 def sales_report(rows: DataFrame) -> DataFrame:
     """The three reports stacked as ``(report, key, value, position)``.
 
-    Product and store sums come from one grouping-sets pass, cached (one row per
-    key) while the three rankings are numbered.
+    Product and store sums come from one grouping-sets pass, checkpointed (one row
+    per key) for the three rankings.
     """
-    totals = key_totals(rows).cache()
+    shared_dir(rows.sparkSession)  # names the folder that checkpoint() writes to
+    totals = key_totals(rows).checkpoint()
     products, stores = split_totals(totals)
     qty = with_position(
         products.select(F.lit("quantity_by_product").alias("report"), F.col("product").alias("key"),

@@ -37,8 +37,9 @@ def selected_by_name(name: Column, token: str) -> Column:
 
 
 # One CSV field per match: a quoted field (doubled quotes inside) or a run of non-commas,
-# starting at the line start or right after a comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# starting at the line start or right after a comma. The possessive parts keep the matcher's
+# stack flat, however long a quoted field is.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _unquote(field: Column) -> Column:

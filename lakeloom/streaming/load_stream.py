@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.operators.bulk_load import DbTarget, chunked_load
-from lakeloom.streaming.sales_stream import one_run_per_batch
+from lakeloom.streaming.sales_stream import ANY_AGE, finished_runs, mark_finished, one_run_per_batch
 
 LOAD_ROWS_SCHEMA = ("file_name string, row_no bigint, coluna_1 string, coluna_2 string, "
                     "coluna_3 string, cpf string")
@@ -30,7 +30,8 @@ def start_load_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
                       value_columns: list[str], reject_columns: list[str],
                       available_now: bool = True) -> StreamingQuery:
     """Start the loading stream; ``clean`` turns raw landed rows into the rows sent."""
-    rows = spark.readStream.schema(LOAD_ROWS_SCHEMA).option("recursiveFileLookup", "true").parquet(landing_dir)
+    rows = spark.readStream.schema(LOAD_ROWS_SCHEMA).option("recursiveFileLookup", "true").option(
+        "maxFileAge", ANY_AGE).parquet(landing_dir)
 
     run = uuid.uuid4().hex
 
@@ -41,6 +42,7 @@ def start_load_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
                               reject_columns=reject_columns)
         outcome = result.rows.select("file_name", "row_no", "chunk_no", "loaded")
         outcome.write.parquet(f"{out_dir}/outcome/batch_id={batch_id}/run={run}")
+        mark_finished(spark, out_dir, batch_id, run)
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -48,7 +50,7 @@ def start_load_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
 
 
 def load_outcome(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-row outcome of every batch loaded so far (one run per batch)."""
+    """Per-row outcome of every batch loaded so far (one finished run per batch)."""
     outcome = spark.read.schema("file_name string, row_no bigint, chunk_no int, loaded boolean, batch_id bigint, "
                                 "run string").parquet(f"{out_dir}/outcome")
-    return one_run_per_batch(outcome).drop("batch_id", "run")
+    return one_run_per_batch(outcome, finished_runs(spark, out_dir)).drop("batch_id", "run")

@@ -137,3 +137,18 @@ def test_target_rejects_impossible_dates(scratch):
                      ("2024-13-01", False), ("05/03/2024", False), (None, True)]:
         result = load_one_chunk(target, "f", hash(text) % 1000, [(text, "x", "1")])
         assert result["committed"] is ok, text
+
+
+def test_new_rows_under_a_loaded_name_are_inserted(spark, scratch):
+    target = sqlite_target(f"{scratch}/again.db")
+    first = [("2024-01-01", "a", "1"), ("2024-01-02", "b", "2")]
+    for rows, already in ((first, False), (first[::-1], True), ([("2024-01-03", "c", "3")], False)):
+        result = load_one_chunk(target, "f.csv", 1, rows)
+        assert result["committed"] and result["already"] == already
+    assert sqlite3.connect(f"{scratch}/again.db").execute("SELECT count(*) FROM TBL_EXEMPLO").fetchone() == (3,)
+
+
+def test_only_plain_whole_numbers_are_loaded(spark, scratch):
+    target = sqlite_target(f"{scratch}/whole.db")
+    for text, fine in (("12", True), ("12.0", False), (" 12 ", False), ("1e3", False), ("-7", True), ("12\n", False)):
+        assert load_one_chunk(target, text, 1, [("2024-01-01", "a", text)])["committed"] == fine

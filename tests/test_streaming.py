@@ -1,5 +1,8 @@
 """Streams over a landing folder: restarts count every file once and match the batch jobs."""
 
+import glob
+import os
+import time
 import sqlite3
 
 from pyspark.sql import functions as F
@@ -49,3 +52,21 @@ def test_load_stream_loads_each_file_once(spark, scratch):
     con = sqlite3.connect(f"{scratch}/t.db")
     assert con.execute("SELECT count(*) FROM TBL_EXEMPLO").fetchone()[0] == 150
     con.close()
+
+
+def test_late_files_count_and_unfinished_runs_do_not(spark, scratch):
+    from lakeloom.streaming import sales_stream as stream
+
+    header = "Produto,Loja,Quantidade Vendida,Preco Unitario"
+    for name, product in (("new", "A"), ("old", "B")):
+        spark.createDataFrame([(f"Vendas {name}.csv", 1, header), (f"Vendas {name}.csv", 2, f"{product},L,2,1.00")],
+                              stream.LINES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{name}")
+    for path in glob.glob(f"{scratch}/in/old/*.parquet"):
+        os.utime(path, (time.time() - 10 * 86400,) * 2)
+    # What a stopped run left behind for the first batch, with a run id that sorts first.
+    spark.createDataFrame([("quantity_by_product", "Z", 1)], "report string, key string, value int").selectExpr(
+        "report", "key", "cast(value as decimal(38,2)) value").write.parquet(f"{scratch}/out/current/batch_id=0/run=0")
+    for _ in range(2):
+        stream.start_sales_report_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    report = stream.current_report(spark, f"{scratch}/out").where("report = 'quantity_by_product'")
+    assert {row.key for row in report.collect()} == {"A", "B"}
