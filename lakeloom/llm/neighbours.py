@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 12_000  # the most rows that the partitions are learned from
+SAMPLE_ROWS = 10_000  # the most rows that the partitions are learned from
 ROWS_PER_PART, MOST_PARTS = 2_000, 256
 GRAPH_NEIGHBOURS = 16
 COVERAGE = 0.95  # share of the sample's neighbours that the probed parts must hold
@@ -43,10 +43,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """Each row's ``count`` nearest other rows by inner product."""
     found = []
-    for at in range(0, len(vectors), 1000):
-        scores = vectors[at:at + 1000] @ vectors.T
+    for at in range(0, len(vectors), 200):
+        scores = vectors[at:at + 200] @ vectors.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count].astype(np.int32))
     return np.concatenate(found)
 
 
