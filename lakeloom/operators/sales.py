@@ -100,6 +100,16 @@ def revenue_by_product_and_store(rows: DataFrame) -> DataFrame:
         _sum0("revenue").cast("decimal(38,2)").alias("revenue"))
 
 
+def revenue_by_store_and_month(rows: DataFrame) -> DataFrame:
+    """Revenue per store and calendar month (``yyyy-mm``) of the ``sale_date`` column.
+
+    Rows without a store or a date are left out.
+    """
+    return rows.where(F.col("store").isNotNull() & F.col("sale_date").isNotNull()).groupBy(
+        "store", F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+        _sum0("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
 def sales_report(rows: DataFrame) -> DataFrame:
     """The three reports stacked as ``(report, key, value, position)``.
 

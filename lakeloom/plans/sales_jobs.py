@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import sales
+from lakeloom.functions.dates import parse_date_multi
 from lakeloom.functions.keys import ENCODE_ERROR, surrogate_key_from_text
 from lakeloom.plans.key_jobs import ENCODED_HEX_SQL, guid_sql
 from lakeloom.session import new_shared_path, read_table
-from lakeloom.sources.sales_files import (file_inventory, sales_rows_from_lines,
+from lakeloom.sources.sales_files import (SALES_COLUMNS, file_inventory, sales_rows_from_lines,
                                           typed_sales_rows)
 
 
@@ -67,6 +68,13 @@ def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_store(_typed_rows(spark, data_dir))
 
 
+def revenue_by_store_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per store and month, from the exports that carry a sale date."""
+    lines = read_table(spark, data_dir, "sales_dated_lines")
+    rows = typed_sales_rows(sales_rows_from_lines(lines, columns={**SALES_COLUMNS, "Data": "data"}))
+    return sales.revenue_by_store_and_month(rows.withColumn("sale_date", parse_date_multi(F.col("data"))))
+
+
 def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ordered by revenue, highest first, rows in position order."""
     return sales.revenue_by_product(_typed_rows(spark, data_dir)).orderBy("position")
