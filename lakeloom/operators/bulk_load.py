@@ -17,8 +17,8 @@ The load works the way a careful batch loader does, as a Spark job:
 Every pass is written to the shared folder before the next one reads it, so no
 database call is repeated by a recomputation. A *ledger* table in the target
 records each committed chunk, with a digest of its rows, inside the same transaction
-as the rows; a chunk found in the ledger with the same rows is reported as committed and not inserted again. That makes
-task retries, lost executors and restarts of a stopped job safe: the target holds
+as the rows; a chunk found in the ledger with the same rows is reported as committed
+and not inserted again. That makes task retries, lost executors and restarts of a stopped job safe: the target holds
 the rows of each committed chunk exactly once.
 """
 
@@ -28,11 +28,12 @@ import functools
 import hashlib
 import re
 import sqlite3
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.chunks import DEFAULT_CHUNK_SIZE, assign_chunks
@@ -48,7 +49,10 @@ class DbTarget:
     ``connect`` must be picklable (a module-level function or ``functools.partial``)
     because it runs on the executors; statements use ``?`` parameters (sqlite, ODBC).
     ``max_writers`` caps how many tasks write at once (``None``: one per shuffle
-    partition); a single-writer database such as sqlite works best with 1.
+    partition); a single-writer database such as one sqlite file works best with 1.
+    With ``files`` set, the table is spread over that many databases and ``connect`` takes the
+    number of one: every chunk belongs to one of them and each has its own writer.
+    ``run_id`` names a load run in the ledger; chunks committed by other runs are ``already`` there.
     """
     connect: Callable[[], object]
     table: str
@@ -57,6 +61,8 @@ class DbTarget:
     load_id: str = "default"
     errors: tuple[type, ...] = field(default=(Exception,))
     max_writers: int | None = None
+    files: int | None = None
+    run_id: str = ""
     whole_numbers: tuple[str, ...] = ()  # columns whose texts must be plain whole numbers
 
     def insert_sql(self) -> str:
@@ -65,22 +71,14 @@ class DbTarget:
         return f"INSERT INTO {self.table} ({cols}) VALUES ({marks})"
 
 
-def connect_sqlite(path: str) -> sqlite3.Connection:
-    """Open a sqlite target: write transactions start immediately, commits skip fsync (WAL)."""
-    conn = sqlite3.connect(path, timeout=120, isolation_level="IMMEDIATE")
-    conn.execute("PRAGMA synchronous=NORMAL")
-    return conn
+def connect_sqlite(path: str, file_no: int | None = None) -> sqlite3.Connection:
+    """Open a sqlite file, or file ``file_no`` of a folder; write transactions start immediately."""
+    name = path if file_no is None else f"{path}/part-{file_no:05d}.db"
+    return sqlite3.connect(name, timeout=120, isolation_level="IMMEDIATE")
 
 
-def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default") -> DbTarget:
-    """A sqlite file target with the loader's table (COLUNA_1 date, COLUNA_2 text,
-    COLUNA_3 bigint not null) and its ledger, created if missing.
-
-    COLUNA_1 accepts only ``yyyy-mm-dd`` dates and COLUNA_3 only integers, so a row
-    holding other text violates a constraint and fails its chunk.
-    """
+def _create_sqlite_tables(path: str, table: str) -> None:
     con = sqlite3.connect(path, timeout=120)
-    con.execute("PRAGMA journal_mode=WAL")
     with con:
         con.execute(
             f"CREATE TABLE IF NOT EXISTS {table} ("
@@ -89,11 +87,45 @@ def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default
             "COLUNA_2 TEXT, "
             "COLUNA_3 INTEGER NOT NULL CHECK (typeof(COLUNA_3) = 'integer'))")
         con.execute("CREATE TABLE IF NOT EXISTS load_ledger (load_id TEXT, file_name TEXT, chunk_no INTEGER, "
-                    "rows INTEGER, digest TEXT, PRIMARY KEY (load_id, file_name, chunk_no, digest))")
+                    "rows INTEGER, digest TEXT, run_id TEXT, PRIMARY KEY (load_id, file_name, chunk_no, digest))")
     con.close()
+
+
+def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default",
+                  files: int | None = None) -> DbTarget:
+    """A sqlite target with the loader's table (COLUNA_1 date, COLUNA_2 text,
+    COLUNA_3 bigint not null) and its ledger, created if missing.
+
+    COLUNA_1 accepts only ``yyyy-mm-dd`` dates and COLUNA_3 only integers, so a row
+    holding other text violates a constraint and fails its chunk. One sqlite file takes one
+    writer; with ``files``, ``path`` is a folder of that many files, written side by side.
+    """
+    for file_path in [path] if files is None else [f"{path}/part-{i:05d}.db" for i in range(files)]:
+        _create_sqlite_tables(file_path, table)
     return DbTarget(connect=functools.partial(connect_sqlite, path),
                     table=table, columns=("COLUNA_1", "COLUNA_2", "COLUNA_3"), load_id=load_id,
-                    errors=(sqlite3.Error,), max_writers=1, whole_numbers=("COLUNA_3",))
+                    errors=(sqlite3.Error,), max_writers=1, files=files, whole_numbers=("COLUNA_3",))
+
+
+def read_target(spark: SparkSession, target: DbTarget) -> DataFrame:
+    """The target table's rows, every column as text; one task reads each of its files."""
+    files = target.files or 1
+
+    def read(batches):
+        for pdf in batches:
+            for file_no in pdf["id"]:
+                conn = target.connect() if target.files is None else target.connect(int(file_no))
+                try:
+                    cursor = conn.cursor()
+                    cursor.execute(f"SELECT {', '.join(target.columns)} FROM {target.table}")
+                    while rows := cursor.fetchmany(10_000):
+                        yield pd.DataFrame([[None if v is None else str(v) for v in row] for row in rows],
+                                           columns=list(target.columns))
+                finally:
+                    conn.close()
+
+    return spark.range(0, files, numPartitions=files).mapInPandas(
+        read, ", ".join(f"{c} string" for c in target.columns))
 
 
 def chunk_digest(values: list) -> str:
@@ -110,23 +142,32 @@ def _check_whole_numbers(target: DbTarget, values: list) -> None:
             raise target.errors[0](f"{name} holds text that is not a whole number")
 
 
-def _in_ledger(cursor, target: DbTarget, file_name: str, chunk_no: int, digest: str) -> bool:
-    cursor.execute(f"SELECT 1 FROM {target.ledger} WHERE load_id = ? AND file_name = ? AND chunk_no = ? "
+def _ledger_entry(cursor, target: DbTarget, file_name: str, chunk_no: int, digest: str) -> dict | None:
+    """What a chunk's result says when the ledger holds it, else None."""
+    cursor.execute(f"SELECT run_id FROM {target.ledger} WHERE load_id = ? AND file_name = ? AND chunk_no = ? "
                    "AND digest = ?", (target.load_id, file_name, chunk_no, digest))
-    return cursor.fetchone() is not None
+    found = cursor.fetchone()
+    return None if found is None else {
+        "committed": True, "already": not target.run_id or found[0] != target.run_id, "error": None}
 
 
 class Connection:
     """One task's connection to the target, opened on first use and dropped after an error."""
 
     def __init__(self, target: DbTarget):
-        self.target, self.conn = target, None
+        self.target, self.conn, self.file_no = target, None, 0
 
     def get(self):
         if self.conn is None:
-            self.conn = self.target.connect()
+            self.conn = self.target.connect() if self.target.files is None else self.target.connect(self.file_no)
         return self.conn
 
+    def use_file(self, file_no: int) -> None:
+        """Turn to the database that holds the next chunk."""
+        if file_no != self.file_no:
+            self.drop()
+            self.file_no = file_no
+
     def drop(self) -> None:
         if self.conn is not None:
             try:
@@ -151,14 +192,15 @@ def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list
     try:
         conn = connection.get()
         cur = conn.cursor()
-        if _in_ledger(cur, target, file_name, chunk_no, digest):
-            result.update(committed=True, already=True)
+        known = _ledger_entry(cur, target, file_name, chunk_no, digest)
+        if known:
+            result.update(known)
         else:
             cur.executemany(target.insert_sql(), values)
             _check_whole_numbers(target, values)
-            cur.execute(f"INSERT INTO {target.ledger} (load_id, file_name, chunk_no, rows, digest) "
-                        "VALUES (?, ?, ?, ?, ?)",
-                        (target.load_id, file_name, chunk_no, len(values), digest))
+            cur.execute(f"INSERT INTO {target.ledger} (load_id, file_name, chunk_no, rows, digest, run_id) "
+                        "VALUES (?, ?, ?, ?, ?, ?)",
+                        (target.load_id, file_name, chunk_no, len(values), digest, target.run_id))
             conn.commit()
             result["committed"] = True
     except target.errors as exc:
@@ -166,8 +208,7 @@ def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list
         if connection.conn is not None:
             try:
                 connection.conn.rollback()
-                if _in_ledger(connection.conn.cursor(), target, file_name, chunk_no, digest):
-                    result.update(committed=True, already=True, error=None)
+                result.update(_ledger_entry(connection.conn.cursor(), target, file_name, chunk_no, digest) or {})
             except target.errors:
                 pass
         connection.drop()
@@ -195,12 +236,13 @@ def _partition_loader(target: DbTarget, value_columns: list[str], key: str):
         try:
             for pdf in batches:
                 results = []
-                ids = zip(pdf[key].tolist(), pdf["chunk_no"].tolist())
+                ids = zip(pdf[key].tolist(), pdf["chunk_no"].tolist(), pdf["_file_no"].tolist())
                 for chunk_id, record in zip(ids, records(pdf)):
                     if chunk_id != current:
                         if current is not None:
                             results.append(load_one_chunk(target, current[0], int(current[1]), rows, connection))
                         current, rows = chunk_id, []
+                        connection.use_file(int(chunk_id[2]))
                     rows.append(record)
                 if results:
                     yield pd.DataFrame(results, columns=RESULT_COLUMNS)
@@ -216,19 +258,23 @@ def load_pass(chunked: DataFrame, target: DbTarget, value_columns: list[str],
               key: str = "file_name", order: str = "row_no") -> DataFrame:
     """One load pass: one result row per chunk (lazy; write it before reading twice).
 
-    Chunks are hash-partitioned over at most ``target.max_writers`` tasks and sorted,
-    so each task sends its chunks one after another over one connection.
+    Chunks are hash-partitioned over at most ``target.max_writers`` tasks, or one for each of
+    the target's files, and sorted, so each task sends its chunks one after another over one
+    connection. A chunk's file depends only on its load and number, in every pass and run.
     """
-    needed = chunked.select(key, "chunk_no", order, *value_columns)
-    writers = target.max_writers or int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = needed.repartition(writers, key, "chunk_no").sortWithinPartitions(key, "chunk_no", order)
+    writers = target.files or target.max_writers or int(
+        chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk = [F.col(key), F.col("chunk_no").cast("int")]
+    file_no = F.pmod(F.hash(*chunk), F.lit(target.files or 1))
+    needed = chunked.select(key, "chunk_no", order, *value_columns, file_no.alias("_file_no"))
+    ordered = needed.repartition(writers, *chunk).sortWithinPartitions("_file_no", key, "chunk_no", order)
     return ordered.mapInPandas(_partition_loader(target, value_columns, key), CHUNK_RESULT_SCHEMA)
 
 
 @dataclass
 class LoadResult:
     """Materialised outcome of a chunked load."""
-    chunks: DataFrame       # file_name, chunk_no, rows, committed_first, retried, retry_committed, committed, error
+    chunks: DataFrame       # file_name, chunk_no, rows, already (by an earlier run), committed_first, retried, retry_committed, committed, error
     rows: DataFrame         # every input row with chunk_no, chunk_rows and loaded
     rejects: DataFrame      # rows of chunks that failed twice, with error
     reject_dir: str | None  # CSV data set of the rejects, partitioned by load; None when nothing failed
@@ -248,6 +294,7 @@ def chunked_load(rows: DataFrame, target: DbTarget, value_columns: list[str], wo
     ``reject_columns`` are written to the reject files (default: every input column).
     All intermediates go under ``work_path`` (a fresh folder in shared storage).
     """
+    target = replace(target, run_id=target.run_id or uuid.uuid4().hex)
     chunked = _materialise(assign_chunks(rows, key, order, chunk_size), f"{work_path}/chunked")
     first = _materialise(load_pass(chunked, target, value_columns, key, order), f"{work_path}/pass1")
     failed = first.where(~F.col("committed")).select(key, "chunk_no")
@@ -258,6 +305,7 @@ def chunked_load(rows: DataFrame, target: DbTarget, value_columns: list[str], wo
         second = first.limit(0)
     chunks = first.alias("a").join(second.alias("b"), [key, "chunk_no"], "left").select(
         key, "chunk_no", F.col("a.rows").alias("rows"),
+        F.col("a.already").alias("already"),
         F.col("a.committed").alias("committed_first"),
         F.col("b.chunk_no").isNotNull().alias("retried"),
         F.col("b.committed").alias("retry_committed"),

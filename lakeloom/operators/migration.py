@@ -76,17 +76,23 @@ def ingest_type(column_type: Column, type_map: dict[str, str] | None = None) ->
     return _map_lookup(type_map or INGEST_TYPE_MAP, column_type)
 
 
-def ingest_expr(column_name: Column, spark_type: Column) -> Column:
-    """Select expression of one source column; first matching rule wins, null drops it."""
-    return (F.when(spark_type.isin("int", "bigint"), column_name)
-            .when(spark_type == "varbinary", F.concat(F.lit("'' as "), column_name))
+def ingest_expr(column_name: Column, spark_type: Column, cast: str = "cast",
+                written_name: Column | None = None) -> Column:
+    """Select expression of one source column; first matching rule wins, null drops it.
+
+    ``cast`` is the SQL function that converts values and ``written_name`` the column's name
+    as it stands in the expression (default: unquoted).
+    """
+    written = column_name if written_name is None else written_name
+    return (F.when(spark_type.isin("int", "bigint"), written)
+            .when(spark_type == "varbinary", F.concat(F.lit("'' as "), written))
             .when(column_name == ORIGIN_COLUMN, F.lit(f"'{ORIGIN_VALUE}' as {ORIGIN_COLUMN}"))
             .when((column_name == LOAD_DATE_COLUMN) & (spark_type == "string"),
-                  F.lit(f"cast({SYNC_COLUMN} as string) as {LOAD_DATE_COLUMN}"))
+                  F.lit(f"{cast}({SYNC_COLUMN} as string) as {LOAD_DATE_COLUMN}"))
             .when((column_name == LOAD_DATE_COLUMN) & (spark_type == "timestamp"),
                   F.lit(f"{SYNC_COLUMN} as {LOAD_DATE_COLUMN}"))
-            .otherwise(F.concat(F.lit("cast("), column_name, F.lit(" as "), spark_type,
-                                F.lit(") as "), column_name)))
+            .otherwise(F.concat(F.lit(f"{cast}("), written, F.lit(" as "), spark_type,
+                                F.lit(") as "), written)))
 
 
 def task_name(table_name: Column) -> Column:
@@ -144,43 +150,45 @@ def type_coverage(catalog: DataFrame, type_map: dict[str, str] | None = None) ->
              "rows", "tables")
 
 
-def ingest_columns(rules: list[dict], raw_columns: list[str]) -> list[Column]:
-    """Typed columns for a raw table from one table's catalogue rules (ordinal order).
+def ingest_columns(catalog: DataFrame, type_map: dict[str, str] | None = None) -> DataFrame:
+    """The written columns of every table: name, type and an expression that never fails.
 
-    Mirrors the generated select list but with ``try_cast``: text that does not
-    convert becomes null instead of failing the load. ``rules`` are the table's
-    catalogue rows with ``column_name`` and ``spark_type``.
+    ``expr`` is the select-list expression with ``try_cast`` and quoted names, so text that
+    does not convert becomes null. Repeated catalogue rows give one column; columns without
+    an expression are left out. Constants are strings.
     """
-    present = {c.lower() for c in raw_columns}
-    out = []
-    for rule in rules:
-        name, spark_type = rule["column_name"], rule["spark_type"]
-        if spark_type in ("int", "bigint"):
-            out.append(F.col(name).try_cast(spark_type).alias(name))
-        elif spark_type == "varbinary":
-            out.append(F.lit("").alias(name))
-        elif name == ORIGIN_COLUMN:
-            out.append(F.lit(ORIGIN_VALUE).alias(ORIGIN_COLUMN))
-        elif name == LOAD_DATE_COLUMN and spark_type == "string":
-            out.append(F.col(SYNC_COLUMN).cast("string").alias(LOAD_DATE_COLUMN))
-        elif name == LOAD_DATE_COLUMN and spark_type == "timestamp":
-            out.append(F.col(SYNC_COLUMN).alias(LOAD_DATE_COLUMN))
-        elif spark_type is not None and name.lower() in present:
-            out.append(F.col(name).try_cast(spark_type).alias(name))
-    return out
+    name = F.col("column_name")
+    typed = catalog.withColumn("spark_type", ingest_type(F.col("column_type"), type_map))
+    ruled = typed.withColumn("expr", ingest_expr(name, F.col("spark_type"), "try_cast", back_quote(name)))
+    return ruled.where(F.col("expr").isNotNull()).select(
+        "table_name", "ordinal", "column_name",
+        F.coalesce("spark_type", F.lit("string")).alias("spark_type"), "expr").distinct()
 
 
 def apply_select_list(raw: DataFrame, catalog: DataFrame, table_name: str,
                       type_map: dict[str, str] | None = None) -> DataFrame:
-    """Apply one catalogue table's rules to its raw table.
+    """Apply one catalogue table's select list to its raw table, each column in its mapped type.
 
     Only the table's column rules (schema metadata, one row per column) are brought
     to the driver; the data itself stays in the executors.
     """
-    ruled = with_ingest_rules(catalog.where(F.col("table_name") == table_name), type_map)
-    rules = [r.asDict() for r in ruled.select("ordinal", "column_name", "spark_type")
-             .dropDuplicates(["ordinal", "column_name", "spark_type"]).orderBy("ordinal").collect()]
-    return raw.select(*ingest_columns(rules, raw.columns))
+    rules = ingest_columns(catalog.where(F.col("table_name") == table_name), type_map)
+    return raw.select(*[F.expr(r["expr"]).try_cast(r["spark_type"]).alias(r["column_name"])
+                        for r in rules.orderBy("ordinal").collect()])
+
+
+def catalog_drift(kept_by_hand: DataFrame, source: DataFrame) -> DataFrame:
+    """Entries ``(table_name, column_name, column_type)`` found in one catalogue only.
+
+    ``side`` is ``workbook`` or ``catalog``. Texts compare exactly, null types equal each
+    other, and a changed type gives a row on either side.
+    """
+    entry = ["table_name", "column_name", "column_type"]
+    both = kept_by_hand.select(*entry, F.lit(1).alias("side")).unionByName(
+        source.select(*entry, F.lit(2).alias("side")))
+    return both.groupBy(*entry).agg(F.min("side").alias("first"), F.max("side").alias("last")).where(
+        F.col("first") == F.col("last")).select(
+        *entry, F.when(F.col("first") == 1, "workbook").otherwise("catalog").alias("side"))
 
 
 # --- outbound ---------------------------------------------------------------------
@@ -349,3 +357,55 @@ def export_cast_columns(df: DataFrame) -> list[Column]:
             value = c.try_cast({"INT": "int", "BIGINT": "bigint", "DOUBLE": "double"}[target])
         out.append(value.alias(name))
     return out
+
+
+SQL_INT_RANGE = (-2**31, 2**31 - 1)
+SQL_TEXT_LENGTH = 8000
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def _held_by(value: Column, dtype: T.DataType, ddl_type: str) -> Column:
+    """Whether a SQL column of ``ddl_type`` takes a non-null value of Spark type ``dtype``."""
+    if ddl_type == DDL_TEXT:
+        return F.length(value.cast("string")) <= SQL_TEXT_LENGTH
+    if ddl_type == "DATE":
+        return F.lit(True) if isinstance(dtype, T.DateType) else F.trim(value.cast("string")).try_cast("date").isNotNull()
+    if isinstance(dtype, T.DateType):
+        return F.lit(False)
+    text = F.trim(value.cast("string"))
+    if ddl_type == "FLOAT":
+        return text.rlike(NUMBER_TEXT) & (F.abs(text.try_cast("double")) < float("inf"))
+    if isinstance(dtype, T.StringType):
+        whole = F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))
+    else:
+        whole = F.when(value == F.floor(value), value.try_cast("bigint"))
+    return F.coalesce(whole.between(*SQL_INT_RANGE), F.lit(False))
+
+
+def export_fidelity(df: DataFrame) -> DataFrame:
+    """What the export does to the values of each column of ``df``, in one pass.
+
+    ``filled``: values before the cast; ``emptied``: those the cast makes null; ``changed``:
+    those that stay but lose a fraction or a time of day; ``refused``: cast values that the
+    created SQL column does not take.
+    """
+    ddl_types = df.sparkSession.range(1).select(*[
+        export_ddl_type(F.lit(f.name), F.lit(f.dataType.simpleString())).alias(f"t{i}")
+        for i, f in enumerate(df.schema.fields)]).first()
+    casts = export_cast_columns(df)
+    cast_types = [f.dataType for f in df.select(*casts).schema.fields]
+    pairs = df.select(*[F.col(f"`{f.name}`").alias(f"b{i}") for i, f in enumerate(df.schema.fields)],
+                      *[c.alias(f"a{i}") for i, c in enumerate(casts)])
+    counts = []
+    for i, field in enumerate(df.schema.fields):
+        before, after = F.col(f"b{i}"), F.col(f"a{i}")
+        loses_part = (isinstance(field.dataType, (T.DecimalType, T.DoubleType)) and isinstance(cast_types[i], T.IntegerType)) \
+            or isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType))
+        changed = after.cast(field.dataType) != before if loses_part else F.lit(False)
+        counts.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.lit(ddl_types[i]).alias("ddl_type"),
+            F.count(before).alias("filled"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("emptied"),
+            F.count_if(changed).alias("changed"),
+            F.count_if(after.isNotNull() & ~_held_by(after, cast_types[i], ddl_types[i])).alias("refused")))
+    return pairs.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions import keys as K
 from lakeloom.operators.cleaning import normalize_nulls as clean_nulls
 from lakeloom.operators.partitioning import spread
-from lakeloom.session import read_table
+from lakeloom.session import new_shared_path, read_table
 
 KEY_COLUMNS = ["cpf", "nome", "nascimento"]
 RENDERED_COLUMNS = ["id_cadastro", "nome", "ativo", "saldo", "nascimento", "atualizado_em"]
@@ -71,6 +71,23 @@ def register_duplicates_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.where(F.col("rows") >= 2).select("sk", F.array_sort("ids").alias("ids"), "rows")
 
 
+def register_merge(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The customer dimension: the latest registration of every person, with its key.
+
+    Rows that share a key are one person; the newest one stays whole (ties: the highest id)
+    and ``registrations`` counts them. Rows without a key go to ``quarantine_dir`` (default: a
+    fresh folder in the shared storage), so both outputs add up to the register.
+    """
+    quarantine_dir = quarantine_dir or new_shared_path(spark, "register_quarantine")
+    reg = read_table(spark, data_dir, "cadastro")
+    keyed = reg.select(K.surrogate_key(reg, KEY_COLUMNS).alias("sk"), F.struct(*reg.columns).alias("person"))
+    has_key = F.col("sk") != K.ENCODE_ERROR
+    keyed.where(~has_key).select("person.*").write.mode("errorifexists").parquet(quarantine_dir)
+    return keyed.where(has_key).groupBy("sk").agg(
+        F.max_by("person", F.struct("person.atualizado_em", "person.id_cadastro")).alias("person"),
+        F.count(F.lit(1)).alias("registrations")).select("sk", "person.*", "registrations")
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------------
 
 _CP1252_MAP = ", ".join(f"'{sign}': {ord(byte)}" for sign, byte in zip(K.CP1252_SIGNS, K.CP1252_SIGN_BYTES))

@@ -9,18 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import coerce_timestamp as coerce_ts
 from lakeloom.functions.dates import date_or_text, parse_date_multi as parse_date
-from lakeloom.operators.bulk_load import DbTarget, LoadResult, chunked_load, sqlite_target
+from lakeloom.operators.bulk_load import DbTarget, LoadResult, chunked_load, read_target, sqlite_target
 from lakeloom.operators.chunks import assign_chunks
 from lakeloom.operators.partitioning import spread
 from lakeloom.session import new_shared_path, read_table
-from lakeloom.sources.load_files import stringify, text_scan, typed_scan, without_tokens
+from lakeloom.sources.load_files import read_text_csv, stringify, text_scan, typed_scan, without_tokens
 
 LOAD_COLUMNS = ["coluna_1", "coluna_2", "coluna_3", "cpf"]
+SENT_COLUMNS = ["coluna_1", "coluna_2", "coluna_3"]
+TARGET_FILES = 8  # databases that a load without a target of its own writes side by side
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +94,13 @@ def cleaned_typed_rows(rows: DataFrame) -> DataFrame:
 
 
 def default_target(spark: SparkSession, label: str) -> DbTarget:
-    """A fresh sqlite target in the shared folder (only for file-system shared folders)."""
+    """A fresh target of several sqlite files in the shared folder (a file system all tasks see)."""
     path = new_shared_path(spark, label)
     if "://" in path and not path.startswith("file:"):
         raise ValueError("pass a DbTarget: the shared folder is not a local file system")
     local = path.removeprefix("file:")
     os.makedirs(local, exist_ok=True)
-    return sqlite_target(f"{local}/target.db")
+    return sqlite_target(local, files=TARGET_FILES)
 
 
 def run_text_load(spark: SparkSession, data_dir: str, target: DbTarget | None = None,
@@ -107,7 +109,7 @@ def run_text_load(spark: SparkSession, data_dir: str, target: DbTarget | None =
     target = target or default_target(spark, "text_load_target")
     work_path = work_path or new_shared_path(spark, "text_load")
     rows = cleaned_text_rows(_rows(spark, data_dir))
-    return chunked_load(rows, target, ["coluna_1", "coluna_2", "coluna_3"], work_path, retry=retry,
+    return chunked_load(rows, target, SENT_COLUMNS, work_path, retry=retry,
                         reject_columns=LOAD_COLUMNS)
 
 
@@ -117,7 +119,7 @@ def run_typed_load(spark: SparkSession, data_dir: str, target: DbTarget | None =
     target = target or default_target(spark, "typed_load_target")
     work_path = work_path or new_shared_path(spark, "typed_load")
     rows = cleaned_typed_rows(_rows(spark, data_dir))
-    return chunked_load(rows, target, ["coluna_1", "coluna_2", "coluna_3"], work_path,
+    return chunked_load(rows, target, SENT_COLUMNS, work_path,
                         reject_columns=LOAD_COLUMNS)
 
 
@@ -200,6 +202,57 @@ def reject_reasons(result: LoadResult) -> DataFrame:
         F.count(F.lit(1)).alias("chunks"), F.sum("rows").cast("bigint").alias("rows"))
 
 
+def load_csv_folder(spark: SparkSession, folder: str, target: DbTarget | None = None,
+                    work_path: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Load every CSV file of a folder into the target and return the target's rows, typed.
+
+    Files have a header naming ``coluna_1`` to ``coluna_3`` and ``cpf``. They are cleaned, cut
+    into chunks in file order and loaded with one retry; rejected rows go to one CSV data set
+    per file under ``<work_path>/rejects``. Set ``multi_line`` to false for large files whose
+    fields hold no line breaks, so that several tasks read one file.
+    """
+    target = target or default_target(spark, "csv_folder_target")
+    work_path = work_path or new_shared_path(spark, "csv_folder_load")
+    rows = cleaned_text_rows(read_text_csv(spark, folder, multi_line=multi_line))
+    chunked_load(rows, target, SENT_COLUMNS, work_path, reject_columns=LOAD_COLUMNS)
+    return read_target(spark, target).select(
+        F.col("COLUNA_1").cast("date").alias("coluna_1"), F.col("COLUNA_2").alias("coluna_2"),
+        F.col("COLUNA_3").cast("bigint").alias("coluna_3"))
+
+
+def load_run_history(spark: SparkSession, data_dir: str, target: DbTarget | None = None,
+                     history_dir: str | None = None, runs: int = 2) -> DataFrame:
+    """Load every file ``runs`` times with one ledger and report what each run and pass did.
+
+    A run tries only the chunks that no earlier run committed. Each run adds its own rows to
+    the history and leaves the earlier ones alone.
+    """
+    target = target or default_target(spark, "run_history_target")
+    history_dir = history_dir or new_shared_path(spark, "load_runs")
+    for run_no in range(1, runs + 1):
+        run_passes(run_text_load(spark, data_dir, target)).write.mode("errorifexists").parquet(
+            f"{history_dir}/run_no={run_no}")
+    history = spark.read.parquet(history_dir)
+    return history.select("file_name", F.col("run_no").cast("int").alias("run_no"), "pass_no",
+                          "tried", "committed", "rejected")
+
+
+def run_passes(result: LoadResult) -> DataFrame:
+    """Chunks tried, committed and rejected by each pass of one load run, per file.
+
+    The first pass always has a row; the retry has one only when it had chunks to try.
+    """
+    def passed(pass_no: int, tried: Column, committed: Column) -> Column:
+        return F.struct(F.lit(pass_no).alias("pass_no"), F.count_if(tried).cast("int").alias("tried"),
+                        F.count_if(tried & committed).cast("int").alias("committed"),
+                        F.count_if(tried & ~committed).cast("int").alias("rejected"))
+
+    passes = result.chunks.groupBy("file_name").agg(F.array(
+        passed(1, ~F.col("already"), F.col("committed_first")),
+        passed(2, F.col("retried"), F.coalesce("retry_committed", F.lit(False)))).alias("passes"))
+    return passes.select("file_name", F.inline("passes")).where((F.col("pass_no") == 1) | (F.col("tried") > 0))
+
+
 def reconcile(result: LoadResult) -> DataFrame:
     """Per-load counts that prove nothing was lost or doubled."""
     rows = result.rows.groupBy("file_name").agg(

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators import migration as M
 from lakeloom.session import new_shared_path, read_table
+from lakeloom.sources.workbooks import first_sheet_table, sheet_rows
+
+
+# Raw tables that the spreadsheet catalogue describes.
+INGESTED_TABLES = ("file_raw_pedidos", "cadastro", "lookup_requests")
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +142,68 @@ def export_cast_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*M.export_cast_columns(table))
 
 
+def export_fidelity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of ``tbl_exemplo_pedidos`` that its export would empty, cut or see refused."""
+    return M.export_fidelity(read_table(spark, data_dir, "tbl_exemplo_pedidos"))
+
+
+def workbook_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The column catalogue kept in the first sheets of ``catalog_workbooks``.
+
+    Every workbook is parsed once, into ``<out_dir>/sheets``; those that cannot be read are
+    reported in ``<out_dir>/failures`` and add nothing.
+    """
+    out_dir = out_dir or new_shared_path(spark, "workbook_catalog")
+    files = read_table(spark, data_dir, "catalog_workbooks")
+    sheet_rows(files, formulas=False, first_sheet_only=True).write.mode("errorifexists").parquet(f"{out_dir}/sheets")
+    rows = spark.read.parquet(f"{out_dir}/sheets")
+    rows.where(F.col("error").isNotNull()).select("book", "sheet", "error").write.mode("errorifexists").parquet(
+        f"{out_dir}/failures")
+    columns = {"table_name": "string", "column_name": "string", "column_type": "string", "ordinal": "int"}
+    return first_sheet_table(rows, columns).where(F.col("table_name").isNotNull()).select(*columns)
+
+
+def workbook_catalog_to_select_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The select list of every table in the catalogue kept in spreadsheets."""
+    return M.select_lists(workbook_catalog(spark, data_dir))
+
+
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries on which the spreadsheet catalogue and the source database's differ."""
+    return M.catalog_drift(workbook_catalog(spark, data_dir), _catalog(spark, data_dir))
+
+
+def ingest_catalog_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a typed table for each raw table that the spreadsheet catalogue lists.
+
+    Tables go to ``<out_dir>/<task name in lower case>``. Returns each written column with its
+    type, the table's rows and how many of them have a value there.
+    """
+    out_dir = out_dir or new_shared_path(spark, "ingested")
+    raw_tables = {name: read_table(spark, data_dir, name) for name in INGESTED_TABLES}
+    catalog = workbook_catalog(spark, data_dir).where(F.lower("table_name").isin(*raw_tables))
+    listed = catalog.select("table_name", M.task_name(F.col("table_name")).alias("task")).distinct().collect()
+    filled = None
+    for table_name, task in sorted(listed):
+        path = f"{out_dir}/{task.lower()}"
+        M.apply_select_list(raw_tables[table_name.lower()], catalog, table_name).write.mode("errorifexists").parquet(path)
+        counts = column_counts(spark.read.parquet(path), table_name)
+        filled = counts if filled is None else filled.unionByName(counts)
+    if filled is None:
+        return spark.createDataFrame([], "table_name string, column_name string, column_type string, "
+                                         "rows bigint, filled bigint")
+    return filled
+
+
+def column_counts(table: DataFrame, table_name: str) -> DataFrame:
+    """Type, rows and non-null values of every column of a table, in one pass."""
+    counts = table.agg(F.array(*[
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("column_type"), F.count(F.lit(1)).alias("rows"),
+                 F.count(F.col(f"`{f.name}`")).alias("filled")) for f in table.schema.fields]).alias("columns"))
+    return counts.select(F.inline("columns"))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------------
 
 # Catalogue rows with their Spark type and select expression.
@@ -265,3 +332,27 @@ SELECT cd_pedido, nr_valor,
        CAST(criado AS DATE) AS criado, CASE WHEN ativo THEN 'true' WHEN NOT ativo THEN 'false' END AS ativo,
        CASE WHEN tags IS NOT NULL THEN '[' || array_to_string(tags, ', ') || ']' END AS tags
 FROM tbl_exemplo_pedidos"""
+
+
+EXPORT_FIDELITY_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN regexp_matches(dt_validade, '^\\d{4}-\\d{2}-\\d{2}$') THEN TRY_CAST(dt_validade AS DATE) END AS validade,
+         TRY_CAST(trunc(vlr_total) AS INTEGER) AS vlr
+  FROM tbl_exemplo_pedidos
+)
+SELECT 'cd_pedido' AS column_name, 'INT' AS ddl_type, count(cd_pedido) AS filled, 0 AS emptied, 0 AS changed,
+       count(*) FILTER (WHERE abs(cd_pedido) > 2147483647) AS refused FROM t
+UNION ALL SELECT 'nr_valor', 'INT', count(nr_valor), 0, 0,
+       count(*) FILTER (WHERE nr_valor IS NOT NULL AND (NOT regexp_full_match(trim(nr_valor), '[+-]?\\d+')
+                                                        OR TRY_CAST(trim(nr_valor) AS INTEGER) IS NULL)) FROM t
+UNION ALL SELECT 'dt_validade', 'DATE', count(dt_validade), count(dt_validade) - count(validade), 0, 0 FROM t
+UNION ALL SELECT 'vlr_total', 'FLOAT', count(vlr_total), count(vlr_total) - count(vlr),
+       count(*) FILTER (WHERE vlr <> vlr_total), 0 FROM t
+UNION ALL SELECT 'intervalo', 'FLOAT', count(intervalo), 0, 0,
+       count(*) FILTER (WHERE intervalo IS NOT NULL AND TRY_CAST(trim(intervalo) AS DOUBLE) IS NULL) FROM t
+UNION ALL SELECT 'peso', 'FLOAT', count(peso), 0, 0, count(*) FILTER (WHERE NOT isfinite(peso)) FROM t
+UNION ALL SELECT 'itens', 'VARCHAR(8000)', count(itens), 0, 0, 0 FROM t
+UNION ALL SELECT 'criado', 'DATE', count(criado), 0, count(*) FILTER (WHERE criado <> date_trunc('day', criado)), 0 FROM t
+UNION ALL SELECT 'ativo', 'VARCHAR(8000)', count(ativo), 0, 0, 0 FROM t
+UNION ALL SELECT 'tags', 'VARCHAR(8000)', count(tags), 0, 0,
+       count(*) FILTER (WHERE length('[' || array_to_string(tags, ', ') || ']') > 8000) FROM t"""

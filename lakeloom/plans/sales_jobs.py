@@ -68,11 +68,36 @@ def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_store(_typed_rows(spark, data_dir))
 
 
-def revenue_by_store_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per store and month, from the exports that carry a sale date."""
+def _dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "sales_dated_lines")
     rows = typed_sales_rows(sales_rows_from_lines(lines, columns={**SALES_COLUMNS, "Data": "data"}))
-    return sales.revenue_by_store_and_month(rows.withColumn("sale_date", parse_date_multi(F.col("data"))))
+    return rows.withColumn("sale_date", parse_date_multi(F.col("data")))
+
+
+def revenue_by_store_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per store and month, from the exports that carry a sale date."""
+    return sales.revenue_by_store_and_month(_dated_rows(spark, data_dir))
+
+
+def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The sales fact table: one row per complete line of the dated exports.
+
+    Products and stores are named by their surrogate keys. Lines without a date, product,
+    store, quantity or price go to ``<out_dir>/quarantine``; the facts go to
+    ``<out_dir>/facts``, and both add up to the data lines.
+    """
+    out_dir = out_dir or new_shared_path(spark, "sales_facts")
+    rows = _dated_rows(spark, data_dir)
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in
+                                        ("sale_date", "product", "store", "quantity", "unit_price")]))
+    rows.withColumn("missing", missing).where(F.size("missing") > 0).write.mode("errorifexists").parquet(
+        f"{out_dir}/quarantine")
+    rows.where(F.size(missing) == 0).select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "sale_date",
+        surrogate_key_from_text(F.col("product")).alias("product_sk"),
+        surrogate_key_from_text(F.col("store")).alias("store_sk"), "quantity", "revenue",
+    ).write.mode("errorifexists").parquet(f"{out_dir}/facts")
+    return spark.read.parquet(f"{out_dir}/facts")
 
 
 def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:

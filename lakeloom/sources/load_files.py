@@ -64,15 +64,22 @@ def typed_scan(rows: DataFrame, pinned: list[str], infer: list[str], key: str =
     return out
 
 
-def read_text_csv(spark: SparkSession, path: str, tokens: list[str] | None = None) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, tokens: list[str] | None = None,
+                  multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header, every column as text, tokens as nulls.
 
-    Adds ``file_name``. Spaces are kept; standard quoting with doubled quotes.
+    Adds ``file_name`` and ``row_no``, which rises in file order but has gaps. Spaces are kept;
+    standard quoting with doubled quotes. All files must have the same header, or the read
+    fails. With ``multi_line``, quoted fields may hold line breaks and one task reads a file.
     """
-    df = (spark.read.option("header", "true").option("inferSchema", "false")
+    df = (spark.read.option("header", "true").option("inferSchema", "false").option("enforceSchema", "false")
           .option("escape", '"').option("nullValue", "\u0000never\u0000").option("emptyValue", "")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
+          .option("multiLine", multi_line).csv(path))
     data_cols = df.columns
-    df = df.withColumn("file_name", F.col("_metadata.file_name"))
-    return text_scan(df, data_cols, tokens).select("file_name", *data_cols)
+    # A row's number within its task is below the task's bytes, so adding the start of its
+    # file block keeps the order across the blocks of a file.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    df = df.select(F.col("_metadata.file_name").alias("file_name"),
+                   (F.col("_metadata.file_block_start") + row_in_task).alias("row_no"), *data_cols)
+    return text_scan(df, data_cols, tokens)

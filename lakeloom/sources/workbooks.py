@@ -353,15 +353,17 @@ def table_from_first_sheet(files: DataFrame) -> DataFrame:
         "value", "error")
 
 
-def first_sheet_table(files: DataFrame, columns: dict[str, str]) -> DataFrame:
+def first_sheet_table(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """First sheets of workbooks sharing a layout, as one typed wide table.
 
+    ``rows`` come from :func:`sheet_rows` with ``first_sheet_only``, best written to a table
+    first: they are used twice, for the headers and for the data.
     ``columns`` maps header names to Spark types; each data row's cells are picked
     by the position of that name in its own sheet's header (so books may order the
     columns differently) and cast with ``try_cast``; a missing column is null.
     Adds ``path`` and ``row_no``. Unreadable books contribute no rows.
     """
-    rows = sheet_rows(files, formulas=False, first_sheet_only=True).where(F.col("error").isNull())
+    rows = rows.where(F.col("error").isNull())
     header = rows.where(F.col("row_no") == 1).select(F.col("book").alias("h_book"), F.col("cells").alias("header"))
     data = rows.where(F.col("row_no") > 1)
     joined = data.join(header, data.book == header.h_book)

@@ -40,6 +40,7 @@ CASES = [
     (migration_jobs.export_ddl_sql, migration_jobs.EXPORT_DDL_SQL_SQL),
     (migration_jobs.export_report, migration_jobs.EXPORT_REPORT_SQL),
     (migration_jobs.export_cast_apply, migration_jobs.EXPORT_CAST_APPLY_SQL),
+    (migration_jobs.export_fidelity_report, migration_jobs.EXPORT_FIDELITY_SQL),
     (load_jobs.project_columns, load_jobs.PROJECT_COLUMNS_SQL),
     (load_jobs.csv_text_scan, load_jobs.CSV_TEXT_SCAN_SQL),
     (load_jobs.csv_typed_scan, load_jobs.CSV_TYPED_SCAN_SQL),

@@ -103,8 +103,9 @@ def test_catalogue_read_from_a_workbook_feeds_the_select_lists(spark):
                      ["table_name", "column_name", "column_type", "ordinal", "FILE_RAW_PEDIDOS", "ID", "bigint",
                       "NOME", "nvarchar"])
     files = spark.createDataFrame([("/in/catalog.xlsx", book)], "path string, content binary")
-    catalog = X.first_sheet_table(files, {"table_name": "string", "column_name": "string",
-                                          "column_type": "string", "ordinal": "int"})
+    rows = X.sheet_rows(files, formulas=False, first_sheet_only=True)
+    catalog = X.first_sheet_table(rows, {"table_name": "string", "column_name": "string",
+                                         "column_type": "string", "ordinal": "int"})
     assert catalog.count() == 2
     lists = {r["table_name"]: r["select_list"] for r in select_lists(catalog).collect()}
     assert lists == {"FILE_RAW_PEDIDOS": "ID, cast(NOME as string) as NOME"}
