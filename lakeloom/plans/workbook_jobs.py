@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.partitioning import spread
@@ -29,12 +29,23 @@ def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.sheet_inventory(_files(spark, data_dir)).select("path", "sheet", "sheet_no", "rows", "columns", "ok")
 
 
-def csv_lines(files: DataFrame) -> DataFrame:
+def csv_name(book: Column, sheet: Column) -> Column:
+    """``<book>-<sheet>.csv``."""
+    return F.concat(X.book_name(book), F.lit("-"), sheet, F.lit(".csv"))
+
+
+def csv_lines(rows: DataFrame) -> DataFrame:
     """``(path, sheet, csv_name, line_no, line)`` for every row of every readable sheet."""
-    rows = X.sheet_rows(files, formulas=True).where(F.col("error").isNull())
-    name = F.concat(X.book_name(F.col("book")), F.lit("-"), F.col("sheet"), F.lit(".csv"))
-    return rows.select(F.col("book").alias("path"), "sheet", name.alias("csv_name"),
-                       F.col("row_no").alias("line_no"), X.csv_line(F.col("cells")).alias("line"))
+    return rows.where(F.col("error").isNull() & (F.col("row_no") > 0)).select(
+        F.col("book").alias("path"), "sheet", csv_name(F.col("book"), F.col("sheet")).alias("csv_name"),
+        F.col("row_no").alias("line_no"), X.csv_line(F.col("cells")).alias("line"))
+
+
+def parsed_once(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Every sheet row of every workbook, written to ``<out_dir>/rows`` and read from there."""
+    X.sheet_rows(_files(spark, data_dir), formulas=True, mark_empty=True).write.mode("errorifexists").parquet(
+        f"{out_dir}/rows")
+    return spark.read.parquet(f"{out_dir}/rows")
 
 
 def write_csv_files(lines: DataFrame, out_dir: str) -> None:
@@ -49,9 +60,9 @@ def write_csv_files(lines: DataFrame, out_dir: str) -> None:
      .option("lineSep", "\r\n").text(out_dir))
 
 
-def failures(files: DataFrame) -> DataFrame:
+def failures(rows: DataFrame) -> DataFrame:
     """Sheets and books that could not be read, with their error."""
-    return X.sheet_inventory(files).where(~F.col("ok")).select("path", "sheet", "sheet_no", "error")
+    return rows.where(F.col("error").isNotNull()).select(F.col("book").alias("path"), "sheet", "sheet_no", "error")
 
 
 def xlsx_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,22 +71,18 @@ def xlsx_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Sheets and books that cannot be read are reported in ``<out_dir>/failures``.
     """
     out_dir = out_dir or new_shared_path(spark, "xlsx_csv")
-    files = _files(spark, data_dir)
-    staged = f"{out_dir}/lines"
-    csv_lines(files).write.mode("errorifexists").parquet(staged)
-    written = spark.read.parquet(staged)
-    write_csv_files(written, f"{out_dir}/csv")
-    failures(files).write.mode("errorifexists").parquet(f"{out_dir}/failures")
-    return written.select("csv_name", "line_no", "line")
+    rows = parsed_once(spark, data_dir, out_dir)
+    write_csv_files(csv_lines(rows), f"{out_dir}/csv")
+    failures(rows).write.mode("errorifexists").parquet(f"{out_dir}/failures")
+    return csv_lines(rows).select("csv_name", "line_no", "line")
 
 
 def workbook_folder_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every sheet to CSV and report each sheet's line count or error."""
     out_dir = out_dir or new_shared_path(spark, "workbook_csv")
-    files = _files(spark, data_dir)
-    write_csv_files(csv_lines(files), f"{out_dir}/csv")
-    inventory = X.sheet_inventory(files)
-    name = F.when(F.col("sheet").isNotNull(),
-                  F.concat(X.book_name(F.col("path")), F.lit("-"), F.col("sheet"), F.lit(".csv")))
-    return inventory.select("path", "sheet", name.alias("csv_name"),
-                            F.when(F.col("ok"), F.col("rows")).alias("lines"), "error")
+    rows = parsed_once(spark, data_dir, out_dir)
+    write_csv_files(csv_lines(rows), f"{out_dir}/csv")
+    sheets = rows.groupBy("book", "sheet_no", "sheet").agg(
+        F.max("row_no").alias("lines"), F.max("error").alias("error"))
+    return sheets.select(F.col("book").alias("path"), "sheet",
+                         csv_name(F.col("book"), F.col("sheet")).alias("csv_name"), "lines", "error")

@@ -235,8 +235,11 @@ def _open(content: bytes) -> tuple[Workbook | None, str | None]:
 
 
 def read_sheet_rows(path: str, content: bytes, formulas: bool = True,
-                    first_sheet_only: bool = False) -> Iterator[dict]:
-    """Every row of every sheet, padded from column A to the sheet's last column."""
+                    first_sheet_only: bool = False, mark_empty: bool = False) -> Iterator[dict]:
+    """Every row of every sheet, padded from column A to the sheet's last column.
+
+    With ``mark_empty``, a sheet without rows gives one row numbered 0.
+    """
     book, error = _open(content)
     if book is None:
         yield {"book": path, "sheet": None, "sheet_no": None, "row_no": None, "cells": None, "error": error}
@@ -250,6 +253,8 @@ def read_sheet_rows(path: str, content: bytes, formulas: bool = True,
             yield {"book": path, "sheet": name, "sheet_no": sheet_no, "row_no": None, "cells": None,
                    "error": str(exc)}
             continue
+        if mark_empty and last_row == 0:
+            yield {"book": path, "sheet": name, "sheet_no": sheet_no, "row_no": 0, "cells": [], "error": None}
         expected = 1
         for row_no, cells in book.sheet_cells(part, formulas):
             for gap in range(expected, row_no):
@@ -274,14 +279,15 @@ def _batched(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(buf, columns=columns)
 
 
-def sheet_rows(files: DataFrame, formulas: bool = True, first_sheet_only: bool = False) -> DataFrame:
+def sheet_rows(files: DataFrame, formulas: bool = True, first_sheet_only: bool = False,
+               mark_empty: bool = False) -> DataFrame:
     """``(book, sheet, sheet_no, row_no, cells, error)`` for every sheet row of every file."""
     columns = ["book", "sheet", "sheet_no", "row_no", "cells", "error"]
 
     def read(batches):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = read_sheet_rows(path, bytes(content), formulas, first_sheet_only)
+                rows = read_sheet_rows(path, bytes(content), formulas, first_sheet_only, mark_empty)
                 for out in _batched(rows, columns):
                     yield out.astype({"sheet_no": "Int32", "row_no": "Int32"})
 

@@ -81,7 +81,7 @@ def test_inventory(files):
 
 
 def test_csv_lines(files):
-    lines = {(r["csv_name"], r["line_no"]): r["line"] for r in csv_lines(files).collect()}
+    lines = {(r["csv_name"], r["line_no"]): r["line"] for r in csv_lines(X.sheet_rows(files, mark_empty=True)).collect()}
     assert lines[("edge-Dados, brutos.csv", 1)] == "nome,valor,,obs"
     assert lines[("edge-Dados, brutos.csv", 2)] == ",,,"
     assert lines[("edge-Dados, brutos.csv", 3)] == '0,False,2024-07-01,"a,""b"""'
@@ -117,7 +117,7 @@ def test_csv_lines_round_trip_to_sheet_rows(spark, data_root):
     rows = {(r["book"], r["sheet"], r["row_no"]): r["cells"] for r in X.sheet_rows(files).collect()
             if r["error"] is None}
     books = {r["book"]: r["book"].rsplit("/", 1)[-1].rsplit(".", 1)[0] for r in X.sheet_rows(files).collect()}
-    lines = csv_lines(files).collect()
+    lines = csv_lines(X.sheet_rows(files, mark_empty=True)).collect()
     assert len(lines) == len(rows)
     for r in lines:
         cells = rows[(r["path"], r["sheet"], r["line_no"])]
