@@ -18,6 +18,9 @@ decimal form must match Python's exactly.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,34 +121,24 @@ def surrogate_key(df: DataFrame, names: list[str]) -> Column:
     return surrogate_key_from_text(concat_values(rendered_columns(df, names)))
 
 
-def _sql_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-ABSENT_ARGUMENT = "\u0000absent\u0000"
-
-
-def register_key_function(spark: SparkSession, name: str = "funcao_cria_pk", max_args: int = 16) -> None:
-    """Register the key as a native SQL function ``name(v1, v2, ...)``.
+def register_key_function(spark: SparkSession, name: str = "funcao_cria_pk") -> None:
+    """Register the key as a SQL function ``name(v1, v2, ...)`` of any number of values.
 
-    It is a SQL function, so it stays inside whole-stage code generation. Arguments
-    are rendered by their SQL text form, which equals the Python rendering for
-    strings, integers, decimals and dates; for booleans, floats and timestamps use
-    :func:`surrogate_key` on a DataFrame. Up to ``max_args`` arguments.
+    It gives the same key as :func:`surrogate_key` for texts, numbers, booleans, dates and
+    timestamps. SQL functions written in SQL have fixed parameter types, so this one is a
+    Python function fed in Arrow batches; DataFrame jobs should use :func:`surrogate_key`,
+    which is native.
     """
-    params = ["v1 STRING"] + [f"v{i} STRING DEFAULT {_sql_literal(ABSENT_ARGUMENT)}"
-                              for i in range(2, max_args + 1)]
-    parts = ["coalesce(v1, 'None')"] + [
-        f"CASE WHEN v{i} <=> {_sql_literal(ABSENT_ARGUMENT)} THEN '' ELSE coalesce(v{i}, 'None') END"
-        for i in range(2, max_args + 1)]
-    text = "concat(" + ", ".join(parts) + ")"
-    latin1 = f"({text}) RLIKE {_sql_literal(LATIN1_PATTERN)}"
-    cp1252 = f"({text}) RLIKE {_sql_literal(CP1252_PATTERN)}"
-    encoded = (f"CASE WHEN {latin1} THEN encode({text}, 'ISO-8859-1') "
-               f"WHEN {cp1252} THEN encode(translate({text}, {_sql_literal(CP1252_SIGNS)}, "
-               f"{_sql_literal(CP1252_SIGN_BYTES)}), 'ISO-8859-1') END")
-    body = (f"CASE WHEN ({encoded}) IS NULL THEN {_sql_literal(ENCODE_ERROR)} ELSE "
-            f"upper(regexp_replace(md5({encoded}), {_sql_literal(GUID_PATTERN)}, "
-            f"{_sql_literal(GUID_LAYOUT)})) END")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({', '.join(params)}) "
-              f"RETURNS STRING RETURN {body}")
+    error = ENCODE_ERROR
+
+    def key_of(*values) -> str:
+        text = "".join(map(str, values))
+        for charset in ("latin-1", "cp1252"):
+            try:
+                data = text.encode(charset)
+            except UnicodeEncodeError:
+                continue
+            return str(uuid.UUID(bytes_le=hashlib.md5(data).digest())).upper()
+        return error
+
+    spark.udf.register(name, F.udf(key_of, T.StringType(), useArrow=True))

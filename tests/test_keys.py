@@ -90,3 +90,18 @@ def test_sql_function_equals_dataframe_key(spark):
     assert sql == frame
     one = spark.sql("SELECT funcao_cria_pk('a', 'bc') AS k, funcao_cria_pk('abc') AS j").first()
     assert one["k"] == one["j"] == "98500190-D23C-B04F-D696-3F7D28E17F72"
+
+
+def test_sql_function_gives_the_same_key_for_every_type(spark):
+    rows = spark.sql("""
+        SELECT * FROM VALUES
+          ('a', 1, 10L, 1.50BD, true, 1e7D, DATE'2024-01-02', TIMESTAMP'2024-01-02 03:04:05.120000'),
+          ('\u20ac', -1, NULL, 0.00BD, false, double('nan'), NULL, TIMESTAMP'2024-01-02 00:00:00'),
+          ('\u4e2d', NULL, 0L, NULL, NULL, 0.1D, DATE'0999-01-02', TIMESTAMP_NTZ'2024-07-02 12:00:00'),
+          (NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL) AS t(a, b, c, d, e, f, g, h)""")
+    K.register_key_function(spark, "funcao_cria_pk")
+    many = (rows.columns * 3)[:20]
+    for names in [[c] for c in rows.columns] + [rows.columns, many]:
+        both = rows.select(K.surrogate_key(rows, names).alias("native"),
+                           F.expr(f"funcao_cria_pk({', '.join(names)})").alias("in_sql")).collect()
+        assert [r["native"] for r in both] == [r["in_sql"] for r in both], names
