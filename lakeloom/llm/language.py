@@ -174,7 +174,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 
 
 def drop_undetermined(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``documents`` without texts in no language (null, or without any letter)."""
+    """``documents`` without texts in no language (null, or without any letter).
+
+    Without a model, any text with a letter may be in a language and stays.
+    """
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     rows = documents.select(F.struct("*").alias("document"), "text")
     named = identify_languages(rows, model)
     return named.where(F.col("lang_pred") != UNDETERMINED).select("document.*")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeloom.llm import jobs, language
 from lakeloom.session import read_table
 
@@ -32,3 +33,10 @@ def test_odd_texts_and_clashing_columns(spark):
     assert language.identify_languages(rows.limit(0), model).count() == 0
     assert language.fit_language_model(learn.limit(0)) is None
     assert {row.lang_pred for row in language.identify_languages(rows, None).collect()} == {"und"}
+
+
+def test_texts_stay_when_no_document_has_a_label(spark):
+    rows = spark.createDataFrame([(1, "the cat", None), (2, "der Hund", None), (3, "12 %", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_texts_without_language(spark, rows, "")
+    assert kept.columns == rows.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2]
