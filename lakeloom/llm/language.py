@@ -104,16 +104,17 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, rows_per_language: int = 400) -> LanguageModel | None:
-    """Fit on at most ``rows_per_language`` labelled texts of each language.
+    """Fit on at most ``rows_per_language`` different labelled texts of each language.
 
     ``labelled`` has ``text`` and ``lang``; rows without either, or without a letter, are
-    left out. The texts are the ones with the smallest hashes, so the choice does not
-    depend on the order of rows. Returns None when nothing is labelled.
+    left out, and copies of a text count once. The texts are the ones with the smallest
+    hashes, so the choice does not depend on the order of rows. Returns None when nothing
+    is labelled.
     """
     usable = labelled.select("text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn(
         "_hash", F.xxhash64("text"))
-    cuts = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
+    cuts = {row.lang: row["count"] for row in usable.select("lang", "_hash").distinct().groupBy("lang").count().collect()}
     if not cuts:
         return None
     # A hash threshold per language takes a little more than needed; the sort trims it.
@@ -124,12 +125,17 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 400) -> Lan
                        & (F.pmod("_hash", F.lit(1 << 30)) < int(share * (1 << 30))))
 
     def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[tuple[str, int]] = set()
         for batch in batches:
+            names = list(zip(batch["lang"], batch["_hash"]))
+            batch = batch[np.array([name not in seen for name in names], dtype=bool)].drop_duplicates(["lang", "_hash"])
+            seen.update(names)
             yield pd.DataFrame({"lang": batch["lang"], "hash": batch["_hash"],
                                 "features": [text_features(text).astype(np.float16).tobytes()
                                              for text in batch["text"]]})
 
-    sample = usable.where(keep).mapInPandas(featurise, "lang string, hash long, features binary").collect()
+    sample = usable.where(keep).mapInPandas(featurise, "lang string, hash long, features binary").dropDuplicates(
+        ["lang", "hash"]).collect()
     chosen: dict[str, list] = {}
     for row in sorted(sample, key=lambda row: (row.hash, row.lang)):
         if len(chosen.setdefault(row.lang, [])) < rows_per_language:

@@ -40,3 +40,14 @@ def test_texts_stay_when_no_document_has_a_label(spark):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.drop_texts_without_language(spark, rows, "")
     assert kept.columns == rows.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
+def test_copies_of_a_text_count_once(spark):
+    german = [(f"der Hund und die Katze Nummer {'abcdefghijklmnopqrst'[number]}", "de") for number in range(20)]
+    rows = spark.createDataFrame([*german, ("the cat and the dog are here with us today", "en")], "text string, lang string")
+    copied = spark.range(50_000).select(F.lit("das ist ein Text mit vielen Kopien").alias("text"), F.lit("de").alias("lang"))
+    once = language.fit_language_model(rows.unionByName(copied.limit(1)), 10)
+    model = language.fit_language_model(rows.unionByName(copied), 10)
+    assert model.members == once.members == {"germanic": ["de", "en"]}
+    assert (model.family_weights == once.family_weights).all()
+    assert all((model.pair_weights[pair] == weights).all() for pair, weights in once.pair_weights.items())
