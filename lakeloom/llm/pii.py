@@ -17,15 +17,20 @@ FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w])"
-CARD = r"(?<![\w.,-])\d(?:[ -]?\d){12,18}(?![\w])"
+# Cards in their usual groups, which end where the card does, whatever digits stand beside it.
+# Four digits that read as a month and year, or as a year, start no card.
+CARD_GROUPS = (r"(?:6\d{3}(?:[ -]\d{4}){3}[ -]\d{3}|(?!0|1[0-29]|20)\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
+               r"|\d{13,19})(?!\w)")
+CARD = rf"(?<![\w.-])(?:{CARD_GROUPS}|\d(?:(?![ -]{CARD_GROUPS})[ -]?\d){{12,18}}(?!\w))"
 NATIONAL_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 LOCAL_PHONE = r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
+DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?:(?=T\d)|(?![\w/-]|\.\d))"
 SECRET_LABEL = r"(?i:(?<![a-z])(?:password|passwd|token|secret|api[_-]?key)) ?[=:] ?[\"']?"
 SECRET = SECRET_LABEL + r"[A-Za-z0-9_/+-]{8,}"
 FOUND = "|".join((EMAIL, DATE, ADDRESS, NATIONAL_ID, LOCAL_PHONE, CARD, PHONE, SECRET))
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
+MONTH_FIRST = "MM/dd/yyyy"
 
 
 def _let(value: Column, body) -> Column:
@@ -99,14 +104,23 @@ def _laid_out(form: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
-    """Payment cards keep their length and a valid check digit."""
+    """Payment cards keep their length and a valid check digit.
+
+    Of 19 digits in groups that fail the check, the last three may be a security code.
+    """
     def changed(digits: Column) -> Column:
         body = permute_signs(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
         return _let(body, lambda head: F.concat(head, F.element_at(F.filter(
             F.array(*(F.lit(str(digit)) for digit in range(10))),
             lambda digit: F.call_function("luhn_check", F.concat(head, digit))), 1)))
-    return _let(_digits(value), lambda digits: F.when(
-        F.call_function("luhn_check", digits), _laid_out(value, changed(digits))).otherwise(value))
+
+    def checked(form: Column, otherwise: Column) -> Column:
+        return _let(_digits(form), lambda digits: F.when(
+            F.call_function("luhn_check", digits), _laid_out(form, changed(digits))).otherwise(otherwise))
+
+    shorter = F.substring(value, 1, 19)
+    return checked(value, F.when(value.rlike(r"\A(?:\d{4}[ -]){4}\d{3}\z"), F.concat(
+        checked(shorter, shorter), F.substring(value, 20, 4))).otherwise(value))
 
 
 def _phone(value: Column, key: Column) -> Column:
@@ -142,14 +156,32 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """Dates keep their way of writing; impossible dates and other centuries stay."""
-    result = value
+    """Dates keep their way of writing; impossible dates and other centuries stay.
+
+    With slashes the day comes first if it can. Dates that only make sense with the month
+    first get pseudonyms of that kind, so that they never equal those of other dates.
+    """
+    first, count = F.lit(FIRST_DAY).cast("date"), DAY_PARTS[0] * DAY_PARTS[1]
+
+    def number(form: str) -> Column:
+        return F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first).cast("long")
+
+    def moved(day: Column) -> Column:
+        return permute_number(day, DAY_PARTS, key)
+
+    def date_of(day: Column) -> Column:
+        return F.date_add(first, day.cast("int"))
+
+    day = number(MONTH_FIRST)
+    # The permutation is followed until it meets a day after the 12th again.
+    again = F.aggregate(F.sequence(F.lit(1), F.lit(40)), moved(day), lambda at, _: F.when(
+        F.dayofmonth(date_of(at)) > 12, at).otherwise(moved(at)))
+    result = F.when(F.contains(value, F.lit("/")) & day.between(0, count - 1) & (F.substring(value, 4, 2) > "12"),
+                    F.date_format(date_of(again), MONTH_FIRST)).otherwise(value)
     for mark, form in DATE_FORMATS.items():
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        changed = permute_number(day.cast("long"), DAY_PARTS, key).cast("int")
-        written = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), changed), form)
-        result = F.when(F.contains(value, F.lit(mark)) & day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1),
-                        written).otherwise(result)
+        day = number(form)
+        result = F.when(F.contains(value, F.lit(mark)) & day.between(0, count - 1),
+                        F.date_format(date_of(moved(day)), form)).otherwise(result)
     return result
 
 

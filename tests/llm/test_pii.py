@@ -41,6 +41,31 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert changed(spark, *before) == after
 
 
+def test_cards_beside_other_digits(spark):
+    card = "4111 1111 1111 1111"
+    around = ["{} 12/27", "{} 123", "{} 12/27 123", "12/27 {}", "0127 {}", "7 {}", "{} 2nd", "Ann,{},x", "1001,{},12/27"]
+    plain = changed(spark, card)[0]
+    assert plain != card and luhn(plain)
+    assert changed(spark, *(form.format(card) for form in around)) == [form.format(plain) for form in around]
+    joined = [form.format(card.replace(" ", "")) for form in around]
+    assert changed(spark, *joined) == [form.format(plain.replace(" ", "")) for form in around]
+    other = ["3782 822463 10005 1234", "6011 1111 1111 1117 123", "4111-1111-1111-1111 5500 0000 0000 0004"]
+    after = changed(spark, *other)
+    assert luhn(after[0][:17]) and after[0][:17] != other[0][:17] and after[0][17:] == " 1234"
+    assert luhn(after[1][:19]) and after[1][:19] != other[1][:19] and after[1][19:] == " 123"
+    assert luhn(after[2][:19]) and luhn(after[2][20:]) and after[2][20:] != other[2][20:]
+
+
+def test_timestamps_and_dates_with_the_month_first(spark):
+    after = changed(spark, "2001-02-28T10:00", "2001-02-28", "12/25/1985", "13/25/1985")
+    assert after[0] == after[1] + "T10:00" and after[1] != "2001-02-28" and after[3] == "13/25/1985"
+    days = [datetime.date(1985, 1, 1) + datetime.timedelta(place) for place in range(365)]
+    written = [f"{day:%m/%d/%Y}" for day in days if day.day > 12] + [f"{day:%d/%m/%Y}" for day in days]
+    after = changed(spark, *written)
+    assert len(set(after)) == len(written)
+    assert all(datetime.datetime.strptime(text, "%m/%d/%Y").day > 12 for text in after[:len(written) - 365])
+
+
 def test_other_text_stays(spark):
     texts = [None, "", "Licensed under CC BY-NC 4.0.", "4111 1111 1111 1112", "2001-02-30", "999.1.1.1", "1 2 3 4",
              "ünï 漢字 😀", "a" * 200_000, "@ @x x@", "000-12-3456"]
