@@ -20,7 +20,13 @@ TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"
                  r"|<!--(?:>|.*?(?:-->|\Z))|<[!?/][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 HIDING = re.compile(r"(?:\A|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+CSS_MARK = re.compile(r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|[{};]", re.S)
+SHOWING = re.compile(r"(?:\A|;)\s*(display|visibility)\s*:\s*([\w-]+)[^;!]*(!\s*important)?", re.I)
+MEDIA_FEATURE = re.compile(r"\(\s*(?:(min-|max-)?(width|height)\s*(:|[<>]=?)\s*([\d.]+)(px|r?em)|([a-z-]+)\s*(?::\s*([a-z-]+)\s*)?)\s*\)")
+SCREEN = {"width": 1280, "height": 800}
+SCREEN_TRAITS = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
+                 "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "prefers-contrast": "no-preference",
+                 "scripting": "enabled", "update": "fast"}
 SIMPLE_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[.#][\w-]+", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -59,8 +65,8 @@ class Element:
                 for name, one, two, three in reversed(ATTRIBUTE.findall(self.attributes))}
 
 
-def build_tree(page: str) -> tuple[Element, str]:
-    """The element tree of a page, and the text of its style sheets."""
+def build_tree(page: str) -> tuple[Element, list[str]]:
+    """The element tree of a page, and its style sheets for screens."""
     root, styles, at = Element("html"), [], 0
     stack = [root]
     open_count: dict[str, int] = {"html": 1}
@@ -110,22 +116,77 @@ def build_tree(page: str) -> tuple[Element, str]:
             inside = page[at:close.start() if close else len(page)]
             at = close.end() if close else len(page)
             if tag == "style":
-                styles.append(inside)
+                if fits_screen(element.values().get("media", "")):
+                    styles.append(inside)
             elif tag == "textarea":
                 element.children.append(html.unescape(inside))
         elif tag not in VOID:
             stack.append(element)
             open_count[tag] = open_count.get(tag, 0) + 1
-    return root, "\n".join(styles)
-
-
-def hidden_selectors(styles: str) -> frozenset[str]:
-    """Tags, ``.classes`` and ``#ids`` that a style sheet hides by a selector of one part."""
-    hidden = set()
-    for selectors, declarations in RULE.findall(re.sub(r"/\*.*?\*/", "", styles, flags=re.S)):
-        if HIDING.search(declarations):
-            hidden.update(part.strip() for part in selectors.split(",") if SIMPLE_SELECTOR.fullmatch(part.strip()))
-    return frozenset(hidden)
+    return root, styles
+
+
+def fits_screen(media: str) -> bool:
+    """Whether a media query list holds on a desktop screen; what isn't understood doesn't."""
+    def holds(feature: re.Match) -> bool | None:
+        bound, side, sign, size, unit, trait, value = feature.groups()
+        if side:
+            own, size = SCREEN[side], float(size) * (1 if unit == "px" else 16)
+            if sign == ":":
+                sign = {"min-": ">=", "max-": "<="}.get(bound, "=")
+            return {">=": own >= size, "<=": own <= size, ">": own > size, "<": own < size, "=": own == size}[sign]
+        if trait not in SCREEN_TRAITS:
+            return True if trait in ("width", "height", "color") and not value else None
+        return value == SCREEN_TRAITS[trait] if value else SCREEN_TRAITS[trait] != "no-preference"
+
+    def fits(query: str) -> bool:
+        words = re.fullmatch(r"(?:(not|only)\s+)?([a-z]+)?((?:\s*(?:\band\b)?\s*\([^()]*\))*)", query)
+        if not words or not (words[2] or words[3]):
+            return False
+        parts = [MEDIA_FEATURE.fullmatch(part) for part in re.findall(r"\([^()]*\)", words[3])]
+        found = [words[2] in (None, "all", "screen"), *(part and holds(part) for part in parts)]
+        return None not in found and all(found) != (words[1] == "not")
+
+    return not media.strip() or any(fits(query.strip()) for query in media.lower().split(","))
+
+
+def screen_rules(styles: str) -> Iterator[tuple[str, str]]:
+    """Selectors and declarations of the rules that hold on a screen, in order."""
+    styles = re.sub(r"/\*.*?(?:\*/|\Z)|<!--|-->", " ", styles, flags=re.S)
+    opened: list[tuple[str, bool, list[str]]] = []  # prelude, whether rules in it hold, own declarations
+    at = 0
+    for mark in CSS_MARK.finditer(styles):
+        if mark[0] not in "{};":
+            continue
+        text, at = styles[at:mark.start()].strip(), mark.end()
+        if mark[0] == "{":
+            name, _, condition = text.partition("(") if text.startswith("@media(") else text.partition(" ")
+            holds = (name.lower() == "@media" and fits_screen(text[6:])) or name.lower() == "@layer" or (
+                name.lower() == "@supports" and not condition.strip().lower().startswith("not")) or not text.startswith("@")
+            # Rules inside a rule are for elements inside other ones.
+            inside = not opened or (opened[-1][1] and opened[-1][0].startswith("@"))
+            opened.append((text, holds and inside, []))
+        elif opened:
+            opened[-1][2].append(text)
+            if mark[0] == "}":
+                prelude, holds, own = opened.pop()
+                if holds and not prelude.startswith("@"):
+                    yield prelude, ";".join(own)
+
+
+def hidden_selectors(sheets: list[str]) -> frozenset[str]:
+    """Tags, ``.classes`` and ``#ids`` that style sheets hide on a screen by a selector of one part.
+
+    Of several rules for one selector the last one counts, or the last important one.
+    """
+    found: dict[tuple[str, str], tuple[bool, bool]] = {}
+    for selectors, declarations in (rule for styles in sheets for rule in screen_rules(styles)):
+        for name, value, important in SHOWING.findall(declarations):
+            for part in map(str.strip, selectors.split(",")):
+                key = part, name.lower()
+                if SIMPLE_SELECTOR.fullmatch(part) and (important or not found.get(key, (False, False))[1]):
+                    found[key] = value.lower() in ("none", "hidden", "collapse"), bool(important)
+    return frozenset(part for (part, _), (hides, _) in found.items() if hides)
 
 
 def is_hidden(element: Element, hidden: frozenset[str]) -> bool:

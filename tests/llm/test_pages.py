@@ -31,3 +31,19 @@ def test_odd_pages(spark):
     found = [row.text for row in html_text.extract_text(rows).orderBy("page_id").collect()]
     assert found[:5] == [None, "", "", "plain", "deep"] and found[-2:] == ["x", "x"]
     assert html_text.extract_text(rows.limit(0)).count() == 0
+
+
+def test_style_rules_for_other_media_hide_nothing():
+    page = "<style{}>{}</style><body><p class=a>one</p><p class=b>two</p>"
+    both = "one\n\ntwo"
+    for rules in ("@media print{body{display:none}}", "@media (max-width:600px){.a{display:none}}", "@media print{.a{display:none}",
+                  "@media not screen{.a{display:none}}", "@media screen and (max-width: 40em){.a{display:none}}",
+                  ".a{display:none} @media (min-width:600px){.a{display:block}}", "@media(width<600px){.a{display:none}}",
+                  ".c{color:red;.a{display:none}}", "@media (unheard-of:1){.a{display:none}}"):
+        assert html_text.visible_text(page.format("", rules)) == both, rules
+    assert html_text.visible_text(page.format(" media=print", ".a{display:none}")) == both
+    for rules in (".a{display:none}", "@media screen{.a{display:none}}", "@media print, (min-width:600px){.a{display:none}}",
+                  "@import 'x.css';.a{color:red;display:none}", "@media print{.b{display:none}} .a{display:none}",
+                  ".a{display:none!important} .a{display:block}", "@media only screen and (min-width:1px){@media all{.a{visibility:hidden}}}",
+                  ".b::before{content:'}{'} .a{display:none}"):
+        assert html_text.visible_text(page.format("", rules)) == "two", rules
