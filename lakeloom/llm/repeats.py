@@ -254,7 +254,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     Only documents with any are listed, some several times.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= MATCH_BYTES)
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where(
+        F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH_BYTES))
 
     def stored(rows: DataFrame, label: str) -> DataFrame:
         path = new_shared_path(spark, label)
@@ -297,8 +298,9 @@ def repeat_report(documents: DataFrame) -> DataFrame:
     A byte goes if a 100-byte string over it also starts earlier: in a document with a smaller
     doc_id, or further up in the same one. Returns one row per row of ``documents``: ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept_sha256``. A null
-    text is empty; rows that repeat a doc_id with the same text count as one document; other
-    columns are ignored.
+    text is empty; rows that repeat a doc_id with the same text count as one document; rows
+    without a doc_id have no place in the order, so they are compared with nothing and keep
+    their text; other columns are ignored.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,7 +322,7 @@ def repeat_report(documents: DataFrame) -> DataFrame:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated text cut out of ``text``; all rows and columns stay.
 
-    A character that a cut runs through is dropped.
+    A character that a cut runs through is dropped. Rows without a doc_id keep their text.
     """
     def cut(text, spans):
         return text if text is None or spans is None else cut_spans(text.encode(), _joined(list(spans))).decode(errors="ignore")

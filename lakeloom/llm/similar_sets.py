@@ -378,7 +378,9 @@ def similar_components(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` with one of each group of near-equal texts, the one with the smallest id.
 
-    Of repeated rows with that id, all stay. Documents without words stay.
+    Of repeated rows with that id, all stay. Documents without words stay, and so do those
+    without a doc_id, which are compared with nothing.
     """
-    kept = similar_components(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    known = documents.where("doc_id is not null")
+    kept = similar_components(known).where("doc_id = component_id").select("doc_id").distinct()
+    return known.join(kept, "doc_id", "left_semi").select(documents.columns).unionByName(documents.where("doc_id is null"))

@@ -59,3 +59,13 @@ def test_removal_keeps_rows_and_columns(spark):
     assert cut.columns == rows.columns
     assert sorted((row.doc_id, row.text or "") for row in cut.collect()) == [(1, text), (2, "é"), (2, "é"), (3, "")]
     assert repeats.repeat_report(rows.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_keep_their_text(spark):
+    rng = random.Random(3)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(200))
+    known = [((1 << 60) + number, f"{number} {passage}") for number in range(4)]
+    rows = spark.createDataFrame([*known, (None, passage), (None, passage)], "doc_id long, text string").coalesce(1)
+    found = repeats.repeat_report(rows).collect()
+    assert [row.n_removed for row in found if row.doc_id is None] == [0, 0]
+    assert report(row for row in found if row.doc_id is not None) == brute_force(known)

@@ -104,3 +104,11 @@ def test_components_of_chains_and_stars(spark):
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {row.node: row.component for row in rows} == {
         **{number: 0 for number in range(41)}, **{number: 100 for number in range(100, 160)}}
+
+
+def test_rows_without_an_id_stay(spark):
+    text = " ".join(f"word{number}" for number in range(40))
+    rows = spark.createDataFrame([("a", 1, text), ("b", 2, text), ("c", None, text), ("d", None, text)],
+                                 "name string, doc_id long, text string")
+    kept = similar_sets.keep_one_of_each(rows)
+    assert kept.columns == rows.columns and sorted(row.name for row in kept.collect()) == ["a", "c", "d"]
