@@ -4,6 +4,7 @@ Every 100-byte string has an anchor: the 40 bytes in it with the smallest hash.
 strings have equal anchors, so only text around anchors that occur more than once can repeat.
 That text is gathered by anchor in buckets of bounded size; there, all its 100-byte strings
 are ordered, and every one but the earliest of its kind marks the bytes that it covers.
+The strings around very common anchors are dealt by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ SLICE_WINDOWS = 1 << 18
 BATCH_BYTES = 2 << 20
 ANCHOR_BUCKET, TEXT_BUCKET = 1 << 19, 3 << 20  # anchors, and bytes of text, in a bucket
 LEAST_BUCKETS = 64
+# An anchor is common if more entries than this name it, of which a batch makes two at most.
+# The limit grows with the corpus, so that no more than MOST_COMMON anchors can be common.
+COMMON_ENTRIES, MOST_COMMON = 256, 1 << 20
 
 _RNG = np.random.default_rng(20240917)
 _BASE = int(_RNG.integers(1 << 62)) * 2 + 1
@@ -149,8 +154,8 @@ def _by_document(docs: np.ndarray, anchors: np.ndarray) -> pa.Table:
         [anchors[start:end].tobytes() for start, end in zip(cuts[:-1], cuts[1:])], pa.binary())], names=["doc_id", "anchors"])
 
 
-def _repeated_anchors(bucket: pa.Table) -> pa.Table:
-    """By document, its anchors that the corpus holds more than once."""
+def _repeated_anchors(bucket: pa.Table, common_entries: int) -> pa.Table:
+    """By document, its anchors that the corpus holds more than once; common ones also under ``NO_DOCUMENT``."""
     docs, anchors = (np.concatenate([np.frombuffer(value, dtype=kind) for value in bucket[name].to_pylist()])
                      for name, kind in (("docs", np.int64), ("anchors", np.uint64)))
     if bucket["bucket"][0].as_py() < 0:
@@ -159,14 +164,41 @@ def _repeated_anchors(bucket: pa.Table) -> pa.Table:
     docs, anchors = docs[order], anchors[order]
     same = anchors[1:] == anchors[:-1]
     shared = (np.concatenate([same, [False]]) | np.concatenate([[False], same])) & (docs != NO_DOCUMENT)
-    return _by_document(docs[shared], anchors[shared])
+    cuts = np.flatnonzero(np.concatenate([[True], ~same, [True]]))
+    common = anchors[cuts[:-1]][np.diff(cuts) > common_entries]
+    return _by_document(np.concatenate([docs[shared], np.full(len(common), NO_DOCUMENT)]),
+                        np.concatenate([anchors[shared], common]))
 
 
-def _texts_by_bucket(marked: DataFrame, buckets: int) -> DataFrame:
+def _earliest_strings(strings: list[tuple[int, int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of the earliest string of each kind, and the places that the others cover.
+
+    ``strings`` has runs of strings: document, first start and hashes.
+    """
+    sizes = np.array([len(hashes) for _, _, hashes in strings])
+    hashes = np.concatenate([hashes for _, _, hashes in strings])
+    places = np.zeros(len(hashes), dtype=PLACE)
+    places["doc"] = np.repeat(np.array([doc for doc, _, _ in strings], dtype=np.int64), sizes)
+    places["start"] = np.concatenate([np.arange(start, start + len(own)) for _, start, own in strings])
+    places["length"] = MATCH_BYTES
+    order = np.lexsort((places["start"], places["doc"], hashes))
+    hashes, places = hashes[order], places[order]
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    first = places[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.unique(places[places != first])
+    starts = np.flatnonzero(np.concatenate([[True], (later["doc"][1:] != later["doc"][:-1])
+                                            | (later["start"][1:] != later["start"][:-1] + 1)])[:len(later)])
+    covered = later[starts]
+    covered["length"] += np.diff(np.append(starts, len(later))) - 1
+    return hashes[new], places[new], covered
+
+
+def _texts_by_bucket(marked: DataFrame, buckets: int, common: Broadcast) -> DataFrame:
     """The text around repeated anchors, by bucket; ``places`` says where each piece stood.
 
     Of pieces that one batch holds several times, the earliest goes on; of the others only
-    the place is kept, as all of their strings repeat.
+    the place is kept, as all of their strings repeat. Around the ``common`` anchors the same
+    is done string by string: their hashes go on, to buckets from ``buckets`` on.
     """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -174,10 +206,16 @@ def _texts_by_bucket(marked: DataFrame, buckets: int) -> DataFrame:
             for part, texts in textwords.small_batches(batch, limit=BATCH_BYTES):
                 pieces: dict[bytes, tuple[int, int]] = {}
                 places: dict[bytes, int] = {}
-                copies = []
+                copies, strings = [], []
                 for doc, text, wanted in zip(part.column(0).to_pylist(), texts, part.column(2).to_pylist()):
                     anchors, starts, sizes = anchored_runs(text, hasher)
                     chosen = np.isin(anchors, np.frombuffer(b"".join(wanted), dtype=np.uint64))
+                    if len(common.value):
+                        often = chosen & np.isin(anchors, common.value)
+                        data = np.frombuffer(text, dtype=np.uint8)
+                        strings.extend((doc, start, hasher.all_of(data[start:start + size + MATCH_BYTES - 1], MATCH_BYTES))
+                                       for start, size in zip(starts[often].tolist(), sizes[often].tolist()))
+                        chosen &= ~often
                     where = _bucket_of(anchors[chosen], buckets)
                     for bucket, start, size in zip(where.tolist(), starts[chosen].tolist(), sizes[chosen].tolist()):
                         piece = text[start:start + size + MATCH_BYTES - 1]
@@ -191,6 +229,14 @@ def _texts_by_bucket(marked: DataFrame, buckets: int) -> DataFrame:
                     rows.setdefault(places[piece], []).append(((*place, len(piece)), piece))
                 columns = [(bucket, np.array([place for place, _ in own], dtype=PLACE).tobytes(), b"".join(piece for _, piece in own))
                            for bucket, own in rows.items()]
+                if strings:
+                    hashes, earliest, covered = _earliest_strings(strings)
+                    copies.extend(covered.tolist())
+                    where = _bucket_of(hashes, buckets)
+                    order = np.argsort(where, kind="stable")
+                    cuts = np.flatnonzero(np.concatenate([[True], np.diff(where[order]) != 0, [True]]))
+                    columns.extend((buckets + int(where[own[0]]), earliest[own].tobytes(), hashes[own].tobytes())
+                                   for own in (order[start:end] for start, end in zip(cuts[:-1], cuts[1:])))
                 if copies:
                     columns.append((_settled(copies[0][0], buckets), np.array(copies, dtype=PLACE).tobytes(), None))
                 if columns:
@@ -227,12 +273,24 @@ def _string_hashes(raw: bytes, offsets: np.ndarray, lengths: np.ndarray) -> np.n
     return np.concatenate(found)
 
 
-def _repeated_spans(bucket: pa.Table) -> pa.Table:
+def _later_spans(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> pa.Table:
+    """Bytes covered by all strings but the earliest of each kind; the strings come in order of their places."""
+    order = np.argsort(hashes, kind="stable")
+    group = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+    first = order[np.flatnonzero(group)[np.cumsum(group) - 1]]
+    later = order[(docs[order] != docs[first]) | (starts[order] != starts[first])]
+    return _merged(docs[later], starts[later], starts[later] + MATCH_BYTES)
+
+
+def _repeated_spans(bucket: pa.Table, buckets: int) -> pa.Table:
     """Bytes covered by strings that start earlier elsewhere, from one bucket of text."""
     places = np.concatenate([np.frombuffer(value, dtype=PLACE) for value in bucket["places"].to_pylist()])
     if bucket["bucket"][0].as_py() < 0:
         return _merged(places["doc"], places["start"], places["start"] + places["length"])
     raw = b"".join(bucket["texts"].to_pylist())
+    if bucket["bucket"][0].as_py() >= buckets:
+        order = np.lexsort((places["start"], places["doc"]))
+        return _later_spans(np.frombuffer(raw, dtype=np.uint64)[order], places["doc"][order], places["start"][order])
     offsets = np.concatenate([[0], np.cumsum(places["length"])])[:-1]
     order = np.lexsort((places["start"], places["doc"]))
     places, offsets = places[order], offsets[order]
@@ -240,12 +298,7 @@ def _repeated_spans(bucket: pa.Table) -> pa.Table:
     owner = np.repeat(np.arange(len(places)), sizes)
     shift = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     hashes = _string_hashes(raw, offsets, places["length"])
-    docs, starts = places["doc"][owner], places["start"][owner] + shift
-    order = np.argsort(hashes, kind="stable")  # equal strings stay in order of their starts
-    group = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
-    first = order[np.flatnonzero(group)[np.cumsum(group) - 1]]
-    later = order[(docs[order] != docs[first]) | (starts[order] != starts[first])]
-    return _merged(docs[later], starts[later], starts[later] + MATCH_BYTES)
+    return _later_spans(hashes, places["doc"][owner], places["start"][owner] + shift)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -265,12 +318,23 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, size // 30 // ANCHOR_BUCKET)  # an anchor stands for about 30 bytes
     anchors = _anchors_by_bucket(texts, buckets)
-    found = stored(anchors.groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, anchors binary"), "anchors")
+    limit = max(COMMON_ENTRIES, size // 30 // MOST_COMMON)
+
+    def find_anchors(bucket: pa.Table) -> pa.Table:
+        return _repeated_anchors(bucket, limit)
+
+    found = stored(anchors.groupBy("bucket").applyInArrow(find_anchors, "doc_id long, anchors binary"), "anchors")
+    often = [row.anchors for row in found.where(F.col("doc_id") == NO_DOCUMENT).select("anchors").collect()]
+    common = spark.sparkContext.broadcast(np.frombuffer(b"".join(often), dtype=np.uint64))
     count = found.agg(F.sum(F.octet_length("anchors").cast("long") / 8)).first()[0] or 0
     buckets = max(LEAST_BUCKETS, int(count) * 130 // TEXT_BUCKET)  # with the bytes around, about 130
     marked = texts.join(found.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")), "doc_id")
-    pieces = _texts_by_bucket(marked.select("doc_id", "text", "anchors"), buckets)
-    return pieces.groupBy("bucket").applyInArrow(_repeated_spans, "doc_id long, spans array<long>")
+    pieces = _texts_by_bucket(marked.select("doc_id", "text", "anchors"), buckets, common)
+
+    def find_spans(bucket: pa.Table) -> pa.Table:
+        return _repeated_spans(bucket, buckets)
+
+    return pieces.groupBy("bucket").applyInArrow(find_spans, "doc_id long, spans array<long>")
 
 
 def _joined(spans: list[int]) -> np.ndarray:

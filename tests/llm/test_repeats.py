@@ -69,3 +69,28 @@ def test_rows_without_an_id_keep_their_text(spark):
     found = repeats.repeat_report(rows).collect()
     assert [row.n_removed for row in found if row.doc_id is None] == [0, 0]
     assert report(row for row in found if row.doc_id is not None) == brute_force(known)
+
+
+def test_strings_around_common_anchors_are_dealt_by_their_own_hashes(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_ENTRIES", 3)
+    rng = random.Random(5)
+
+    def text(size):
+        return "".join(rng.choice("abcdefgh ") for _ in range(size))
+
+    passage = text(180)
+    ends = [text(60) for _ in range(5)]
+    documents = [(number, text(rng.randrange(150)) + passage + rng.choice(ends) + text(80)) for number in range(60)]
+    documents += [(number, "ab " * 100 + passage) for number in range(60, 70)]
+    rows = spark.createDataFrame(documents, "doc_id long, text string").repartition(6)
+    sizes = []
+    deal = repeats._texts_by_bucket
+
+    def watched(marked, buckets, common):
+        pieces = deal(marked, buckets, common)
+        sizes.extend(row[0] for row in pieces.where(f"bucket >= {buckets}").groupBy("bucket").count().select("count").collect())
+        return pieces
+
+    monkeypatch.setattr(repeats, "_texts_by_bucket", watched)
+    assert report(repeats.repeat_report(rows).collect()) == brute_force(documents)
+    assert len(sizes) > 30
