@@ -20,7 +20,8 @@ SAMPLE_ROWS = 10_000  # the most rows that the partitions are learned from
 ROWS_PER_PART, MOST_PARTS = 2_000, 256
 GRAPH_NEIGHBOURS = 16
 COVERAGE = 0.95  # share of the sample's neighbours that the probed parts must hold
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 20_000  # about the most rows, and the most queries, that are compared at once
+GROUP = ("part", "block", "query_block")
 
 
 @dataclass
@@ -145,6 +146,19 @@ def _best_in_block(key: tuple, rows: pd.DataFrame, queries: pd.DataFrame, count:
     return pd.DataFrame(found, columns=names)
 
 
+def in_blocks(indexed: DataFrame, asked: DataFrame, blocks: dict[int, int], query_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Rows and queries of each part, dealt so that every pair of them meets in one ``GROUP``.
+
+    ``blocks`` says into how many blocks the rows of each part are split.
+    """
+    count = F.create_map(*(F.lit(int(value)) for pair in blocks.items() for value in pair))[F.col("part")]
+    indexed = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count).cast("int")).withColumn(
+        "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    asked = asked.where(count.isNotNull()).withColumn("block", F.explode(F.sequence(F.lit(0), count - 1))).withColumn(
+        "query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
+    return indexed, asked
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` nearest rows of ``vectors`` for each row of ``queries``.
 
@@ -189,18 +203,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20)
     schema = "vec_id long, vector binary, parts array<int>"
     indexed = rows.mapInArrow(placed(1), schema).select("vec_id", "vector", F.col("parts")[0].alias("part"))
     # One number for each of at most MOST_PARTS parts: into how many blocks it is split.
-    blocks = F.create_map(*(F.lit(int(value)) for row in indexed.groupBy("part").count().collect()
-                            for value in (row.part, -(-row["count"] // BLOCK_ROWS))))
-    indexed = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("part")]).cast("int"))
+    blocks = {row.part: -(-row["count"] // BLOCK_ROWS) for row in indexed.groupBy("part").count().collect()}
     asked = usable(queries).where(F.size("embedding") == lengths.length).mapInArrow(placed(None), schema).select(
         "vec_id", "vector", F.explode("parts").alias("part"))
-    asked = asked.where(blocks[F.col("part")].isNotNull()).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)))
+    indexed, asked = in_blocks(indexed, asked, blocks, max(1, -(-queries.count() // BLOCK_ROWS)))
 
     def search(key: tuple, rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         return _best_in_block(key, rows, queries, count)
 
-    near = indexed.groupBy("part", "block").cogroup(asked.groupBy("part", "block")).applyInPandas(
+    near = indexed.groupBy(*GROUP).cogroup(asked.groupBy(*GROUP)).applyInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(

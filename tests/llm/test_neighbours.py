@@ -44,3 +44,13 @@ def test_parts_are_balanced():
     graph = neighbours.neighbour_graph(vectors, 8)
     label = neighbours.cut_graph(vectors, graph, 7)
     assert np.bincount(label, minlength=7).max() <= np.ceil(1.1 * 2000 / 7)
+
+
+def test_rows_and_queries_meet_once_in_groups_of_bounded_size(spark):
+    rows = spark.range(300).selectExpr("id as vec_id", "cast(id % 2 as int) as part")
+    queries = spark.range(1000).selectExpr("id as vec_id", "cast(id % 3 as int) as part")
+    indexed, asked = neighbours.in_blocks(rows, queries, {0: 2, 1: 3}, 5)
+    assert asked.groupBy(*neighbours.GROUP).count().agg({"count": "max"}).first()[0] < 120
+    pairs = indexed.withColumnRenamed("vec_id", "row_id").join(asked, list(neighbours.GROUP))
+    expected = rows.withColumnRenamed("vec_id", "row_id").join(queries, "part").count()
+    assert pairs.count() == pairs.select("row_id", "vec_id").distinct().count() == expected
