@@ -131,15 +131,22 @@ def _best_in_block(key: tuple, rows: pd.DataFrame, queries: pd.DataFrame, count:
     kinds, kind = np.unique(np.stack([np.frombuffer(value, np.float64) for value in rows["vector"]]), axis=0, return_inverse=True)
     order = np.argsort(kind.ravel(), kind="stable")
     ids, first = rows["vec_id"].to_numpy()[order], np.searchsorted(kind.ravel()[order], np.arange(len(kinds) + 1))
+    longest = np.linalg.norm(kinds, axis=1).max()
     found = []
     for at in range(0, len(queries), 256):
         part = queries.iloc[at:at + 256]
         asked = np.stack([np.frombuffer(value, np.float64) for value in part["vector"]])
         scores = asked @ kinds.T
         take = min(count + 1, len(kinds))
-        near = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-        for query, vector, chosen in zip(part["vec_id"], asked, near):
+        last = -np.partition(-scores, take - 1, axis=1)[:, take - 1]
+        # All that tie with the last one, but for rounding, are ranked by exact score and smallest id.
+        least = last - 1e-12 * np.linalg.norm(asked, axis=1) * longest
+        for query, vector, own, bound in zip(part["vec_id"], asked, scores, least):
+            chosen = np.flatnonzero(own >= bound)
             exact = (kinds[chosen] * vector).sum(axis=1)
+            if len(chosen) > take:
+                order = np.lexsort((ids[first[chosen]], -exact))[:take]
+                chosen, exact = chosen[order], exact[order]
             best = [(-score, int(one), query) for score, place in zip(exact, chosen)
                     for one in ids[first[place]:min(first[place + 1], first[place] + count + 1)] if one != query]
             found.extend((query, one, -score) for score, one, _ in sorted(best)[:count])

@@ -54,3 +54,12 @@ def test_rows_and_queries_meet_once_in_groups_of_bounded_size(spark):
     pairs = indexed.withColumnRenamed("vec_id", "row_id").join(asked, list(neighbours.GROUP))
     expected = rows.withColumnRenamed("vec_id", "row_id").join(queries, "part").count()
     assert pairs.count() == pairs.select("row_id", "vec_id").distinct().count() == expected
+
+
+def test_different_vectors_that_tie_rank_by_id(spark):
+    pairs = [(one, other) for one in range(12) for other in range(one)]
+    order = np.random.default_rng(1).permutation(len(pairs)).tolist()
+    rows = [(number, [float(place in pair) for place in range(12)]) for number, pair in zip(order, pairs)]
+    vectors = spark.createDataFrame([*rows, (100, [1.0] * 12)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 100"), 5).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [0, 1, 2, 3, 4]
