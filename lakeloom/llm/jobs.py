@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import (chat, decontaminate, html_text, language, neighbours, packing, pii, repeats,
-                          similar_sets, url_filter)
+from lakeloom.llm import (chat, decontaminate, html_text, language, lexical_search, neighbours, packing, pii,
+                          repeats, similar_sets, simhash, url_filter, whitening)
 from lakeloom.session import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -86,3 +86,32 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that occur earlier in the corpus."""
     return repeats.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 16 leading components of unit variance, one row for each."""
+    rows = whitening.on_grid(read_table(spark, data_dir, "embeddings"))
+    model = whitening.fit_whitening(rows)
+    if model is None:
+        return rows.selectExpr("vec_id", "1 AS component", "0L AS n", "0L AS deviation", "0D AS whitened",
+                               "0D AS explained", "0D AS identity_error").limit(0)
+    sums = F.array(*(F.lit(int(value)) for value in model.sums)).cast("array<long>")
+    # Null where the exact sum of squares exceeds a long.
+    apart = F.zip_with("steps", sums, lambda step, total: step * F.lit(model.n).cast("long") - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+    explained = F.array(*(F.lit(float(value / model.variance)) for value in model.eigenvalues))
+    return whitening.whiten(rows, model).select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near duplicates it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
