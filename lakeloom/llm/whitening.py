@@ -22,7 +22,7 @@ from lakeloom.session import new_shared_path
 STEPS_PER_UNIT = 64  # resolution of the whole-number grid that entries are put on
 OFFSET = 1_000_000
 MOST_VALUE = 1e12  # larger entries have no place on the grid
-GUARDS = 24  # directions carried beside the wanted ones; they speed up convergence
+GUARDS = 32  # directions carried beside the wanted ones; they speed up convergence
 MOST_DEGREE = 10
 MOST_GROWTH = 1e9  # by which one filter may stretch directions against each other
 RESIDUAL = 2e-13  # of the largest eigenvalue; rounding allows little less
@@ -87,9 +87,9 @@ def _summed(fit: DataFrame, width: int, part_of: Callable, kind: str) -> np.ndar
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(list(total))], names=["place", "part"])
 
-    parts = fit.mapInArrow(scan, f"place int, part array<{kind}>")
-    sums = parts.groupBy("place").agg(F.array(*(F.sum(F.col("part")[i]) for i in range(width))).alias("total"))
-    return np.array([row.total for row in sorted(sums.collect())])
+    parts = fit.mapInArrow(scan, f"place int, part array<{kind}>").select("place", F.posexplode("part"))
+    sums = parts.groupBy("place", "pos").agg(F.sum("col")).collect()
+    return np.array([total for _, _, total in sorted(sums)]).reshape(-1, width)
 
 
 def leading_eigenpairs(times: Callable, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
