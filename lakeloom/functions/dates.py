@@ -12,25 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLOCK = r"([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
+CLOCK = r"([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 
 # Day-first loader dates: Y-M-D or D/M/Y, optionally whitespace and a valid time (dropped).
-YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}(\s+" + _CLOCK + r")?\z"
-DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}(\s+" + _CLOCK + r")?\z"
+YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}(\s+" + CLOCK + r")?\z"
+DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}(\s+" + CLOCK + r")?\z"
 
 # Month-first timestamp forms, tried in this order.
-TS_YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([ T]" + _CLOCK + r")?\z"
-TS_MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( " + _CLOCK + r")?\z"
+TS_YMD_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([ T]" + CLOCK + r")?\z"
+TS_MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}( " + CLOCK + r")?\z"
 
 
-def _date_part(text: Column, fmt: str, guard: str) -> Column:
+def date_part(text: Column, fmt: str, guard: str) -> Column:
+    """The day at the start of text that wholly matches ``guard``, read as ``fmt``; else null."""
     parsed = F.try_to_date(F.regexp_extract(text, r"^(\S+)", 1), fmt)
     return F.when(text.rlike(guard) & (F.year(parsed) >= 1), parsed)
 
 
 def parse_date_multi(text: Column) -> Column:
     """Date of day-first text (``2024-3-5``, ``05/03/2024``, either with a time), else null."""
-    return F.coalesce(_date_part(text, "yyyy-M-d", YMD_PATTERN), _date_part(text, "d/M/yyyy", DMY_PATTERN))
+    return F.coalesce(date_part(text, "yyyy-M-d", YMD_PATTERN), date_part(text, "d/M/yyyy", DMY_PATTERN))
 
 
 def date_or_text(text: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.partitioning import spread
+from lakeloom.sources.csv_records import csv_records, record_fields
 
 # Header names used by the sales exports, and the output column each one fills.
 SALES_COLUMNS = {
@@ -137,33 +138,19 @@ def read_sales_folder(spark: SparkSession, folder: str, token: str = "Vendas",
                       columns: dict[str, str] | None = None) -> DataFrame:
     """Read every CSV file in ``folder`` whose name contains ``token``, aligned by header.
 
-    The folder is scanned once as text lines (standard quoting; a quoted field
-    may not hold a line break). A file's first line is
-    found as the first row of the split that starts at byte 0 of the file; data
-    rows are then aligned to that header by name. Files whose name does not match
-    are never opened (``pathGlobFilter``); hidden files (``_``/``.`` prefix) are
-    skipped, as Spark does for any folder.
+    Standard quoting; quoted fields may hold line breaks, and a large file is still read by
+    many tasks, one for each of its splits. Files whose name does not match are never opened
+    (``pathGlobFilter``); hidden files (``_``/``.`` prefix) are skipped, as Spark does for any
+    folder. ``file_name`` is the file's full path.
     """
     columns = columns or SALES_COLUMNS
     glob = "*" + "".join(f"[{ch}]" if ch in "[]*?{}\\" else ch for ch in token) + "*"
-    raw = spark.read.option("pathGlobFilter", glob).text(folder).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
+    lines = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
-    )
-    width_probe = raw.where(F.col("block_start") == 0)
-    first = width_probe.groupBy("file_path").agg(
-        F.min_by("line", "row_id").alias("line"), F.min("row_id").alias("header_row"))
-    headers = first.select(F.col("file_path").alias("file_name"), "header_row",
-                           parse_fields(F.col("line")).alias("header"))
-    data = raw.where(F.col("line") != "").select(
-        F.col("file_path").alias("file_name"), "row_id", parse_fields(F.col("line")).alias("fields"))
-    joined = data.join(headers, "file_name").where(F.col("row_id") != F.col("header_row"))
-    picked = []
-    for header_name, out_name in columns.items():
-        position = F.array_position(F.col("header"), F.lit(header_name))
-        value = F.get(F.col("fields"), (position - 1).cast("int"))
-        picked.append(F.when(value != "", value).alias(out_name))
-    return joined.select("file_name", *picked)
+        F.col("value").alias("line"))
+    records = csv_records(lines, ["file_name"], "row_id", F.col("split_start")).select(
+        "file_name", "record_no", record_fields(F.col("record")).alias("fields"))
+    headers = records.where(F.col("record_no") == 0).select("file_name", F.col("fields").alias("header"))
+    return align_by_header(records.where(F.col("record_no") > 0), headers, columns, ["file_name"])

@@ -97,5 +97,6 @@ def test_text_csv_folder_keeps_untrimmed_text(spark, scratch):
     with open(os.path.join(scratch, "carga.csv"), "w", encoding="utf-8") as fh:
         fh.write('coluna_1,coluna_2,coluna_3,cpf\n2024-01-01, NULL ,1,00123\nNA,"x,y",,nan\n')
     rows = sorted(read_text_csv(spark, scratch).collect(), key=lambda r: r["coluna_3"] or "")
-    assert [tuple(r) for r in rows] == [("carga.csv", None, "x,y", None, None),
-                                        ("carga.csv", "2024-01-01", " NULL ", "1", "00123")]
+    assert [(r.file_name, r.coluna_1, r.coluna_2, r.coluna_3, r.cpf) for r in rows] == [
+        ("carga.csv", None, "x,y", None, None), ("carga.csv", "2024-01-01", " NULL ", "1", "00123")]
+    assert rows[1].row_no < rows[0].row_no
