@@ -58,6 +58,7 @@ class DbTarget:
     table: str
     columns: tuple[str, ...]
     ledger: str = "load_ledger"
+    refusals: str = "load_refusals"  # single rows that the table refused
     load_id: str = "default"
     errors: tuple[type, ...] = field(default=(Exception,))
     max_writers: int | None = None
@@ -77,33 +78,37 @@ def connect_sqlite(path: str, file_no: int | None = None) -> sqlite3.Connection:
     return sqlite3.connect(name, timeout=120, isolation_level="IMMEDIATE")
 
 
-def _create_sqlite_tables(path: str, table: str) -> None:
+def _create_sqlite_tables(path: str, table: str, source_column: str | None) -> None:
     con = sqlite3.connect(path, timeout=120)
     with con:
         con.execute(
-            f"CREATE TABLE IF NOT EXISTS {table} ("
+            f"CREATE TABLE IF NOT EXISTS {table} (" + (f"{source_column} TEXT, " if source_column else "") +
             "COLUNA_1 TEXT CHECK (COLUNA_1 IS NULL OR coalesce(COLUNA_1 >= '0001-01-01' "
             "AND date(julianday(COLUNA_1)) = COLUNA_1, 0)), "
             "COLUNA_2 TEXT, "
             "COLUNA_3 INTEGER NOT NULL CHECK (typeof(COLUNA_3) = 'integer'))")
+        con.execute("CREATE TABLE IF NOT EXISTS load_refusals (load_id TEXT, file_name TEXT, chunk_no INTEGER, "
+                    "digest TEXT, row_no INTEGER, error TEXT)")
         con.execute("CREATE TABLE IF NOT EXISTS load_ledger (load_id TEXT, file_name TEXT, chunk_no INTEGER, "
                     "rows INTEGER, digest TEXT, run_id TEXT, PRIMARY KEY (load_id, file_name, chunk_no, digest))")
     con.close()
 
 
 def sqlite_target(path: str, table: str = "TBL_EXEMPLO", load_id: str = "default",
-                  files: int | None = None) -> DbTarget:
+                  files: int | None = None, source_column: str | None = None) -> DbTarget:
     """A sqlite target with the loader's table (COLUNA_1 date, COLUNA_2 text,
     COLUNA_3 bigint not null) and its ledger, created if missing.
 
     COLUNA_1 accepts only ``yyyy-mm-dd`` dates and COLUNA_3 only integers, so a row
     holding other text violates a constraint and fails its chunk. One sqlite file takes one
     writer; with ``files``, ``path`` is a folder of that many files, written side by side.
+    ``source_column`` names a further text column, placed first, for the file that a row is from.
     """
     for file_path in [path] if files is None else [f"{path}/part-{i:05d}.db" for i in range(files)]:
-        _create_sqlite_tables(file_path, table)
+        _create_sqlite_tables(file_path, table, source_column)
     return DbTarget(connect=functools.partial(connect_sqlite, path),
-                    table=table, columns=("COLUNA_1", "COLUNA_2", "COLUNA_3"), load_id=load_id,
+                    table=table, load_id=load_id,
+                    columns=(*([source_column] if source_column else []), "COLUNA_1", "COLUNA_2", "COLUNA_3"),
                     errors=(sqlite3.Error,), max_writers=1, files=files, whole_numbers=("COLUNA_3",))
 
 
@@ -134,7 +139,7 @@ def chunk_digest(values: list) -> str:
     return hashlib.sha256("\n".join(rows).encode("utf-8", "backslashreplace")).hexdigest()
 
 
-def _check_whole_numbers(target: DbTarget, values: list) -> None:
+def check_whole_numbers(target: DbTarget, values: list) -> None:
     """Databases turn texts such as ``12.0`` or `` 12 `` into numbers; the load does not."""
     for name in target.whole_numbers:
         place = target.columns.index(name)
@@ -197,7 +202,7 @@ def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list
             result.update(known)
         else:
             cur.executemany(target.insert_sql(), values)
-            _check_whole_numbers(target, values)
+            check_whole_numbers(target, values)
             cur.execute(f"INSERT INTO {target.ledger} (load_id, file_name, chunk_no, rows, digest, run_id) "
                         "VALUES (?, ?, ?, ?, ?, ?)",
                         (target.load_id, file_name, chunk_no, len(values), digest, target.run_id))
@@ -215,47 +220,52 @@ def load_one_chunk(target: DbTarget, file_name: str, chunk_no: int, values: list
     return result
 
 
-RESULT_COLUMNS = ["file_name", "chunk_no", "rows", "committed", "already", "error"]
+RESULT_BATCH = 1000  # chunk results sent back at once
 
 
-def _partition_loader(target: DbTarget, value_columns: list[str], key: str):
-    """Load the chunks of one sorted partition, in order; a chunk may span Arrow batches."""
-    def records(pdf: pd.DataFrame) -> list[tuple]:
+def chunks_in_order(batches, value_columns: list[str], key: str):
+    """Walk sorted rows chunk by chunk: ``(load, chunk_no, file_no)`` and the chunk's records.
+
+    A chunk may span Arrow batches.
+    """
+    current, rows = None, []
+    for pdf in batches:
         columns = []
         for name in value_columns:
-            series = pdf[name]
-            values = series.tolist()
-            if series.dtype.kind == "f":
-                values = [None if v != v else v for v in values]
-            columns.append(values)
-        return list(zip(*columns))
-
+            values = pdf[name].tolist()
+            columns.append([None if v != v else v for v in values] if pdf[name].dtype.kind == "f" else values)
+        ids = zip(pdf[key].tolist(), pdf["chunk_no"].tolist(), pdf["_file_no"].tolist())
+        for chunk_id, record in zip(ids, zip(*columns)):
+            if chunk_id != current:
+                if current is not None:
+                    yield current, rows
+                current, rows = chunk_id, []
+            rows.append(record)
+    if current is not None:
+        yield current, rows
+
+
+def _partition_loader(target: DbTarget, value_columns: list[str], key: str, load_chunk: Callable):
+    """Load the chunks of one sorted partition, in order, over one connection."""
     def load(batches):
-        connection = Connection(target)
-        current, rows = None, []
+        connection, results = Connection(target), []
         try:
-            for pdf in batches:
-                results = []
-                ids = zip(pdf[key].tolist(), pdf["chunk_no"].tolist(), pdf["_file_no"].tolist())
-                for chunk_id, record in zip(ids, records(pdf)):
-                    if chunk_id != current:
-                        if current is not None:
-                            results.append(load_one_chunk(target, current[0], int(current[1]), rows, connection))
-                        current, rows = chunk_id, []
-                        connection.use_file(int(chunk_id[2]))
-                    rows.append(record)
-                if results:
-                    yield pd.DataFrame(results, columns=RESULT_COLUMNS)
-            if current is not None:
-                last = load_one_chunk(target, current[0], int(current[1]), rows, connection)
-                yield pd.DataFrame([last], columns=RESULT_COLUMNS)
+            for (name, chunk_no, file_no), rows in chunks_in_order(batches, value_columns, key):
+                connection.use_file(int(file_no))
+                results.append(load_chunk(target, name, int(chunk_no), rows, connection))
+                if len(results) == RESULT_BATCH:
+                    yield pd.DataFrame(results)
+                    results = []
+            if results:
+                yield pd.DataFrame(results)
         finally:
             connection.drop()
     return load
 
 
 def load_pass(chunked: DataFrame, target: DbTarget, value_columns: list[str],
-              key: str = "file_name", order: str = "row_no") -> DataFrame:
+              key: str = "file_name", order: str = "row_no", load_chunk: Callable = load_one_chunk,
+              schema: str = CHUNK_RESULT_SCHEMA) -> DataFrame:
     """One load pass: one result row per chunk (lazy; write it before reading twice).
 
     Chunks are hash-partitioned over at most ``target.max_writers`` tasks, or one for each of
@@ -266,9 +276,9 @@ def load_pass(chunked: DataFrame, target: DbTarget, value_columns: list[str],
         chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = [F.col(key), F.col("chunk_no").cast("int")]
     file_no = F.pmod(F.hash(*chunk), F.lit(target.files or 1))
-    needed = chunked.select(key, "chunk_no", order, *value_columns, file_no.alias("_file_no"))
+    needed = chunked.select(*dict.fromkeys([key, "chunk_no", order, *value_columns]), file_no.alias("_file_no"))
     ordered = needed.repartition(writers, *chunk).sortWithinPartitions("_file_no", key, "chunk_no", order)
-    return ordered.mapInPandas(_partition_loader(target, value_columns, key), CHUNK_RESULT_SCHEMA)
+    return ordered.mapInPandas(_partition_loader(target, value_columns, key, load_chunk), schema)
 
 
 @dataclass
@@ -318,11 +328,16 @@ def chunked_load(rows: DataFrame, target: DbTarget, value_columns: list[str], wo
     out_rows = with_status.withColumn("loaded", F.col("committed")).drop("committed", "error")
     reject_columns = reject_columns or [c for c in rows.columns if c not in (key, order)]
     rejects = with_status.where(~F.col("committed")).select(key, order, "chunk_no", *reject_columns, "error")
-    reject_dir = None
-    if not rejects.isEmpty():
-        reject_dir = f"{work_path}/rejects"
-        # One folder per load; chunks spread over tasks, every part file has a header.
-        (rejects.drop("error").repartition(key, "chunk_no").write.mode("errorifexists")
-         .partitionBy(key).option("header", "true").option("escape", '"')
-         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(reject_dir))
+    reject_dir = write_rejects(rejects, f"{work_path}/rejects", key)
     return LoadResult(chunks=chunks, rows=out_rows, rejects=rejects, reject_dir=reject_dir)
+
+
+def write_rejects(rejects: DataFrame, reject_dir: str, key: str = "file_name") -> str | None:
+    """Write rejected rows as CSV, one folder per load; nothing is written when there are none."""
+    if rejects.isEmpty():
+        return None
+    # Chunks are spread over tasks, and every part file has a header.
+    (rejects.drop("error").repartition(key, "chunk_no").write.mode("errorifexists")
+     .partitionBy(key).option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(reject_dir))
+    return reject_dir

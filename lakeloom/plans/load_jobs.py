@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import coerce_timestamp as coerce_ts
 from lakeloom.functions.dates import date_or_text, parse_date_multi as parse_date
-from lakeloom.operators.bulk_load import DbTarget, LoadResult, chunked_load, read_target, sqlite_target
+from lakeloom.operators.atomic_load import StagedWriter, append_as_one
+from lakeloom.operators.bulk_load import (DbTarget, LoadResult, chunked_load, read_target, sqlite_target,
+                                          write_rejects)
 from lakeloom.operators.chunks import assign_chunks
 from lakeloom.operators.partitioning import spread
+from lakeloom.operators.row_isolation import isolating_load
 from lakeloom.session import new_shared_path, read_table
-from lakeloom.sources.load_files import read_text_csv, stringify, text_scan, typed_scan, without_tokens
+from lakeloom.sources.load_files import WHOLE_NUMBER, read_text_csv, stringify, text_scan, typed_scan, without_tokens
 
 LOAD_COLUMNS = ["coluna_1", "coluna_2", "coluna_3", "cpf"]
 SENT_COLUMNS = ["coluna_1", "coluna_2", "coluna_3"]
@@ -164,6 +167,38 @@ def load_dead_letter(spark: SparkSession, data_dir: str, target: DbTarget | None
     return result.rejects.select("file_name", "row_no", "chunk_no", *LOAD_COLUMNS, "error")
 
 
+def load_isolating_bad_rows(spark: SparkSession, data_dir: str, target: DbTarget | None = None,
+                            work_path: str | None = None) -> DataFrame:
+    """Load every file so that a bad row costs only itself; returns the refused rows."""
+    target = target or default_target(spark, "isolating_target")
+    work_path = work_path or new_shared_path(spark, "isolating_load")
+    refused = isolating_load(cleaned_text_rows(_rows(spark, data_dir)), target, SENT_COLUMNS, work_path,
+                             reject_columns=LOAD_COLUMNS)
+    return refused.select("file_name", "row_no", "chunk_no", *LOAD_COLUMNS, "error")
+
+
+def split_acceptable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows that the load table takes, and those that it would refuse."""
+    whole = F.col("coluna_3").rlike(WHOLE_NUMBER) & F.col("coluna_3").try_cast("bigint").isNotNull()
+    dated = F.col("coluna_1").isNull() | parse_date(F.col("coluna_1")).isNotNull()
+    fits = F.coalesce(whole & dated, F.lit(False))
+    return rows.where(fits), rows.where(~fits)
+
+
+def load_as_one(spark: SparkSession, data_dir: str, target: DbTarget, work_path: str,
+                writer: type[StagedWriter] = StagedWriter) -> DataFrame:
+    """Load all files with a single commit; rows that the table would refuse are set aside.
+
+    The target's first column takes the name of a row's file. Returns the refused rows, which
+    are also written as CSV under ``<work_path>/rejects``.
+    """
+    accepted, refused = split_acceptable(cleaned_text_rows(_rows(spark, data_dir)))
+    write_rejects(refused.withColumn("error", F.lit(None).cast("string")).withColumn("chunk_no", F.lit(0)),
+                  f"{work_path}/rejects")
+    append_as_one(accepted.select("file_name", *SENT_COLUMNS), target, writer)
+    return refused
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str, target: DbTarget | None = None) -> DataFrame:
     """Per file: input rows, chunks, loaded and rejected rows and rejected chunks."""
     result = run_text_load(spark, data_dir, target)
