@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.column_types import column_summaries, column_types, date_orders, typed_value
+from lakeloom.operators.heavy_hitters import best_of_periods, summarise
 from lakeloom.session import new_shared_path, read_table
-from lakeloom.sources.deliveries import (export_rows, extract_cells, extract_columns, extract_lines, extract_records,
-                                         latest_deliveries, matched_headers, sales_deliveries)
+from lakeloom.sources.deliveries import (DELIVERY, export_rows, extract_cells, extract_columns, extract_lines,
+                                         extract_records, latest_deliveries, matched_headers, sales_deliveries)
 from lakeloom.sources.headers import MATCHED
 
 TEXT_COLUMNS = ["cpf"]  # identifiers whose leading zeros matter
@@ -36,6 +39,44 @@ def shop_exports_to_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/sales")
 
 
+def best_sellers_by_period(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """The ten best-selling products of every month, quarter and year, and overall."""
+    summary_dir = summary_dir or new_shared_path(spark, "sales_summaries")
+    add_sales_summaries(read_table(spark, data_dir, "csv_deliveries"), summary_dir)
+    return best_sellers_from(sales_summaries(spark, summary_dir))
+
+
+def sales_summaries(spark: SparkSession, summary_dir: str) -> DataFrame:
+    """The stored summaries: units of each file's best-selling products per month.
+
+    A delivery without any sale has one row without a product.
+    """
+    return spark.read.schema("file_name string, sent_at timestamp, month date, product string, units long").parquet(
+        f"{summary_dir}/*")
+
+
+def add_sales_summaries(lines: DataFrame, summary_dir: str) -> None:
+    """Summarise the deliveries that ``summary_dir`` doesn't hold yet; stored ones aren't read again."""
+    spark = lines.sparkSession
+    exports = sales_deliveries(lines)
+    try:
+        exports = exports.join(sales_summaries(spark, summary_dir).select(*DELIVERY).distinct(), DELIVERY, "left_anti")
+    except AnalysisException:
+        pass  # nothing is stored yet
+    sold = export_rows(exports).where(
+        F.col("data").isNotNull() & F.col("produto").isNotNull() & (F.col("quantidade_vendida") > 0)).select(
+        *DELIVERY, F.trunc("data", "month").alias("month"), F.col("produto").alias("product"),
+        F.col("quantidade_vendida").alias("units"))
+    summaries = summarise(sold, [*DELIVERY, "month"], "product", "units")
+    exports.select(*DELIVERY).distinct().join(summaries, DELIVERY, "left").write.parquet(f"{summary_dir}/{uuid.uuid4().hex}")
+
+
+def best_sellers_from(summaries: DataFrame) -> DataFrame:
+    """Answer every period from the summaries of each file's latest delivery."""
+    latest = latest_deliveries(summaries).where(F.col("product").isNotNull())
+    return best_of_periods(latest, "month", "product", "units")
+
+
 def extract_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each extract writes its dates day first or month first, or holds both."""
     records = extract_records(extract_lines(read_table(spark, data_dir, "csv_deliveries")))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import migration as M
+from lakeloom.operators.column_types import DECIMAL
+from lakeloom.operators.history import HistoryStore
+from lakeloom.operators.schema_changes import alter_statements, schema_changes
 from lakeloom.session import new_shared_path, read_table
 from lakeloom.sources.workbooks import first_sheet_table, sheet_rows
 
@@ -168,6 +171,32 @@ def workbook_catalog_to_select_lists(spark: SparkSession, data_dir: str) -> Data
     return M.select_lists(workbook_catalog(spark, data_dir))
 
 
+def target_schema_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Columns that changed between listings of lake tables; the ``ALTER`` text goes to ``out_dir``."""
+    out_dir = out_dir or new_shared_path(spark, "schema_changes")
+    changes = schema_changes(read_table(spark, data_dir, "lake_column_history"))
+    alter_statements(changes).write.mode("errorifexists").parquet(out_dir)
+    return changes
+
+
+def synced_orders_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every period in which an order existed with the same values, from synced source changes.
+
+    Adds the changes to the history kept in ``store_dir``, whose open periods are the current
+    orders.
+    """
+    changes = read_table(spark, data_dir, "raw_pedidos_changes")
+    total = F.btrim("total")
+    versions = changes.select(
+        "id", F.col("_fivetran_synced").alias("at"), (~F.coalesce("_fivetran_deleted", F.lit(False))).alias("present"),
+        F.btrim("ativo").try_cast("int").alias("ativo"), "nome",
+        F.when(total.rlike(DECIMAL) | total.rlike("(?i)^(nan|[+-]?inf(inity)?)$"), total.try_cast("double")).alias("total"))
+    store = HistoryStore(spark, store_dir or new_shared_path(spark, "orders_history"),
+                         {"ativo": "int", "nome": "string", "total": "double"})
+    store.sync(versions)
+    return store.history()
+
+
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries on which the spreadsheet catalogue and the source database's differ."""
     return M.catalog_drift(workbook_catalog(spark, data_dir), _catalog(spark, data_dir))

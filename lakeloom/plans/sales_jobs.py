@@ -7,12 +7,13 @@ the same results for DuckDB over the same tables and are used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators import sales
 from lakeloom.functions.dates import parse_date_multi
 from lakeloom.functions.keys import ENCODE_ERROR, surrogate_key_from_text
+from lakeloom.functions.web import is_json_object, json_field
 from lakeloom.plans.key_jobs import ENCODED_HEX_SQL, guid_sql
 from lakeloom.session import new_shared_path, read_table
 from lakeloom.sources.sales_files import (SALES_COLUMNS, file_inventory, sales_rows_from_lines,
@@ -79,6 +80,33 @@ def revenue_by_store_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_store_and_month(_dated_rows(spark, data_dir))
 
 
+def dollar_quotes(replies: DataFrame) -> DataFrame:
+    """Reais per dollar as last known on each day with a usable reply (``day``, ``quote``)."""
+    text = json_field(F.col("body"), "$.USDBRL.bid")
+    quotes = replies.where((F.col("status") == 200) & is_json_object(F.col("body"))).select(
+        "fetched_at", F.btrim(text).try_cast("double").alias("quote")).where(
+        (F.col("quote") > 0) & (F.col("quote") < float("inf")))
+    return quotes.groupBy(F.to_date("fetched_at").alias("day")).agg(
+        F.max_by("quote", F.struct("fetched_at", "quote")).alias("quote"))
+
+
+def store_revenue_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per store in US dollars, each sale at the last quote known on its day.
+
+    Sales are first added up per store and day. The calendar, with one row per day, carries the
+    last quote forward.
+    """
+    daily = _dated_rows(spark, data_dir).where(F.col("store").isNotNull() & F.col("sale_date").isNotNull()).groupBy(
+        "store", F.col("sale_date").alias("day")).agg(F.sum("revenue").alias("revenue"))
+    quotes = dollar_quotes(read_table(spark, data_dir, "quote_log"))
+    days = daily.select("day").distinct().join(quotes, "day", "full")
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = days.select("day", F.last("quote", ignorenulls=True).over(so_far).alias("quote"))
+    return daily.join(known, "day").groupBy("store").agg(
+        F.coalesce(F.sum(F.col("revenue").cast("double") / F.col("quote")), F.lit(0.0)).alias("revenue_usd"),
+        F.coalesce(F.sum(F.when(F.col("quote").isNull(), F.col("revenue"))), F.lit(0)).cast("decimal(38,2)").alias("unconverted"))
+
+
 def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sales fact table: one row per complete line of the dated exports.
 
