@@ -1,21 +1,18 @@
 """Input balancing for row-heavy steps (parsing, regexes, Python per batch).
 
-A scan gets one task per file split. Large inputs already have far more splits
-than cores, but a small table stored as one file (one row group) is read by a
-single task, and every expensive per-row step that follows runs in that task.
-:func:`spread` round-robins such an input over the cluster's cores before the
-heavy step; inputs with enough splits pass through untouched, so large jobs pay
-no extra shuffle.
+A scan gets one task per file split, so a small table stored as one file is read by a single
+task, and every expensive step that follows runs there. Large inputs have splits enough, and
+dealing their rows anew would cost a shuffle. So nothing is dealt unless the session asks for it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+LEAST_TASKS = "spark.lakeloom.leastInputTasks"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's cores)."""
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over as many tasks as the session sets with ``LEAST_TASKS``, if it has fewer."""
+    wanted = int(df.sparkSession.conf.get(LEAST_TASKS, "0"))
+    return df.repartition(wanted) if wanted and df.rdd.getNumPartitions() < wanted else df

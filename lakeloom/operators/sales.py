@@ -110,8 +110,8 @@ def revenue_by_store_and_month(rows: DataFrame) -> DataFrame:
         _sum0("revenue").cast("decimal(38,2)").alias("revenue"))
 
 
-def sales_report(rows: DataFrame) -> DataFrame:
-    """The three reports stacked as ``(report, key, value, position)``.
+def sales_reports(rows: DataFrame) -> dict[str, DataFrame]:
+    """The three reports by name, each as ``(report, key, value, position)``.
 
     Product and store sums come from one grouping-sets pass, checkpointed (one row
     per key) for the three rankings.
@@ -131,7 +131,7 @@ def sales_report(rows: DataFrame) -> DataFrame:
         stores.select(F.lit("revenue_by_store").alias("report"), F.col("store").alias("key"),
                       F.col("revenue").cast("decimal(38,2)").alias("value")),
         [F.col("key").asc()])
-    return qty.unionByName(rev).unionByName(by_store)
+    return {"quantity_by_product": qty, "revenue_by_product": rev, "revenue_by_store": by_store}
 
 
 def best_sellers(rows: DataFrame) -> DataFrame:

@@ -149,11 +149,13 @@ def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_folder_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The three reports, written as one table partitioned by report (``out_dir`` or a
-    fresh folder in the shared storage), and returned as read back from it."""
+    """Write the three reports, each as a table ``<out_dir>/<report>``, and return them stacked."""
     out_dir = out_dir or new_shared_path(spark, "sales_report")
-    sales.sales_report(_typed_rows(spark, data_dir)).write.mode("errorifexists").partitionBy("report").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("report", "key", "value", "position")
+    written = []
+    for name, report in sales.sales_reports(_typed_rows(spark, data_dir)).items():
+        report.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        written.append(f"{out_dir}/{name}")
+    return spark.read.parquet(*written)
 
 
 def sales_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,16 +48,27 @@ def parsed_once(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/rows")
 
 
-def write_csv_files(lines: DataFrame, out_dir: str) -> None:
-    """Write one CSV data set per sheet (folder ``csv_name=<book>-<sheet>.csv``), CRLF line ends.
+def write_csv_files(rows: DataFrame, out_dir: str) -> None:
+    """Write one CSV data set per readable sheet, CRLF line ends.
 
-    Lines are range-partitioned by (csv_name, line_no): a large sheet spreads over
-    several tasks whose part files, in name order, hold its lines in order.
+    Its folder is ``book=<path>/csv_name=<book>-<sheet>.csv``, so books of the same name in
+    different folders stay apart. Lines are range-partitioned: a large sheet spreads over
+    several tasks whose part files, in name order, hold its lines in order. A sheet without
+    rows gets an empty file.
     """
-    (lines.select("csv_name", "line_no", "line")
-     .repartitionByRange("csv_name", "line_no").sortWithinPartitions("csv_name", "line_no")
-     .select("csv_name", "line").write.mode("errorifexists").partitionBy("csv_name")
+    (csv_lines(rows).select(F.col("path").alias("book"), "csv_name", "line_no", "line")
+     .repartitionByRange("book", "csv_name", "line_no").sortWithinPartitions("book", "csv_name", "line_no")
+     .select("book", "csv_name", "line").write.mode("errorifexists").partitionBy("book", "csv_name")
      .option("lineSep", "\r\n").text(out_dir))
+    # Spark writes no file without a line, so the few empty ones are made here.
+    jvm = rows.sparkSession._jvm
+    names = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    hadoop = rows.sparkSession._jsc.hadoopConfiguration()
+    empty = rows.where(F.col("row_no") == 0).select("book", csv_name(F.col("book"), F.col("sheet")).alias("csv_name"))
+    for row in empty.toLocalIterator():
+        folder = "/".join(names.getPartitionPathString(key, row[key]) for key in ("book", "csv_name"))
+        path = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{folder}/part-00000.txt")
+        path.getFileSystem(hadoop).create(path).close()
 
 
 def failures(rows: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ def xlsx_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out_dir = out_dir or new_shared_path(spark, "xlsx_csv")
     rows = parsed_once(spark, data_dir, out_dir)
-    write_csv_files(csv_lines(rows), f"{out_dir}/csv")
+    write_csv_files(rows, f"{out_dir}/csv")
     failures(rows).write.mode("errorifexists").parquet(f"{out_dir}/failures")
     return csv_lines(rows).select("csv_name", "line_no", "line")
 
@@ -81,7 +92,7 @@ def workbook_folder_to_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     """Convert every sheet to CSV and report each sheet's line count or error."""
     out_dir = out_dir or new_shared_path(spark, "workbook_csv")
     rows = parsed_once(spark, data_dir, out_dir)
-    write_csv_files(csv_lines(rows), f"{out_dir}/csv")
+    write_csv_files(rows, f"{out_dir}/csv")
     sheets = rows.groupBy("book", "sheet_no", "sheet").agg(
         F.max("row_no").alias("lines"), F.max("error").alias("error"))
     return sheets.select(F.col("book").alias("path"), "sheet",

@@ -336,8 +336,12 @@ def csv_field(cell: Column) -> Column:
 
 
 def csv_line(cells: Column) -> Column:
-    """A sheet row as one CSV line (without the line end)."""
-    return F.array_join(F.transform(cells, csv_field), ",")
+    """A sheet row as one CSV line (without the line end).
+
+    The empty cell of a single column is written as two quotes, as readers skip empty lines.
+    """
+    only_empty = (F.size(cells) == 1) & (F.coalesce(F.get(cells, F.lit(0)), F.lit("")) == "")
+    return F.when(only_empty, '""').otherwise(F.array_join(F.transform(cells, csv_field), ","))
 
 
 def table_from_first_sheet(files: DataFrame) -> DataFrame:

@@ -100,3 +100,13 @@ def test_text_csv_folder_keeps_untrimmed_text(spark, scratch):
     assert [(r.file_name, r.coluna_1, r.coluna_2, r.coluna_3, r.cpf) for r in rows] == [
         ("carga.csv", None, "x,y", None, None), ("carga.csv", "2024-01-01", " NULL ", "1", "00123")]
     assert rows[1].row_no < rows[0].row_no
+
+
+def test_reports_are_tables_of_their_own_in_order(spark, data_root, scratch):
+    from lakeloom.plans import sales_jobs
+    stacked = sales_jobs.sales_folder_report(spark, f"{data_root}/sf0.001", f"{scratch}/out")
+    tables = [spark.read.parquet(f"{scratch}/out/{name}") for name in ("quantity_by_product", "revenue_by_product", "revenue_by_store")]
+    assert sum(table.count() for table in tables) == stacked.count()
+    ranked = sales_jobs.sort_by_measure(spark, f"{data_root}/sf0.001").collect()
+    assert ranked == sorted(ranked, key=lambda row: (-row.revenue, row["product"].encode()))
+    assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))

@@ -30,3 +30,11 @@ def test_text_after_an_object_is_not_json(spark):
     bodies = ['{"lyrics":"a"} xx', '{"lyrics":"a"}', '{"lyrics":5}', '{"lyrics":"a"},{}', "", None, '{"lyrics":"a']
     assert values(spark, bodies, web.json_object_keys, lambda c: web.json_field(c, "$.lyrics"), lambda c: web.json_text(c, "$.lyrics")) == [
         (None, None, None), (["lyrics"], "a", "a"), (["lyrics"], "5", None), *[(None, None, None)] * 4]
+
+
+def test_numbers_in_replies_keep_their_text(spark):
+    body = '{"USDBRL":{"bid":5.10,"note":"a \\"7.0\\" b","n":-1e3,"ok":true,"big":12345678901234567890.50}}'
+    assert values(spark, [body], lambda c: web.json_field(c, "$.USDBRL.bid"), lambda c: web.json_field(c, "$.USDBRL.note"),
+                  lambda c: web.json_field(c, "$.USDBRL.big"), lambda c: web.json_sub_object(c, "USDBRL")) == [
+        ("5.10", 'a "7.0" b', "12345678901234567890.50",
+         {"bid": "5.10", "note": 'a "7.0" b', "n": "-1e3", "ok": "true", "big": "12345678901234567890.50"})]

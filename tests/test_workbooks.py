@@ -1,11 +1,13 @@
 """Workbooks built with zipfile: gaps, zeros, booleans, dates, formulas, broken parts."""
 
+import glob
 import io
+import urllib.parse
 import zipfile
 
 import pytest
 
-from lakeloom.plans.workbook_jobs import csv_lines
+from lakeloom.plans.workbook_jobs import csv_lines, workbook_folder_to_csv, xlsx_to_csv
 from lakeloom.sources import workbooks as X
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -141,3 +143,21 @@ def test_shared_formulas_are_written_for_every_cell(spark):
 
 def test_shift_formula_keeps_functions_names_and_text():
     assert X.shift_formula('LOG10(A1)+ABCD1&"B2"+SHEET1!C3', 1, 1) == 'LOG10(B2)+ABCD1&"B2"+SHEET1!D4'
+
+
+@pytest.mark.parametrize("job", [xlsx_to_csv, workbook_folder_to_csv])
+def test_written_csv_files(spark, scratch, job):
+    column = f'<worksheet {NS}><sheetData><row r="1"><c r="A1"><v>7</v></c></row><row r="3"><c r="A3"><v>8</v></c></row></sheetData></worksheet>'
+    first = make_book({"Dados": EDGE, "Vazia": f"<worksheet {NS}><sheetData/></worksheet>"}, ["nome", "valor", "obs", "x"])
+    books = [("/norte/livro.xlsx", first), ("/sul/livro.xlsx", make_book({"Dados": column}, []))]
+    spark.createDataFrame(books, "path string, content binary").write.parquet(f"{scratch}/workbooks.parquet")
+    job(spark, scratch, f"{scratch}/out").collect()
+    written = {}
+    for path in sorted(glob.glob(f"{scratch}/out/csv/*/*/part-*")):
+        book, name = (urllib.parse.unquote(part.split("=", 1)[1]) for part in path.split("/")[-3:-1])
+        with open(path, newline="", encoding="utf-8") as text:
+            written[book, name] = written.get((book, name), "") + text.read()
+    assert written == {
+        ("/norte/livro.xlsx", "livro-Dados.csv"): 'nome,valor,,obs\r\n,,,\r\n0,False,2024-07-01,x\r\n=1+1,"a\nb",,\r\n',
+        ("/norte/livro.xlsx", "livro-Vazia.csv"): "",
+        ("/sul/livro.xlsx", "livro-Dados.csv"): '7\r\n""\r\n8\r\n'}
