@@ -12,9 +12,13 @@ from lakeloom.llm import decontaminate, jobs, language, packing, pii, similar_se
 from lakeloom.session import new_shared_path, read_table
 
 
-def drop_texts_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in no language (null texts, or texts without a letter) go."""
-    return language.drop_undetermined(docs, jobs.language_model(docs))
+# Languages that training texts may be in; None allows every language that the labels name.
+LANGUAGES: list[str] | None = None
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document gets the language of its text; those in none, or in no wanted one, go."""
+    return language.keep_languages(docs, jobs.language_model(docs), LANGUAGES)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +33,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data gives way to pseudonyms of the same format."""
-    return pii.pseudonymise(docs, jobs.PSEUDONYM_KEY)
+    return pii.pseudonymise(docs, jobs.pseudonym_key())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language", drop_texts_without_language),
+    ("language", keep_known_languages),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark", drop_benchmark_passages),
     ("personal_data", replace_personal_data),

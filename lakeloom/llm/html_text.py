@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
+MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
+# Quotes hold a value only behind an equals sign; elsewhere they are signs like any other.
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
                  r"|<!--(?:>|.*?(?:-->|\Z))|<[!?/][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 HIDING = re.compile(r"(?:\A|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
@@ -70,7 +72,6 @@ def build_tree(page: str) -> tuple[Element, list[str]]:
     root, styles, at = Element("html"), [], 0
     stack = [root]
     open_count: dict[str, int] = {"html": 1}
-    last = page.rfind(">") + 1  # no tag ends behind it
 
     def close_to(place: int) -> None:
         while len(stack) > place:
@@ -85,12 +86,13 @@ def build_tree(page: str) -> tuple[Element, list[str]]:
                     return
 
     while at < len(page):
-        found = TAG.search(page, at) if at < last or page.find("<!--", at) >= 0 else None
-        text = page[at:found.start() if found else len(page)]
+        start = MARKUP.search(page, at)
+        text = page[at:start.start() if start else len(page)]
         if text:
             stack[-1].children.append(html.unescape(text) if "&" in text else text)
+        found = TAG.match(page, start.start()) if start else None
         if not found:
-            break
+            break  # a tag that never closes takes the rest of the page with it
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from lakeloom.llm import (chat, decontaminate, html_text, language, lexical_sear
 from lakeloom.session import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
-PSEUDONYM_KEY = "corpus-release-1"  # a production run passes its own secret
 
 
 def tokenizer_file() -> str:
@@ -20,6 +20,14 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def pseudonym_key() -> str:
+    """The secret in ``PSEUDONYM_KEY``; without one, a new secret that is forgotten after the run.
+
+    Pseudonyms of different runs are linked only if both used the same key.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def language_model(documents: DataFrame) -> language.LanguageModel | None:
     """A model fitted on labelled documents outside the held-out fifth."""
     return language.fit_language_model(documents.where(~held_out()))
@@ -45,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms for the personal data in their texts."""
-    return pii.pseudonymise(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+    return pii.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key())
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

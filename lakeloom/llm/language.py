@@ -179,13 +179,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
             .drop("_found"))
 
 
-def drop_undetermined(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``documents`` without texts in no language (null, or without any letter).
+def keep_languages(documents: DataFrame, model: LanguageModel | None,
+                   languages: list[str] | None = None) -> DataFrame:
+    """``documents`` in one of ``languages`` (default: in any), with ``lang`` set to what was found.
 
-    Without a model, any text with a letter may be in a language and stays.
+    Texts in no language, null or without a letter, go. Without a model any text with a letter
+    may be in a language, so such texts stay as they are.
     """
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     rows = documents.select(F.struct("*").alias("document"), "text")
     named = identify_languages(rows, model)
-    return named.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+    wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(languages)
+    found = named.where(wanted).select("document.*", F.col("lang_pred").alias("_found"))
+    return found.withColumn("lang", F.col("_found")).select(documents.columns)

@@ -9,6 +9,7 @@ document is range-sorted by the curve and packed end to end with its neighbours.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ HASHED = 1024
 REST_BYTES_PER_TASK = 32 << 20
 # Words as the byte-level vocabulary splits them before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that long is one word; the splitting pattern can't get past it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
@@ -60,6 +63,17 @@ def build_encoding(vocabulary: tuple[dict[bytes, int], dict[str, int]]) -> tikto
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text; the last of many white-space signs belongs to the word behind them."""
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                  encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype(np.uint32)
+
+
 def id_type(vocabulary: tuple[dict[bytes, int], dict[str, int]]) -> str:
     """The smallest unsigned type that holds every id."""
     return "<u2" if max(*vocabulary[0].values(), *vocabulary[1].values(), 0) < 1 << 16 else "<u4"
@@ -130,8 +144,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str,
                 part = batch.slice(at, 512)
                 rows, points, rests = [], [], []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"),
-                                    np.uint32(END_OF_DOCUMENT)).astype(np.uint32)
+                    ids = np.append(token_ids(encoding, text or ""), np.uint32(END_OF_DOCUMENT))
                     full = len(ids) - len(ids) % sequence_tokens
                     point = curve_point(ids, projection)
                     for start in range(0, full, sequence_tokens):

@@ -15,7 +15,7 @@ ROUNDS = 8
 # Dates from 1900-01-01 to 2099-12-31: 73,049 days = 17 * 4,297.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})++"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w])"
 # Cards in their usual groups, which end where the card does, whatever digits stand beside it.
 # Four digits that read as a month and year, or as a year, start no card.
@@ -29,8 +29,9 @@ DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})
 SECRET_LABEL = r"(?i:(?<![a-z])(?:password|passwd|token|secret|api[_-]?key)) ?[=:] ?[\"']?"
 SECRET = SECRET_LABEL + r"[A-Za-z0-9_/+-]{8,}"
 FOUND = "|".join((EMAIL, DATE, ADDRESS, NATIONAL_ID, LOCAL_PHONE, CARD, PHONE, SECRET))
-DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "dd/MM/yyyy", ".": "dd.MM.yyyy"}
-MONTH_FIRST = "MM/dd/yyyy"
+# The last form that fits a date counts.
+DATE_FORMATS = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"), ("/", "dd/MM/yyyy"))
+MOST_STEPS = 60
 
 
 def _let(value: Column, body) -> Column:
@@ -158,30 +159,26 @@ def _address(value: Column, key: Column) -> Column:
 def _date(value: Column, key: Column) -> Column:
     """Dates keep their way of writing; impossible dates and other centuries stay.
 
-    With slashes the day comes first if it can. Dates that only make sense with the month
-    first get pseudonyms of that kind, so that they never equal those of other dates.
+    A day has the same pseudonym however it is written. With slashes the day comes first if
+    it can. Days up to the 12th and later ones stay among themselves, so a pseudonym reads the
+    same way round as its date.
     """
     first, count = F.lit(FIRST_DAY).cast("date"), DAY_PARTS[0] * DAY_PARTS[1]
 
-    def number(form: str) -> Column:
-        return F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first).cast("long")
-
-    def moved(day: Column) -> Column:
-        return permute_number(day, DAY_PARTS, key)
-
     def date_of(day: Column) -> Column:
         return F.date_add(first, day.cast("int"))
 
-    day = number(MONTH_FIRST)
-    # The permutation is followed until it meets a day after the 12th again.
-    again = F.aggregate(F.sequence(F.lit(1), F.lit(40)), moved(day), lambda at, _: F.when(
-        F.dayofmonth(date_of(at)) > 12, at).otherwise(moved(at)))
-    result = F.when(F.contains(value, F.lit("/")) & day.between(0, count - 1) & (F.substring(value, 4, 2) > "12"),
-                    F.date_format(date_of(again), MONTH_FIRST)).otherwise(value)
-    for mark, form in DATE_FORMATS.items():
-        day = number(form)
+    def changed(day: Column) -> Column:
+        # The permutation is followed until it meets a day of the same kind again.
+        late = F.dayofmonth(date_of(day)) > 12
+        return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), permute_number(day, DAY_PARTS, key), lambda at, _: F.when(
+            (F.dayofmonth(date_of(at)) > 12) == late, at).otherwise(permute_number(at, DAY_PARTS, key)))
+
+    result = value
+    for mark, form in DATE_FORMATS:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first).cast("long")
         result = F.when(F.contains(value, F.lit(mark)) & day.between(0, count - 1),
-                        F.date_format(date_of(moved(day)), form)).otherwise(result)
+                        F.date_format(date_of(_let(day, changed)), form)).otherwise(result)
     return result
 
 

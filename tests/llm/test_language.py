@@ -28,8 +28,9 @@ def test_odd_texts_and_clashing_columns(spark):
     assert sorted((row.doc_id, row.lang_pred) for row in found) == [
         (1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "en")]
     assert all(0 <= row.score <= 1 for row in found)
-    assert language.drop_undetermined(rows, model).columns == rows.columns
-    assert language.drop_undetermined(rows, model).count() == 2
+    assert language.keep_languages(rows, model).columns == rows.columns
+    assert language.keep_languages(rows, model).count() == 2
+    assert language.keep_languages(rows, model, ["de"]).count() == 0
     assert language.identify_languages(rows.limit(0), model).count() == 0
     assert language.fit_language_model(learn.limit(0)) is None
     assert {row.lang_pred for row in language.identify_languages(rows, None).collect()} == {"und"}
@@ -38,7 +39,7 @@ def test_odd_texts_and_clashing_columns(spark):
 def test_texts_stay_when_no_document_has_a_label(spark):
     rows = spark.createDataFrame([(1, "the cat", None), (2, "der Hund", None), (3, "12 %", None), (4, None, None)],
                                  "doc_id long, text string, lang string")
-    kept = corpus_pipeline.drop_texts_without_language(spark, rows, "")
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "")
     assert kept.columns == rows.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2]
 
 

@@ -10,7 +10,7 @@ from lakeloom.llm import jobs, packing
 from lakeloom.session import read_table
 
 TEXTS = [(1, None), (2, ""), (3, "word " * 3000), (4, "Hello<|endoftext|> World  \n\n x"), (5, "ñandú 漢字 😀 \x00"),
-         (5, "ñandú 漢字 😀 \x00"), (6, "a" * 50_000), (7, "it's 1234   tabs\t\tand 'quotes' "), (8, "x" * 1022)]
+         (5, "ñandú 漢字 😀 \x00"), (6, "a" * 50_000), (7, "it's 1234   tabs\t\tand 'quotes' "), (8, "x" * 1022), (9, "a" + " " * 1_200_000 + "x \n"), (10, "b" + "\u2003\n" * 80_000)]
 
 
 def check(spark, documents):

@@ -1,5 +1,7 @@
 """URL rules and the visible text of pages."""
 
+import time
+
 from lakeloom.llm import html_text, jobs, url_filter
 
 
@@ -47,3 +49,10 @@ def test_style_rules_for_other_media_hide_nothing():
                   ".a{display:none!important} .a{display:block}", "@media only screen and (min-width:1px){@media all{.a{visibility:hidden}}}",
                   ".b::before{content:'}{'} .a{display:none}"):
         assert html_text.visible_text(page.format("", rules)) == "two", rules
+
+
+def test_hostile_pages_take_time_in_proportion():
+    for piece in ("<a '>' ", "<a ", "<a b='", "<a b=\"'", "<!-- ", "</", "< ", "<a b=\"", "<script>", "a='>' <"):
+        started = time.process_time()
+        html_text.visible_text(piece * ((1 << 20) // len(piece)))
+        assert time.process_time() - started < 15, piece

@@ -56,14 +56,22 @@ def test_cards_beside_other_digits(spark):
     assert luhn(after[2][:19]) and luhn(after[2][20:]) and after[2][20:] != other[2][20:]
 
 
-def test_timestamps_and_dates_with_the_month_first(spark):
-    after = changed(spark, "2001-02-28T10:00", "2001-02-28", "12/25/1985", "13/25/1985")
-    assert after[0] == after[1] + "T10:00" and after[1] != "2001-02-28" and after[3] == "13/25/1985"
+def test_a_day_has_one_pseudonym_in_every_form(spark):
+    after = changed(spark, "2001-02-28T10:00", "2001-02-28", "13/25/1985")
+    assert after[0] == after[1] + "T10:00" and after[1] != "2001-02-28" and after[2] == "13/25/1985"
     days = [datetime.date(1985, 1, 1) + datetime.timedelta(place) for place in range(365)]
-    written = [f"{day:%m/%d/%Y}" for day in days if day.day > 12] + [f"{day:%d/%m/%Y}" for day in days]
-    after = changed(spark, *written)
-    assert len(set(after)) == len(written)
-    assert all(datetime.datetime.strptime(text, "%m/%d/%Y").day > 12 for text in after[:len(written) - 365])
+    plain = [datetime.date.fromisoformat(text) for text in changed(spark, *(f"{day:%Y-%m-%d}" for day in days))]
+    assert len(set(plain)) == len(days) and sum(one == other for one, other in zip(plain, days)) < 5
+    for form in ("%d/%m/%Y", "%d.%m.%Y"):
+        assert changed(spark, *(day.strftime(form) for day in days)) == [day.strftime(form) for day in plain]
+    late = [(day, other) for day, other in zip(days, plain) if day.day > 12]
+    assert changed(spark, *(f"{day:%m/%d/%Y}" for day, _ in late)) == [f"{other:%m/%d/%Y}" for _, other in late]
+
+
+def test_endless_domain(spark):
+    text = "a@b" + ".c" * 300_000
+    after = changed(spark, text)[0]
+    assert after != text and after[1:] == text[1:]
 
 
 def test_other_text_stays(spark):
