@@ -174,7 +174,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return (documents.withColumn("_found", predict(lettered))
+    # Called nondeterministic so that a filter on the result doesn't predict a second time.
+    return (documents.withColumn("_found", predict.asNondeterministic()(lettered))
             .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
             .drop("_found"))
 
