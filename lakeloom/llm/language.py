@@ -57,9 +57,9 @@ def fit_linear_svm(rows: np.ndarray, positive: np.ndarray, steps: int = 200,
                    penalty: float = 1e-4) -> np.ndarray:
     """Weights and bias (last entry) of a linear SVM with squared hinge loss.
 
-    Both classes weigh the same, however many rows each has.
+    The last column of ``rows`` is all ones. Both classes weigh the same, however many rows
+    each has.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32)
     sign = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
     weights = np.zeros(rows.shape[1], dtype=np.float32)
@@ -120,7 +120,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 400) -> Lan
     # A hash threshold per language takes a little more than needed; the sort trims it.
     keep = F.lit(False)
     for language, count in cuts.items():
-        share = min(1.0, 2.0 * rows_per_language / count + 20 / count)
+        share = min(1.0, (rows_per_language + 8 * rows_per_language ** 0.5 + 20) / count)
         keep = keep | ((F.col("lang") == language)
                        & (F.pmod("_hash", F.lit(1 << 30)) < int(share * (1 << 30))))
 
@@ -136,13 +136,16 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 400) -> Lan
 
     sample = usable.where(keep).mapInPandas(featurise, "lang string, hash long, features binary").dropDuplicates(
         ["lang", "hash"]).collect()
-    chosen: dict[str, list] = {}
-    for row in sorted(sample, key=lambda row: (row.hash, row.lang)):
-        if len(chosen.setdefault(row.lang, [])) < rows_per_language:
-            chosen[row.lang].append(np.frombuffer(row.features, dtype=np.float16))
-    languages = sorted(chosen)
-    rows = np.concatenate([np.array(chosen[name], dtype=np.float32) for name in languages])
-    labels = np.repeat(languages, [len(chosen[name]) for name in languages])
+    places: dict[str, list[int]] = {}
+    for place in sorted(range(len(sample)), key=lambda place: (sample[place].hash, sample[place].lang)):
+        if len(places.setdefault(sample[place].lang, [])) < rows_per_language:
+            places[sample[place].lang].append(place)
+    languages = sorted(places)
+    labels = np.repeat(languages, [len(places[name]) for name in languages])
+    rows = np.ones((len(labels), FEATURES + 1), dtype=np.float32)
+    for number, place in enumerate(place for name in languages for place in places[name]):
+        rows[number, :-1] = np.frombuffer(sample[place].features, dtype=np.float16)
+    del sample  # the driver holds the features once
     family_labels = np.array([family_of(name) for name in labels])
     families = sorted(set(family_labels))
     members = {family: [n for n in languages if family_of(n) == family] for family in families}
