@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm import textwords
@@ -301,14 +301,18 @@ def _repeated_spans(bucket: pa.Table, buckets: int) -> pa.Table:
     return _later_spans(hashes, places["doc"][owner], places["start"][owner] + shift)
 
 
+def can_repeat() -> Column:
+    """True for rows that have a place in the order and a text of 100 bytes or more."""
+    return F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH_BYTES)
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (first byte and end of each, not yet joined) of repeated text.
 
     Only documents with any are listed, some several times.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(
-        F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH_BYTES))
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where(can_repeat())
 
     def stored(rows: DataFrame, label: str) -> DataFrame:
         path = new_shared_path(spark, label)
@@ -352,8 +356,15 @@ def cut_spans(text: bytes, spans: np.ndarray) -> bytes:
 
 
 def _with_spans(documents: DataFrame) -> DataFrame:
+    """``documents`` and the ``_spans`` of each row, null where nothing repeats.
+
+    If there are no columns but doc_id and text, the texts are shuffled once for the search and
+    this join, as both deal out the same rows by doc_id. Short texts aren't shuffled at all.
+    """
     spans = repeated_spans(documents).groupBy(F.col("doc_id").alias("_doc")).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
-    return documents.join(spans, F.col("doc_id").cast("long") == F.col("_doc"), "left").drop("_doc")
+    found = documents.where(can_repeat()).join(spans, F.col("doc_id").cast("long") == F.col("_doc"), "left").drop("_doc")
+    others = documents.where(~F.coalesce(can_repeat(), F.lit(False)))
+    return found.union(others.withColumn("_spans", F.lit(None).cast("array<long>")))
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
@@ -379,7 +390,8 @@ def repeat_report(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_spans(documents.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
+    found = _with_spans(documents.select("doc_id", "text"))
+    return found.select(F.col("doc_id").cast("long"), "text", "_spans").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
