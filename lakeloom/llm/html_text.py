@@ -21,7 +21,6 @@ MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
                  r"|<!--(?:>|.*?(?:-->|\Z))|<[!?/][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-HIDING = re.compile(r"(?:\A|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 CSS_MARK = re.compile(r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|[{};]", re.S)
 SHOWING = re.compile(r"(?:\A|;)\s*(display|visibility)\s*:\s*([\w-]+)[^;!]*(!\s*important)?", re.I)
 MEDIA_FEATURE = re.compile(r"\(\s*(?:(min-|max-)?(width|height)\s*(:|[<>]=?)\s*([\d.]+)(px|r?em)|([a-z-]+)\s*(?::\s*([a-z-]+)\s*)?)\s*\)")
@@ -29,7 +28,7 @@ SCREEN = {"width": 1280, "height": 800}
 SCREEN_TRAITS = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine",
                  "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "prefers-contrast": "no-preference",
                  "scripting": "enabled", "update": "fast"}
-SIMPLE_SELECTOR = re.compile(r"[a-z][a-z0-9]*|[.#][\w-]+", re.I)
+COMPOUND_SELECTOR = re.compile(r"(\*|[a-z][a-z0-9-]*)?((?:[.#][\w-]+)*)", re.I)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -176,30 +175,101 @@ def screen_rules(styles: str) -> Iterator[tuple[str, str]]:
                     yield prelude, ";".join(own)
 
 
-def hidden_selectors(sheets: list[str]) -> frozenset[str]:
-    """Tags, ``.classes`` and ``#ids`` that style sheets hide on a screen by a selector of one part.
+class VisibilityRules:
+    """The style rules that show or hide elements, by tags, classes, ids and the elements around.
 
-    Of several rules for one selector the last one counts, or the last important one.
+    Each part of a selector like ``.menu > p.a`` is a step that follows on the step before it,
+    so an element is compared with the steps that name it, never with all of its ancestors.
+    Selectors with anything else in them (states, attributes, siblings) are ignored.
     """
-    found: dict[tuple[str, str], tuple[bool, bool]] = {}
-    for selectors, declarations in (rule for styles in sheets for rule in screen_rules(styles)):
-        for name, value, important in SHOWING.findall(declarations):
-            for part in map(str.strip, selectors.split(",")):
-                key = part, name.lower()
-                if SIMPLE_SELECTOR.fullmatch(part) and (important or not found.get(key, (False, False))[1]):
-                    found[key] = value.lower() in ("none", "hidden", "collapse"), bool(important)
-    return frozenset(part for (part, _), (hides, _) in found.items() if hides)
-
-
-def is_hidden(element: Element, hidden: frozenset[str]) -> bool:
-    if element.tag in UNSEEN or element.tag in hidden:
-        return True
-    if not element.attributes.strip():
-        return False
-    values = element.values()
-    return ("hidden" in values or (element.tag == "input") or bool(HIDING.search(values.get("style", "")))
-            or (bool(hidden) and (f"#{values.get('id', '')}" in hidden
-                                  or any(f".{name}" in hidden for name in values.get("class", "").split()))))
+
+    def __init__(self, sheets: list[str]):
+        self.steps: dict[str, list[tuple[frozenset[str], int, bool, int]]] = {}
+        self.numbers: dict[tuple[int, bool, frozenset[str]], int] = {}
+        self.effects: dict[int, dict[str, tuple[tuple, bool]]] = {}
+        for order, (selectors, declarations) in enumerate(rule for styles in sheets for rule in screen_rules(styles)):
+            if found := SHOWING.findall(declarations):
+                for selector in selectors.split(","):
+                    self.add(selector, found, order)
+
+    def add(self, selector: str, declarations: list[tuple[str, str, str]], order: int) -> None:
+        steps, weight = [], [0, 0, 0]  # ids, classes and tags
+        for part in re.sub(r">\s*", " >", selector).split():
+            compound = COMPOUND_SELECTOR.fullmatch(part.removeprefix(">"))
+            if not compound or not compound[0]:
+                return
+            names = re.findall(r"[.#][\w-]+", compound[2])
+            weight = [weight[0] + sum(name[0] == "#" for name in names), weight[1] + sum(name[0] == "." for name in names),
+                      weight[2] + (compound[1] not in (None, "*"))]
+            steps.append((part[0] == ">", frozenset([*names, (compound[1] or "*").lower()])))
+        number = 0
+        for child, names in steps:
+            key = number, child, names
+            if key not in self.numbers:
+                self.numbers[key] = len(self.numbers) + 1
+                rarest = max(names, key=lambda name: (name[0] in ".#", name))
+                self.steps.setdefault(rarest, []).append((names, number, child, self.numbers[key]))
+            number = self.numbers[key]
+        if steps:
+            prevail(self.effects.setdefault(number, {}), declarations, tuple(weight), order)
+
+    def matching(self, names: set[str], around: dict[int, int], parent: frozenset[int]) -> frozenset[int]:
+        """Steps that an element fits, given how many elements around it, and whether its parent, fit each."""
+        return frozenset(number for name in names for needed, before, child, number in self.steps.get(name, ())
+                         if needed <= names and (not before or (before in parent if child else around.get(before))))
+
+
+def prevail(effects: dict[str, tuple[tuple, bool]], declarations: list[tuple[str, str, str]], weight: tuple, order: int) -> None:
+    """Let declarations replace those of less weight: important ones first, then by selector, then the last."""
+    for name, value, important in declarations:
+        effect = (bool(important), weight, order), value.lower() in ("none", "hidden", "collapse")
+        if name.lower() not in effects or effect[0] >= effects[name.lower()][0]:
+            effects[name.lower()] = effect
+
+
+def remove_hidden(root: Element, rules: VisibilityRules) -> None:
+    """Take all elements out of the tree that a browser wouldn't show."""
+    around: dict[int, int] = {}
+
+    def judge(element: Element, parent: frozenset[int]) -> tuple[bool, frozenset[int]]:
+        if element.tag in UNSEEN or element.tag == "input":
+            return True, frozenset()
+        values = element.values() if element.attributes.strip() else {}
+        fits: frozenset[int] = frozenset()
+        effects: dict[str, tuple[tuple, bool]] = {}
+        if "hidden" in values:
+            prevail(effects, [("display", "none", "")], (-1,), 0)
+        if rules.steps:
+            names = {"*", element.tag, f"#{values.get('id', '')}", *(f".{name}" for name in values.get("class", "").split())}
+            fits = rules.matching(names, around, parent)
+            for number in fits:
+                for name, effect in rules.effects.get(number, {}).items():
+                    effects[name] = max(effect, effects.get(name, effect))
+        if "style" in values:
+            prevail(effects, SHOWING.findall(values["style"]), (float("inf"),), 0)
+        return any(hides for _, hides in effects.values()), fits
+
+    waiting: list[tuple[Element | None, frozenset[int]]] = [(root, judge(root, frozenset())[1])]
+    while waiting:
+        element, fits = waiting.pop()
+        for number in fits:
+            around[number] = around.get(number, 0) + (1 if element else -1)
+        if element is None:
+            continue
+        if fits:
+            waiting.append((None, fits))
+        seen: dict[tuple[str, str], tuple[bool, frozenset[int]]] = {}  # equal tags side by side are judged once
+        shown = []
+        for child in element.children:
+            if not isinstance(child, str):
+                key = child.tag, child.attributes
+                if key not in seen:
+                    seen[key] = judge(child, fits)
+                if seen[key][0]:
+                    continue
+                waiting.append((child, seen[key][1]))
+            shown.append(child)
+        element.children = shown
 
 
 class Page:
@@ -244,7 +314,7 @@ def width(text: str) -> int:
                for sign in text)
 
 
-def table_rows(table: Element, hidden: frozenset[str], depth: int) -> tuple[list[str], list[list[str]]]:
+def table_rows(table: Element, depth: int) -> tuple[list[str], list[list[str]]]:
     """The captions, and each row's cell texts."""
     captions, rows = [], []
     waiting = [child for child in reversed(table.children)]
@@ -253,23 +323,21 @@ def table_rows(table: Element, hidden: frozenset[str], depth: int) -> tuple[list
         if isinstance(child, str):
             if child.strip():
                 captions.append(SPACE.sub(" ", child).strip())
-        elif is_hidden(child, hidden):
-            continue
         elif child.tag == "tr" or child.tag in CELLS:
             cells = []
             for cell in [child] if child.tag in CELLS else child.children:
                 if isinstance(cell, str):
                     if cell.strip():
                         cells.append(SPACE.sub(" ", cell).strip())
-                elif not is_hidden(cell, hidden):
-                    cells.append(SPACE.sub(" ", render(cell, hidden, depth + 1)))
+                else:
+                    cells.append(SPACE.sub(" ", render(cell, depth + 1)))
                     span = cell.values().get("colspan", "1") if cell.attributes else "1"
                     cells.extend([""] * (min(int(span), 100) - 1 if span.isdecimal() else 0))
             rows.append(cells)
         elif child.tag in ("tbody", "thead", "tfoot"):
             waiting.extend(reversed(child.children))
         else:
-            captions.append(render(child, hidden, depth + 1))
+            captions.append(render(child, depth + 1))
     return [text for text in captions if text], [cells for cells in rows if any(cells)]
 
 
@@ -285,7 +353,7 @@ def aligned(rows: list[list[str]]) -> list[str]:
             for cells in rows]
 
 
-def render(root: Element, hidden: frozenset[str], depth: int = 0) -> str:
+def render(root: Element, depth: int = 0) -> str:
     """The visible text of an element; nesting of any depth needs no recursion but for tables."""
     page = Page()
     lists: list[list] = []  # tag and number of the last item
@@ -303,12 +371,10 @@ def render(root: Element, hidden: frozenset[str], depth: int = 0) -> str:
             pre -= tag == "pre"
             if tag == "li":
                 page.prefix = ""
-        elif node is not root and is_hidden(node, hidden):
-            continue
         elif node.tag == "br":
             page.line_break(1, more=True)
         elif node.tag == "table" and depth < MAX_TABLE_DEPTH:
-            captions, rows = table_rows(node, hidden, depth)
+            captions, rows = table_rows(node, depth)
             page.line_break(2)
             for line in [*captions, *aligned(rows)]:
                 page.write(line, keep_spaces=True)
@@ -336,7 +402,8 @@ def render(root: Element, hidden: frozenset[str], depth: int = 0) -> str:
 
 def visible_text(page: str) -> str:
     root, styles = build_tree(page)
-    return render(root, hidden_selectors(styles) if styles else frozenset())
+    remove_hidden(root, VisibilityRules(styles))
+    return render(root)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -51,8 +51,22 @@ def test_style_rules_for_other_media_hide_nothing():
         assert html_text.visible_text(page.format("", rules)) == "two", rules
 
 
+def test_the_weightiest_style_decides():
+    page = "<style>{}</style><body><div class=m><p class='a b' id=i{}>one</p></div><p class=a>two</p>"
+    for rules, attributes, expected in (
+            ("p.a{display:none}", "", ""), (".a.b{display:none}", "", "two"), ("div.a{display:none}", "", "one\n\ntwo"),
+            (".m .a{display:none}", "", "two"), (".m>p{display:none}", "", "two"), ("body > p{display:none}", "", "one"),
+            ("body .m > .b{display:none}", "", "two"), (".a .m p{display:none}", "", "one\n\ntwo"),
+            (".a{display:none}", " style='display:block'", "one"), (".a{display:none!important}", " style='display:block'", ""),
+            ("", " style='display:none;display:block'", "one\n\ntwo"), ("", " style='display:block;display:none'", "two"),
+            ("#i{display:block}.a{display:none}", "", "one"), (".b{display:block}", " hidden", "one\n\ntwo"), ("", " hidden", "two"),
+            (".a:hover{display:none}", "", "one\n\ntwo"), ("*{display:none}#i{display:block}", "", "")):
+        assert html_text.visible_text(page.format(rules, attributes)) == expected, (rules, attributes)
+
+
 def test_hostile_pages_take_time_in_proportion():
-    for piece in ("<a '>' ", "<a ", "<a b='", "<a b=\"'", "<!-- ", "</", "< ", "<a b=\"", "<script>", "a='>' <"):
+    for piece in ("<a '>' ", "<a ", "<a b='", "<a b=\"'", "<!-- ", "</", "< ", "<a b=\"", "<script>", "a='>' <",
+                  "<div class=b>", "<i class=b></i>"):
         started = time.process_time()
-        html_text.visible_text(piece * ((1 << 20) // len(piece)))
+        html_text.visible_text("<style>.a .b .b,.a > .b{display:none}</style>" + piece * ((1 << 20) // len(piece)))
         assert time.process_time() - started < 15, piece
