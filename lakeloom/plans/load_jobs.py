@@ -177,12 +177,11 @@ def load_isolating_bad_rows(spark: SparkSession, data_dir: str, target: DbTarget
     return refused.select("file_name", "row_no", "chunk_no", *LOAD_COLUMNS, "error")
 
 
-def split_acceptable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned rows that the load table takes, and those that it would refuse."""
+def acceptable() -> Column:
+    """Whether the load table takes a cleaned row; never null."""
     whole = F.col("coluna_3").rlike(WHOLE_NUMBER) & F.col("coluna_3").try_cast("bigint").isNotNull()
     dated = F.col("coluna_1").isNull() | parse_date(F.col("coluna_1")).isNotNull()
-    fits = F.coalesce(whole & dated, F.lit(False))
-    return rows.where(fits), rows.where(~fits)
+    return F.coalesce(whole & dated, F.lit(False))
 
 
 def load_as_one(spark: SparkSession, data_dir: str, target: DbTarget, work_path: str,
@@ -190,9 +189,13 @@ def load_as_one(spark: SparkSession, data_dir: str, target: DbTarget, work_path:
     """Load all files with a single commit; rows that the table would refuse are set aside.
 
     The target's first column takes the name of a row's file. Returns the refused rows, which
-    are also written as CSV under ``<work_path>/rejects``.
+    are also written as CSV under ``<work_path>/rejects``. Rows are cleaned and judged once, by
+    many tasks, so that the few that write to the target only send them.
     """
-    accepted, refused = split_acceptable(cleaned_text_rows(_rows(spark, data_dir)))
+    cleaned_text_rows(_rows(spark, data_dir)).withColumn("accepted", acceptable()).write.partitionBy(
+        "accepted").parquet(f"{work_path}/cleaned")
+    cleaned = spark.read.parquet(f"{work_path}/cleaned")
+    accepted, refused = (cleaned.where(F.col("accepted") == fits).drop("accepted") for fits in (True, False))
     write_rejects(refused.withColumn("error", F.lit(None).cast("string")).withColumn("chunk_no", F.lit(0)),
                   f"{work_path}/rejects")
     append_as_one(accepted.select("file_name", *SENT_COLUMNS), target, writer)

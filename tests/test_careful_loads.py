@@ -101,3 +101,12 @@ def test_a_row_that_the_table_refuses_stops_the_whole_load(spark, scratch):
     assert table_rows(f"{scratch}/t.db") == []
     append_as_one(made_up_rows(spark, {8}).where(F.col("coluna_3") != "1.5").select(*load_jobs.SENT_COLUMNS).repartition(3), target)
     assert len(table_rows(f"{scratch}/t.db")) == 1049
+
+
+def test_one_writer_does_not_clean_all_rows(spark, scratch):
+    made_up_rows(spark, {8, 9}).withColumn("cpf", F.lit("1")).repartition(3).write.parquet(f"{scratch}/load_rows.parquet")
+    target = sqlite_target(f"{scratch}/t.db", source_column="ARQUIVO")
+    refused = load_jobs.load_as_one(spark, scratch, target, f"{scratch}/run")
+    assert sorted(row.row_no for row in refused.collect()) == [3, 4] and len(table_rows(f"{scratch}/t.db")) == 1048
+    cleaned = {path.split("/part-")[1][:5] for path in glob.glob(f"{scratch}/run/cleaned/*/part-*")}
+    assert len(cleaned) == 3
