@@ -89,14 +89,20 @@ def column_types(columns: DataFrame, summaries: DataFrame, keys: list[str], text
         *keys, "position", "column_name", "column_type", filled.alias("filled"), day("first"), day("last"), "date_order")
 
 
-def typed_value(value: Column, column_type: str, date_order: str | None) -> Column:
-    """A text value as its column's type, with dates read in their file's order."""
-    if column_type not in ("date", "timestamp"):
-        return value.cast(column_type)
-    slashed = "M/d/yyyy" if date_order == MONTH_FIRST else "d/M/yyyy"
-    day = F.coalesce(date_part(value, "yyyy-M-d", YMD_PATTERN), date_part(value, slashed, DMY_PATTERN))
-    if column_type == "date":
-        return day
+def typed_text(value: Column, column_type: Column, date_order: Column) -> Column:
+    """A text value in the plain form of its column's type, with dates read in their file's order.
+
+    Numbers and truth values are written as Spark writes them, dates as ``yyyy-mm-dd`` and
+    timestamps as microseconds since 1970.
+    """
+    slashed = F.when(date_order == MONTH_FIRST, date_part(value, "M/d/yyyy", DMY_PATTERN)).otherwise(
+        date_part(value, "d/M/yyyy", DMY_PATTERN))
+    day = F.coalesce(date_part(value, "yyyy-M-d", YMD_PATTERN), slashed)
     clock = F.split(F.regexp_extract(value, r"^\S+\s+(\S+)\z", 1), ":")
-    return F.try_make_timestamp(F.year(day), F.month(day), F.day(day), *(
+    moment = F.try_make_timestamp(F.year(day), F.month(day), F.day(day), *(
         F.coalesce(F.get(clock, i).try_cast("int"), F.lit(0)) for i in range(3)))
+    plain = F.when(column_type == "string", value)
+    for name in ("bigint", "double", "boolean"):
+        plain = plain.when(column_type == name, value.cast(name).cast("string"))
+    return plain.when(column_type == "date", day.cast("string")).when(
+        column_type == "timestamp", F.unix_micros(moment).cast("string"))

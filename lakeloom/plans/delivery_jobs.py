@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.column_types import column_summaries, column_types, date_orders, typed_value
+from lakeloom.operators.column_types import column_summaries, column_types, date_orders, typed_text
 from lakeloom.operators.heavy_hitters import best_of_periods, summarise
+from lakeloom.operators.table_files import write_tables
 from lakeloom.session import new_shared_path, read_table
 from lakeloom.sources.deliveries import (DELIVERY, export_rows, extract_cells, extract_columns, extract_lines,
                                          extract_records, latest_deliveries, matched_headers, sales_deliveries)
 from lakeloom.sources.headers import MATCHED
 
 TEXT_COLUMNS = ["cpf"]  # identifiers whose leading zeros matter
-TABLES_AT_ONCE = 8
 
 
 def export_header_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,24 +107,14 @@ def extracts_to_typed_tables(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def write_typed_tables(records: DataFrame, columns: DataFrame, out_dir: str) -> None:
-    """Write the records of each layout as one table, several tables at a time."""
-    spark = records.sparkSession
-    records.join(columns.select("file_name", "layout").distinct(), "file_name").write.partitionBy("layout").parquet(
-        f"{out_dir}/by_layout")
-    by_layout = spark.read.parquet(f"{out_dir}/by_layout")
-    present = [row.layout for row in by_layout.select("layout").distinct().collect()]
-
-    def write(layout: str) -> None:
-        one_file = columns.where(F.col("layout") == layout)
-        first = one_file.agg(F.min("file_name")).first()[0]
-        used, picked = {"file_name", "record_no"}, []
-        for row in one_file.where(F.col("file_name") == first).orderBy("position").collect():
-            name = row.column_name or f"column_{row.position}"
-            name = name if name.lower() not in used else f"{name}_{row.position}"
-            used.add(name.lower())
-            picked.append(typed_value(F.get("fields", F.lit(row.position - 1)), row.column_type, row.date_order).alias(name))
-        by_layout.where(F.col("layout") == layout).select("file_name", "record_no", *picked).write.parquet(
-            f"{out_dir}/tables/{layout}")
-
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        list(pool.map(write, present))
+    """Write the records of each layout as one table, all tables in one job.
+
+    ``<out_dir>/table_files`` lists the files written.
+    """
+    column = F.struct("position", "column_name", "column_type", "date_order")
+    layouts = columns.groupBy("file_name", "layout").agg(F.array_sort(F.collect_list(column)).alias("columns"))
+    values = F.transform("columns", lambda one: typed_text(
+        F.get("fields", one.position - 1), one.column_type, one.date_order))
+    typed = records.join(layouts, "file_name").select(
+        "layout", "file_name", "record_no", F.to_json("columns").alias("columns"), values.alias("values"))
+    write_tables(typed, f"{out_dir}/tables").write.parquet(f"{out_dir}/table_files")

@@ -164,3 +164,19 @@ def test_dates_of_every_kind(spark, scratch):
         f"{scratch}/csv_deliveries.parquet")
     plain = check_extracts(spark, scratch, f"{scratch}/out")
     assert [order[2] for order, _ in plain.values()] == ["day first", "month first", "conflict", "day first", None, None]
+
+
+def test_tables_of_many_layouts_take_few_jobs(spark, scratch):
+    # Made-up extracts, each with a column name of its own.
+    sent = datetime.datetime(2025, 1, 1)
+    rows = [(f"extrato_{i}", sent, number, line) for i in range(60) for number, line in enumerate([f"name_{i}", "+7", ""], 1)]
+    spark.createDataFrame(rows, "file_name string, sent_at timestamp, line_no int, line string").write.parquet(
+        f"{scratch}/csv_deliveries.parquet")
+    jobs = spark.sparkContext.statusTracker()
+    before = len(jobs.getJobIdsForGroup())
+    delivery_jobs.extracts_to_typed_tables(spark, scratch, f"{scratch}/out")
+    assert len(jobs.getJobIdsForGroup()) - before < 60
+    tables = {row.file_name: row.layout for row in spark.read.parquet(f"{scratch}/out/columns").collect()}
+    assert len(set(tables.values())) == 60
+    table = spark.read.parquet(f"{scratch}/out/tables/{tables['extrato_5']}")
+    assert table.columns[2:] == ["name_5"] and [tuple(row) for row in table.collect()] == [("extrato_5", 1, 7)]
