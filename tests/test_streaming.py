@@ -70,3 +70,12 @@ def test_late_files_count_and_unfinished_runs_do_not(spark, scratch):
         stream.start_sales_report_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     report = stream.current_report(spark, f"{scratch}/out").where("report = 'quantity_by_product'")
     assert {row.key for row in report.collect()} == {"A", "B"}
+
+
+def test_a_data_file_may_hold_several_exports(spark, scratch):
+    lines = [(f"Vendas {i}.csv", number, line) for i in range(20) for number, line in enumerate(
+        ["Produto,Loja,Quantidade Vendida,Preco Unitario", "Mesa,Norte,2,1.50"], 1)]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").coalesce(1).write.parquet(f"{scratch}/landing")
+    start_sales_report_stream(spark, f"{scratch}/landing", f"{scratch}/report", f"{scratch}/ckpt").awaitTermination()
+    report = {row.key: float(row.value) for row in current_report(spark, f"{scratch}/report").collect()}
+    assert report == {"Mesa": 40.0, "Norte": 60.0}
