@@ -89,6 +89,8 @@ def _create_sqlite_tables(path: str, table: str, source_column: str | None) -> N
             "COLUNA_3 INTEGER NOT NULL CHECK (typeof(COLUNA_3) = 'integer'))")
         con.execute("CREATE TABLE IF NOT EXISTS load_refusals (load_id TEXT, file_name TEXT, chunk_no INTEGER, "
                     "digest TEXT, row_no INTEGER, error TEXT)")
+        con.execute("CREATE INDEX IF NOT EXISTS load_refusals_by_chunk ON load_refusals "
+                    "(load_id, file_name, chunk_no, digest)")
         con.execute("CREATE TABLE IF NOT EXISTS load_ledger (load_id TEXT, file_name TEXT, chunk_no INTEGER, "
                     "rows INTEGER, digest TEXT, run_id TEXT, PRIMARY KEY (load_id, file_name, chunk_no, digest))")
     con.close()

@@ -48,6 +48,14 @@ def _is_passing(error: Exception) -> bool:
     return any(kind.__name__ in ("OperationalError", "InterfaceError") for kind in type(error).__mro__)
 
 
+def undo(connection: Connection) -> None:
+    """Take back an insert that the table refused; a connection that can't do so is dropped."""
+    try:
+        connection.get().rollback()
+    except connection.target.errors:
+        connection.drop()
+
+
 def load_chunk_without_bad_rows(target: DbTarget, file_name: str, chunk_no: int, rows: list[tuple],
                                 connection: Connection) -> dict:
     """Insert what the table accepts of one chunk. Each row's first value is its row number."""
@@ -63,9 +71,10 @@ def load_chunk_without_bad_rows(target: DbTarget, file_name: str, chunk_no: int,
                 connection.get().rollback()
                 return None
             except target.errors as error:
-                connection.drop()
                 if not _is_passing(error):
+                    undo(connection)
                     return (str(error).splitlines() or [type(error).__name__])[0]
+                connection.drop()
                 if attempt == TRIES - 1:
                     raise
 

@@ -110,3 +110,11 @@ def test_one_writer_does_not_clean_all_rows(spark, scratch):
     assert sorted(row.row_no for row in refused.collect()) == [3, 4] and len(table_rows(f"{scratch}/t.db")) == 1048
     cleaned = {path.split("/part-")[1][:5] for path in glob.glob(f"{scratch}/run/cleaned/*/part-*")}
     assert len(cleaned) == 3
+
+
+def test_refused_rows_of_a_chunk_are_found_by_index(scratch):
+    sqlite_target(f"{scratch}/t.db")
+    with sqlite3.connect(f"{scratch}/t.db") as connection:
+        plan = connection.execute("EXPLAIN QUERY PLAN SELECT row_no, error FROM load_refusals WHERE load_id = 'a' "
+                                  "AND file_name = 'b' AND chunk_no = 1 AND digest = 'c'").fetchall()
+    assert "USING INDEX" in plan[0][3]
