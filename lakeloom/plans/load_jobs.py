@@ -25,7 +25,7 @@ from lakeloom.sources.load_files import WHOLE_NUMBER, read_text_csv, stringify,
 
 LOAD_COLUMNS = ["coluna_1", "coluna_2", "coluna_3", "cpf"]
 SENT_COLUMNS = ["coluna_1", "coluna_2", "coluna_3"]
-TARGET_FILES = 8  # databases that a load without a target of its own writes side by side
+TARGET_FILES = 8  # least number of databases that a load without a target of its own writes side by side
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def default_target(spark: SparkSession, label: str) -> DbTarget:
         raise ValueError("pass a DbTarget: the shared folder is not a local file system")
     local = path.removeprefix("file:")
     os.makedirs(local, exist_ok=True)
-    return sqlite_target(local, files=TARGET_FILES)
+    return sqlite_target(local, files=max(TARGET_FILES, spark.sparkContext.defaultParallelism))
 
 
 def run_text_load(spark: SparkSession, data_dir: str, target: DbTarget | None = None,

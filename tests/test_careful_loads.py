@@ -118,3 +118,8 @@ def test_refused_rows_of_a_chunk_are_found_by_index(scratch):
         plan = connection.execute("EXPLAIN QUERY PLAN SELECT row_no, error FROM load_refusals WHERE load_id = 'a' "
                                   "AND file_name = 'b' AND chunk_no = 1 AND digest = 'c'").fetchall()
     assert "USING INDEX" in plan[0][3]
+
+
+def test_every_core_has_a_database_to_write_to(spark, monkeypatch):
+    monkeypatch.setattr(load_jobs, "TARGET_FILES", 1)
+    assert load_jobs.default_target(spark, "wide_target").files == spark.sparkContext.defaultParallelism
